@@ -120,3 +120,42 @@ def order_facts(changes: DataFrame, seeker_attrs: DataFrame | None = None) -> Da
                        F.col("f.first_date"),
                        *[F.col(f"u.{c}") for c in extra]))
     return dated.unionByName(undated)
+
+
+# Far-future bucket that sorts undated changes after every dated one.
+_UNDATED_BUCKET = "9999-12-31 00:00:00"
+
+
+def with_previous(changes: DataFrame, cols, bucket: str = "hour") -> DataFrame:
+    """Add ``prev_<col>`` for each of ``cols``: the seeker's previous change.
+
+    Order is (ts NULLS LAST, change_id) per seeker.  Changes are cut into
+    time buckets (``bucket`` is a ``date_trunc`` unit; undated changes share
+    a last bucket).  Inside a bucket the previous change comes from a
+    window over (seeker, bucket); the first change of a bucket takes the
+    last change of the seeker's preceding non-empty bucket, found by a
+    window over the per-bucket summary.  No window holds more than one
+    bucket of one seeker's changes, or one row per bucket of one seeker.
+    ``prev_exists`` tells whether there is a previous change.
+    """
+    cols = list(cols)
+    keyed = (changes.where(F.col("seeker_id").isNotNull())
+             .withColumn("_bucket", F.coalesce(F.date_trunc(bucket, "ts"),
+                                               F.to_timestamp_ntz(F.lit(_UNDATED_BUCKET)))))
+    order = [F.col("ts").asc_nulls_last(), F.col("change_id")]
+    in_bucket = Window.partitionBy("seeker_id", "_bucket").orderBy(*order)
+    payload = F.struct(F.lit(True).alias("exists"), *[F.col(c) for c in cols])
+    local = keyed.withColumn("_prev", F.lag(payload).over(in_bucket))
+
+    last_of_bucket = (keyed.groupBy("seeker_id", "_bucket")
+                      .agg(F.max(F.struct(F.col("ts").isNull().alias("undated"), "ts", "change_id",
+                                          payload.alias("p"))).alias("_last")))
+    by_seeker = Window.partitionBy("seeker_id").orderBy("_bucket")
+    carried = (last_of_bucket
+               .select("seeker_id", "_bucket",
+                       F.lag(F.col("_last.p")).over(by_seeker).alias("_carry")))
+    joined = local.join(carried, ["seeker_id", "_bucket"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    return (joined.select(*changes.columns,
+                          F.coalesce(prev["exists"], F.lit(False)).alias("prev_exists"),
+                          *[prev[c].alias(f"prev_{c}") for c in cols]))
