@@ -253,3 +253,163 @@ def long_open_stays(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "annotations", "office_names")]
+
+
+# ------------------------------------------------- DuckDB reference SQL
+
+_CHANGES_CTE = """WITH changes AS (
+    SELECT seeker_id, date AS ts, old_state, new_state,
+           min(id) AS change_id, count(*) AS records
+    FROM status_history GROUP BY seeker_id, date, old_state, new_state
+)"""
+
+_ORDERED_CTE = _CHANGES_CTE + """,
+ordered AS (
+    SELECT *, lag(new_state) OVER w AS prev_state,
+           lag(change_id) OVER w AS prev_id,
+           lead(CAST(ts AS DATE)) OVER w AS nd
+    FROM changes WHERE seeker_id IS NOT NULL
+    WINDOW w AS (PARTITION BY seeker_id ORDER BY ts NULLS LAST, change_id)
+)"""
+
+DEDUPE_STATUS_CHANGES_SQL = _CHANGES_CTE + """
+SELECT change_id, seeker_id, ts, old_state, new_state, records FROM changes"""
+
+NEXT_CHANGE_DATES_SQL = _ORDERED_CTE + """
+SELECT change_id, seeker_id, CAST(ts AS DATE) AS start_date, nd AS next_date FROM ordered"""
+
+FIRST_STATE_DATES_SQL = _CHANGES_CTE + """
+SELECT seeker_id, new_state AS state, min(CAST(ts AS DATE)) AS first_date, count(*) AS changes
+FROM changes WHERE seeker_id IS NOT NULL GROUP BY seeker_id, new_state"""
+
+TRANSITION_COUNTS_SQL = _CHANGES_CTE + """
+SELECT strftime(ts, '%Y-%m') AS month, old_state, new_state, count(*) AS n
+FROM changes WHERE ts IS NOT NULL GROUP BY ALL"""
+
+STATE_TRANSITION_PROBABILITIES_SQL = _CHANGES_CTE + """,
+known AS (SELECT * FROM changes WHERE seeker_id IN (SELECT seeker_id FROM seekers)),
+pairs AS (
+    SELECT lag(new_state) OVER (PARTITION BY seeker_id ORDER BY ts NULLS LAST, change_id) AS from_state,
+           new_state AS to_state,
+           lag(change_id) OVER (PARTITION BY seeker_id ORDER BY ts NULLS LAST, change_id) AS prev_id
+    FROM known
+),
+moves AS (
+    SELECT from_state, to_state, count(*) AS moves FROM pairs
+    WHERE prev_id IS NOT NULL AND from_state IS NOT NULL AND to_state IS NOT NULL GROUP BY ALL
+)
+SELECT from_state, to_state, moves,
+       moves / sum(moves) OVER (PARTITION BY from_state) AS share FROM moves"""
+
+INCONSISTENT_TRANSITIONS_SQL = _ORDERED_CTE + """
+SELECT change_id, seeker_id, ts, prev_state AS expected_old, old_state AS recorded_old
+FROM ordered WHERE prev_id IS NOT NULL AND old_state IS DISTINCT FROM prev_state"""
+
+HISTORY_QUALITY_SUMMARY_SQL = """
+SELECT strftime(h.create_date, '%Y-%m') AS month, count(*) AS rows,
+       count(*) - count(DISTINCT h.id) AS repeated_rows,
+       count(DISTINCT h.id) - count(DISTINCT (h.seeker_id, h.date, h.old_state, h.new_state))
+         AS duplicate_changes,
+       count(*) FILTER (WHERE h.seeker_id IS NULL) AS null_seeker,
+       count(*) FILTER (WHERE h.seeker_id IS NOT NULL AND s.seeker_id IS NULL) AS unknown_seeker,
+       count(*) FILTER (WHERE h.date IS NULL) AS null_date,
+       count(*) FILTER (WHERE h.new_state IS NULL) AS null_state,
+       count(*) FILTER (WHERE h.new_state NOT IN ('draft', 'registered', 'categorized',
+                        'job_seeker', 'pasiv', 'pause', 'deactivated')) AS odd_state,
+       count(*) FILTER (WHERE h.create_date > h.date + INTERVAL 7 DAY) AS late
+FROM status_history h LEFT JOIN seekers s ON s.seeker_id = h.seeker_id
+GROUP BY ALL"""
+
+CURRENT_STATE_RECONCILIATION_SQL = _CHANGES_CTE + """,
+last AS (
+    SELECT seeker_id, new_state AS log_state, ts AS last_change
+    FROM (SELECT *, row_number() OVER (PARTITION BY seeker_id ORDER BY ts DESC, change_id DESC) AS r
+          FROM changes WHERE ts IS NOT NULL) WHERE r = 1
+)
+SELECT s.seeker_id, s.current_state, l.log_state, l.last_change
+FROM seekers s LEFT JOIN last l ON l.seeker_id = s.seeker_id
+WHERE s.current_state IS DISTINCT FROM l.log_state"""
+
+SEEKER_STATE_SNAPSHOT_SQL = _CHANGES_CTE + """,
+last AS (
+    SELECT seeker_id, new_state AS state, ts
+    FROM (SELECT *, row_number() OVER (PARTITION BY seeker_id ORDER BY ts DESC, change_id DESC) AS r
+          FROM changes WHERE CAST(ts AS DATE) <= DATE '2022-06-30') WHERE r = 1
+)
+SELECT s.seeker_id, l.state, CAST(l.ts AS DATE) AS since, s.company_id AS office_id
+FROM seekers s JOIN last l ON l.seeker_id = s.seeker_id"""
+
+SAME_DAY_CHURN_SQL = _CHANGES_CTE + """
+SELECT seeker_id, CAST(ts AS DATE) AS day, count(*) AS changes,
+       list_sort(list_distinct(list(new_state))) AS states
+FROM changes WHERE seeker_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 3"""
+
+TIME_TO_FIRST_JOB_SEEKER_SQL = _CHANGES_CTE + """,
+firsts AS (
+    SELECT seeker_id,
+           min(CAST(ts AS DATE)) FILTER (WHERE new_state = 'draft') AS draft_date,
+           min(CAST(ts AS DATE)) FILTER (WHERE new_state = 'job_seeker') AS job_seeker_date
+    FROM changes WHERE seeker_id IN (SELECT seeker_id FROM seekers) GROUP BY seeker_id
+)
+SELECT seeker_id, draft_date, job_seeker_date,
+       CAST(job_seeker_date - draft_date AS INTEGER) AS days
+FROM firsts WHERE draft_date IS NOT NULL AND job_seeker_date IS NOT NULL"""
+
+SEEKERS_WITHOUT_HISTORY_SQL = """
+SELECT seeker_id, 'no_history' AS kind, 0::BIGINT AS records, company_id AS office_id
+FROM seekers WHERE seeker_id NOT IN (SELECT seeker_id FROM status_history
+                                     WHERE seeker_id IS NOT NULL)
+UNION ALL
+SELECT seeker_id, 'not_on_record', count(*), NULL
+FROM status_history
+WHERE seeker_id IS NOT NULL AND seeker_id NOT IN (SELECT seeker_id FROM seekers)
+GROUP BY seeker_id"""
+
+SEEKER_OFFICE_ASSIGNMENT_SQL = """
+SELECT s.seeker_id, s.company_id AS office_id, u.name AS office,
+       u.parent_id AS directorate_id, p.name AS directorate
+FROM seekers s LEFT JOIN units u ON u.unit_id = s.company_id
+LEFT JOIN units p ON p.unit_id = u.parent_id"""
+
+UNIT_HIERARCHY_SQL = """
+SELECT u.unit_id, u.name, u.parent_id, p.name AS parent_name
+FROM units u LEFT JOIN units p ON p.unit_id = u.parent_id"""
+
+
+def _intervals_sql(body: str) -> str:
+    from caseload.plans.common import STATE_INTERVALS_CTE
+    return "WITH " + STATE_INTERVALS_CTE.format(as_of=DEFAULT_AS_OF) + body
+
+
+REENTRY_COUNTS_SQL = _intervals_sql("""
+SELECT state, strftime(start_date, '%Y-%m') AS month, count(*) AS reentries,
+       count(DISTINCT seeker_id) AS seekers
+FROM intervals WHERE start_date IS NOT NULL AND start_date > first_date GROUP BY ALL""")
+
+JOB_SEEKER_RETENTION_COHORTS_SQL = _intervals_sql("""
+, js AS (SELECT * FROM intervals WHERE state = 'job_seeker' AND start_date IS NOT NULL),
+per AS (
+    SELECT seeker_id, min(first_date) AS f,
+           max(CASE WHEN start_date <= first_date + 30 AND first_date + 30 <= next_date
+               THEN 1 ELSE 0 END) AS c30,
+           max(CASE WHEN start_date <= first_date + 90 AND first_date + 90 <= next_date
+               THEN 1 ELSE 0 END) AS c90
+    FROM js GROUP BY seeker_id
+)
+SELECT strftime(f, '%Y-%m') AS cohort, count(*) AS seekers,
+       sum(c30)::BIGINT AS in_state_30, sum(c90)::BIGINT AS in_state_90
+FROM per GROUP BY ALL""")
+
+STAY_LENGTH_STATS_SQL = _intervals_sql("""
+SELECT state, count(*) AS stays, avg(next_date - start_date) AS mean_days,
+       max(next_date - start_date)::INTEGER AS max_days,
+       count(*) FILTER (WHERE is_open) AS open_stays
+FROM intervals WHERE start_date IS NOT NULL GROUP BY state""")
+
+LONG_OPEN_STAYS_SQL = _intervals_sql(f"""
+SELECT i.change_id, i.seeker_id, i.state, i.start_date,
+       (DATE '{DEFAULT_AS_OF}' - i.start_date)::INTEGER AS days_open, o.office
+FROM intervals i LEFT JOIN offices o ON o.unit_id = i.unit_id
+WHERE i.is_open AND i.state IN ('job_seeker', 'pasiv', 'pause')
+  AND i.start_date <= DATE '{DEFAULT_AS_OF}' - 365""")

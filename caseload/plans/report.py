@@ -194,3 +194,62 @@ def report_restatement(spark: SparkSession, root: str, start=DEFAULT_START, end=
     return (both.where(F.col("before") != F.col("after"))
             .select(day_label("day").alias("day_label"), "directorate", "office", "measure",
                     F.col("before").cast("bigint"), F.col("after").cast("bigint")))
+
+
+def _report_measures_sql(start: str, end: str, as_of: str) -> str:
+    """DuckDB reference CTEs: days, intervals and sparse measure rows."""
+    from caseload.plans.common import STATE_INTERVALS_CTE
+    return "WITH " + STATE_INTERVALS_CTE.format(as_of=as_of) + f""",
+days AS (
+    SELECT CAST(range AS DATE) AS day
+    FROM range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY)
+),
+measures AS (
+    SELECT d.day, coalesce(o.directorate, '') AS directorate, coalesce(o.office, '') AS office,
+           '_' || i.state AS measure, count(*) AS n
+    FROM days d JOIN intervals i
+      ON i.state IN ('draft', 'job_seeker', 'registered')
+     AND i.start_date = d.day AND i.start_date = i.first_date
+    LEFT JOIN offices o ON o.unit_id = i.unit_id
+    GROUP BY ALL
+    UNION ALL
+    SELECT d.day, coalesce(o.directorate, ''), coalesce(o.office, ''),
+           '__' || i.state, count(*)
+    FROM days d JOIN intervals i
+      ON i.state IN ('job_seeker', 'pasiv', 'pause')
+     AND d.day BETWEEN i.start_date AND i.next_date
+    LEFT JOIN offices o ON o.unit_id = i.unit_id
+    GROUP BY ALL
+)"""
+
+
+def _wide_sql(keys: str) -> str:
+    return ",\n".join(f"coalesce(sum(n) FILTER (WHERE measure = '{key}'), 0) AS {name}"
+                      for name, key in REPORT_MEASURES)
+
+
+DAILY_STATUS_REPORT_SQL = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF) + f"""
+SELECT strftime(day, '%d.%m.%Y') AS day_label, directorate, office,
+{_wide_sql('')}
+FROM measures GROUP BY day, directorate, office
+ORDER BY day, directorate, office"""
+
+REPORT_LABEL_ORDER_SQL = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF) + f"""
+SELECT strftime(day, '%d.%m.%Y') AS day_label, directorate, office,
+{_wide_sql('')}
+FROM measures GROUP BY day, directorate, office
+ORDER BY day_label COLLATE "C", directorate COLLATE "C", office COLLATE "C\""""
+
+ORG_DAILY_COUNTS_SQL = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF) + """
+, summed AS (SELECT day, directorate, office, measure, sum(n) AS n FROM measures GROUP BY ALL)
+SELECT strftime(day, '%d.%m.%Y') AS day_label, directorate, office,
+       '{' || string_agg('"' || measure || '":' || n, ',' ORDER BY measure COLLATE "C") || '}'
+         AS total_counts
+FROM summed GROUP BY day, directorate, office"""
+
+REPORT_FROM_JSON_SQL = DAILY_STATUS_REPORT_SQL
+
+DIRECTORATE_DAILY_ROLLUP_SQL = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF) + f"""
+SELECT strftime(day, '%d.%m.%Y') AS day_label, directorate,
+{_wide_sql('')}
+FROM measures GROUP BY day, directorate"""

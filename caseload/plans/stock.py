@@ -176,3 +176,136 @@ def approx_distinct_seekers_by_office_month(spark: SparkSession, root: str, as_o
                     units_from(spark, root), True)
     return (spread.groupBy(month_label("m").alias("month"), "office")
             .agg(F.approx_count_distinct("seeker_id", 0.01).cast("double").alias("seekers_estimate")))
+
+
+# ------------------------------------------------- DuckDB reference SQL
+
+def _sql(body: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> str:
+    from caseload.plans.common import STATE_INTERVALS_CTE
+    return "WITH " + STATE_INTERVALS_CTE.format(as_of=DEFAULT_AS_OF) + f""",
+days AS (
+    SELECT CAST(range AS DATE) AS day
+    FROM range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY)
+)""" + body
+
+
+DAILY_FIRST_ENTRIES_SQL = _sql("""
+SELECT d.day, o.directorate, o.office, i.state, count(*) AS n
+FROM days d JOIN intervals i
+  ON i.state IN ('draft', 'job_seeker', 'registered')
+ AND i.start_date = d.day AND i.start_date = i.first_date
+LEFT JOIN offices o ON o.unit_id = i.unit_id
+GROUP BY ALL""")
+
+DAILY_STATE_STOCK_SQL = _sql("""
+SELECT d.day, o.directorate, o.office, i.state, count(*) AS n
+FROM days d JOIN intervals i
+  ON i.state IN ('job_seeker', 'pasiv', 'pause') AND d.day BETWEEN i.start_date AND i.next_date
+LEFT JOIN offices o ON o.unit_id = i.unit_id
+GROUP BY ALL""")
+
+SEEKER_DAYS_IN_STATE_SQL = _sql("""
+SELECT i.change_id, i.seeker_id, i.state, i.unit_id, d.day
+FROM days d JOIN intervals i
+  ON i.state IN ('job_seeker', 'pasiv', 'pause') AND d.day BETWEEN i.start_date AND i.next_date""")
+
+OFFICE_STATE_STOCK_WIDE_SQL = _sql("""
+, stock AS (
+    SELECT d.day, coalesce(o.office, '') AS office, i.state
+    FROM days d JOIN intervals i ON d.day BETWEEN i.start_date AND i.next_date
+    LEFT JOIN offices o ON o.unit_id = i.unit_id
+    WHERE i.state IN ('draft', 'registered', 'categorized', 'job_seeker', 'pasiv', 'pause',
+                      'deactivated')
+)
+SELECT day, office,
+       count(*) FILTER (WHERE state = 'draft') AS draft,
+       count(*) FILTER (WHERE state = 'registered') AS registered,
+       count(*) FILTER (WHERE state = 'categorized') AS categorized,
+       count(*) FILTER (WHERE state = 'job_seeker') AS job_seeker,
+       count(*) FILTER (WHERE state = 'pasiv') AS pasiv,
+       count(*) FILTER (WHERE state = 'pause') AS pause,
+       count(*) FILTER (WHERE state = 'deactivated') AS deactivated
+FROM stock GROUP BY day, office""")
+
+MONTHLY_FIRST_ENTRIES_SQL = _sql("""
+SELECT strftime(i.start_date, '%Y-%m') AS month, coalesce(o.office, '') AS office,
+       count(*) FILTER (WHERE i.state = 'draft') AS new_draft,
+       count(*) FILTER (WHERE i.state = 'job_seeker') AS new_job_seeker,
+       count(*) FILTER (WHERE i.state = 'registered') AS new_registered
+FROM intervals i LEFT JOIN offices o ON o.unit_id = i.unit_id
+WHERE i.state IN ('draft', 'job_seeker', 'registered') AND i.start_date = i.first_date
+GROUP BY ALL""")
+
+MONTH_END_STOCK_SQL = _sql("""
+SELECT strftime(d.day, '%Y-%m') AS month, coalesce(o.office, '') AS office,
+       count(*) FILTER (WHERE i.state = 'job_seeker') AS stock_job_seeker,
+       count(*) FILTER (WHERE i.state = 'pasiv') AS stock_pasiv,
+       count(*) FILTER (WHERE i.state = 'pause') AS stock_pause
+FROM days d JOIN intervals i
+  ON i.state IN ('job_seeker', 'pasiv', 'pause') AND d.day BETWEEN i.start_date AND i.next_date
+LEFT JOIN offices o ON o.unit_id = i.unit_id
+WHERE d.day = last_day(d.day)
+GROUP BY ALL""", HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
+
+AVERAGE_DAILY_STOCK_BY_MONTH_SQL = _sql("""
+, daily AS (
+    SELECT d.day, coalesce(o.office, '') AS office, count(*) AS n
+    FROM days d JOIN intervals i
+      ON i.state = 'job_seeker' AND d.day BETWEEN i.start_date AND i.next_date
+    LEFT JOIN offices o ON o.unit_id = i.unit_id
+    GROUP BY ALL
+)
+SELECT strftime(day, '%Y-%m') AS month, office,
+       sum(n) / day(last_day(min(day))) AS avg_stock, max(n) AS max_stock
+FROM daily GROUP BY ALL HAVING max(n) > 0""", HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
+
+STOCK_DAY_OVER_DAY_CHANGE_SQL = _sql("""
+, daily AS (
+    SELECT d.day, coalesce(o.office, '') AS office, count(*) AS n
+    FROM days d JOIN intervals i
+      ON i.state = 'job_seeker' AND d.day BETWEEN i.start_date AND i.next_date
+    LEFT JOIN offices o ON o.unit_id = i.unit_id
+    GROUP BY ALL
+),
+grid AS (
+    SELECT d.day, f.office, coalesce(x.n, 0) AS n
+    FROM days d CROSS JOIN (SELECT DISTINCT office FROM daily) f
+    LEFT JOIN daily x ON x.day = d.day AND x.office = f.office
+)
+SELECT day, office, n AS stock, n - lag(n) OVER (PARTITION BY office ORDER BY day) AS change
+FROM grid QUALIFY day >= DATE '2021-09-01'""", "2021-08-31", DEFAULT_END)
+
+ROLLING_7DAY_FIRST_ENTRIES_SQL = _sql("""
+, firsts AS (
+    SELECT i.start_date AS day, coalesce(o.office, '') AS office, count(*) AS n
+    FROM intervals i LEFT JOIN offices o ON o.unit_id = i.unit_id
+    WHERE i.state = 'job_seeker' AND i.start_date = i.first_date
+    GROUP BY ALL
+)
+SELECT d.day, f.office, sum(f.n) AS week_total
+FROM days d JOIN firsts f ON f.day BETWEEN d.day - 6 AND d.day
+GROUP BY ALL HAVING sum(f.n) > 0""")
+
+PEAK_STOCK_DAY_SQL = _sql("""
+, daily AS (
+    SELECT d.day, coalesce(o.office, '') AS office, i.state, count(*) AS n
+    FROM days d JOIN intervals i
+      ON i.state IN ('job_seeker', 'pasiv', 'pause') AND d.day BETWEEN i.start_date AND i.next_date
+    LEFT JOIN offices o ON o.unit_id = i.unit_id
+    GROUP BY ALL
+)
+SELECT office, state, day AS peak_day, n AS peak_stock FROM daily
+QUALIFY row_number() OVER (PARTITION BY office, state ORDER BY n DESC, day) = 1""",
+                         "2021-01-01", "2021-12-31")
+
+TOP_OFFICES_BY_FIRST_ENTRIES_SQL = _sql("""
+, totals AS (
+    SELECT coalesce(o.office, '') AS office, count(*) AS total
+    FROM intervals i LEFT JOIN offices o ON o.unit_id = i.unit_id
+    WHERE i.state = 'registered' AND i.start_date = i.first_date
+      AND i.start_date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31'
+    GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, office COLLATE "C") AS INTEGER) AS rank,
+       office, total
+FROM totals ORDER BY rank LIMIT 5""")
