@@ -212,3 +212,64 @@ def sheet_edits_merge(spark: SparkSession, root: str) -> DataFrame:
     path = store.store_path(spark, "lines_merged", root)
     store.write_snapshot(merged_lines(lines, edits), path)
     return store.read_latest(spark, path)
+
+
+# ------------------------------------------------- DuckDB reference SQL
+
+_LONG_CTE = "WITH long AS (\n" + "\n    UNION ALL\n".join(
+    f"    SELECT sheet_id, line_id, sequence, code, formula, {i + 1} AS period, {m} AS value "
+    f"FROM payslip_lines" for i, m in enumerate(MONTHS)) + "\n)"
+
+CODE_BALANCES_SQL = _LONG_CTE + """
+SELECT sheet_id, code, period, sum(coalesce(value, 0))::DOUBLE AS balance, count(*) AS lines
+FROM long GROUP BY ALL"""
+
+SHEET_LINES_LOAD_SQL = _LONG_CTE + """
+SELECT sheet_id, line_id, sequence, code, formula,
+       coalesce(length(formula) > 0, false) AS is_formula, period, value
+FROM long"""
+
+FORMULA_REFERENCES_SQL = """
+WITH refs AS (
+    SELECT line_id, sheet_id, code, sequence,
+           unnest(list_distinct(regexp_extract_all(formula,
+                  '\\b([A-Za-z][A-Za-z0-9_]*)\\.balance\\b', 1))) AS ref_code
+    FROM payslip_lines WHERE length(formula) > 0
+),
+firsts AS (
+    SELECT sheet_id, code AS ref_code, min((sequence, line_id)) AS first_pos
+    FROM payslip_lines GROUP BY ALL
+)
+SELECT r.line_id, r.sheet_id, r.code, r.ref_code, f.first_pos IS NOT NULL AS ref_exists,
+       coalesce(f.first_pos > (r.sequence, r.line_id), false) AS ref_later
+FROM refs r LEFT JOIN firsts f ON f.sheet_id = r.sheet_id AND f.ref_code = r.ref_code"""
+
+SHEET_TEMPLATES_SQL = """
+WITH per_sheet AS (
+    SELECT sheet_id, list({'code': code, 'formula': formula} ORDER BY sequence, line_id) AS template
+    FROM payslip_lines WHERE length(formula) > 0 GROUP BY sheet_id
+)
+SELECT template, count(*) AS sheets, min(sheet_id) AS first_sheet_id
+FROM per_sheet GROUP BY template"""
+
+SHEET_LINE_TOTALS_SQL = "SELECT line_id, sheet_id, sequence, code, (" + " + ".join(
+    f"coalesce({m}, 0)" for m in MONTHS) + ")::DOUBLE AS total, (" + " + ".join(
+    f"CAST({m} IS NOT NULL AS INTEGER)" for m in MONTHS) + ") AS months FROM payslip_lines"
+
+SHEET_EDITS_MERGE_SQL = """
+WITH valid AS (
+    SELECT DISTINCT e.* FROM line_edits e
+    JOIN payslip_lines l ON l.line_id = e.line_id AND l.sheet_id = e.sheet_id
+    WHERE e.month BETWEEN 1 AND 12
+),
+win AS (
+    SELECT line_id, month, value FROM valid
+    QUALIFY row_number() OVER (PARTITION BY line_id, month
+                               ORDER BY edited_at DESC, edit_id DESC) = 1
+)
+SELECT l.line_id, l.sheet_id, l.sequence, l.code, l.formula,
+""" + ",\n".join(
+    f"       CASE WHEN EXISTS (SELECT 1 FROM win w WHERE w.line_id = l.line_id AND w.month = {i + 1})"
+    f" THEN (SELECT w.value FROM win w WHERE w.line_id = l.line_id AND w.month = {i + 1})"
+    f" ELSE l.{m} END AS {m}" for i, m in enumerate(MONTHS)) + """
+FROM payslip_lines l"""
