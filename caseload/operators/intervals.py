@@ -31,14 +31,32 @@ def state_intervals(history: DataFrame, seekers: DataFrame, as_of,
     office).  Several changes on one day all survive.  ``keep_ts`` adds
     the change's timestamp ``ts`` for jobs that need the exact order.
     """
+    raw = open_ended_intervals(history, seekers)
+    return resolve_open_ends(raw, as_of, keep_ts=keep_ts)
+
+
+def open_ended_intervals(history: DataFrame, seekers: DataFrame) -> DataFrame:
+    """Intervals before ``as_of`` is applied: open ends stay NULL.
+
+    Same rows as ``state_intervals`` plus ``ts``; next_date is NULL when
+    there is no dated next change and first_date NULL when the seeker has
+    no dated change into that state.  This form does not depend on the
+    reporting date, so it can be stored and refreshed per seeker.
+    """
     changes = dedupe_transitions(history.select("id", "seeker_id", "ts", "old_state", "new_state"))
     attrs = seekers.select("seeker_id", F.col("company_id").alias("unit_id"))
     facts = order_facts(changes, attrs)
-    return facts.select(
+    return facts.select("change_id", "seeker_id", "start_date", "next_date", "first_date",
+                        F.col("new_state").alias("state"), "unit_id", "ts")
+
+
+def resolve_open_ends(raw: DataFrame, as_of, keep_ts: bool = False) -> DataFrame:
+    """Close open ends of stored intervals at ``as_of`` + 1 day."""
+    return raw.select(
         "change_id", "seeker_id", "start_date",
         open_interval_end("next_date", as_of).alias("next_date"),
         open_interval_end("first_date", as_of).alias("first_date"),
-        F.col("new_state").alias("state"), "unit_id", *(["ts"] if keep_ts else []))
+        "state", "unit_id", *(["ts"] if keep_ts else []))
 
 
 def interval_view(intervals: DataFrame, name: str = "state_intervals") -> str:

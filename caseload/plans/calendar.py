@@ -196,3 +196,9 @@ FROM intervals i WHERE i.start_date IS NOT NULL"""
 
 
 WORKING_DAYS_IN_STAYS_SQL = _working_days_in_stays_sql()
+
+SHIFT_REQUESTS_STREAM_SQL = _SHIFT_STEPS_CTE + """
+SELECT DISTINCT r.request_id, r.start_date, r.days,
+       CASE WHEN r.start_date IS NULL OR r.days IS NULL THEN NULL
+            WHEN r.days <= 0 THEN r.start_date ELSE f.due END AS due_date
+FROM shift_requests r LEFT JOIN final f ON f.start_date = r.start_date AND f.days = r.days"""

@@ -181,6 +181,42 @@ def unit_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return parent_join(tables.units(spark, root))
 
 
+def unit_ancestry(spark: SparkSession, root: str) -> DataFrame:
+    """Path from every unit up to its root, following parent links.
+
+    All units climb together, one hop per round (an equi-join with the
+    unit table); a unit stops at a parent that is NULL or unknown.  The
+    number of rounds is the tree's depth; more rounds than units means a
+    cycle, which fails the job.
+    """
+    units = tables.units(spark, root).select("unit_id", "name", "parent_id")
+    known = units.select(F.col("unit_id").alias("_p"))
+    hop = (units.join(known, units.parent_id == known._p, "left")
+           .select(F.col("unit_id").alias("_at"), F.col("name").alias("_at_name"),
+                   F.col("_p").alias("_up")))
+    state = hop.select(F.col("_at").alias("unit_id"), F.col("_at").alias("root_id"),
+                       F.lit(0).alias("depth"),
+                       F.array(F.coalesce("_at_name", F.lit(""))).alias("names"),
+                       F.col("_up").alias("next"))
+    limit = units.count()
+    for _ in range(limit + 1):
+        climbing = state.where(F.col("next").isNotNull())
+        if climbing.isEmpty():
+            break
+        moved = (climbing.join(hop, climbing.next == hop._at)
+                 .select("unit_id", F.col("_at").alias("root_id"),
+                         (F.col("depth") + 1).alias("depth"),
+                         F.concat(F.array(F.coalesce("_at_name", F.lit(""))), "names").alias("names"),
+                         F.col("_up").alias("next")))
+        state = state.where(F.col("next").isNull()).unionByName(moved).checkpoint()
+        if state.where(F.col("depth") > limit).limit(1).count():
+            raise ValueError("the unit tree has a cycle")
+    else:
+        raise ValueError("the unit tree has a cycle")
+    return state.select("unit_id", "root_id", F.col("depth").cast("int"),
+                        F.array_join("names", " / ").alias("path"))
+
+
 # ---------------------------------------------------------------- intervals
 
 
@@ -413,3 +449,13 @@ SELECT i.change_id, i.seeker_id, i.state, i.start_date,
 FROM intervals i LEFT JOIN offices o ON o.unit_id = i.unit_id
 WHERE i.is_open AND i.state IN ('job_seeker', 'pasiv', 'pause')
   AND i.start_date <= DATE '{DEFAULT_AS_OF}' - 365""")
+
+UNIT_ANCESTRY_SQL = """
+WITH RECURSIVE climb(unit_id, at_id, depth, path) AS (
+    SELECT unit_id, unit_id, 0, coalesce(name, '') FROM units
+    UNION ALL
+    SELECT c.unit_id, p.unit_id, c.depth + 1, coalesce(p.name, '') || ' / ' || c.path
+    FROM climb c JOIN units u ON u.unit_id = c.at_id JOIN units p ON p.unit_id = u.parent_id
+)
+SELECT unit_id, at_id AS root_id, depth::INTEGER AS depth, path FROM climb
+QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY depth DESC) = 1"""

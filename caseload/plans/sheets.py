@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from caseload.functions import formulas
 from caseload.operators import sheets as ops
-from caseload.session import table_path
 from caseload.sources import store, tables
-from caseload.sources.schemas import MONTHS
+from caseload.sources.schemas import MONTHS, PAYSLIP_LINES
 
 LINE_KEYS = ["line_id", "sheet_id", "sequence", "code", "formula"]
 
@@ -173,24 +172,29 @@ def refreshed_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
     return recomputed.unionByName(untouched)
 
 
+CELL_SCHEMA = "sheet_id bigint, line_id bigint, period int, value double, recomputed boolean"
+
+
 def refresh_edited_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Apply all cell edits, recompute touched sheets, and rewrite only their buckets.
 
-    The stored lines table is partitioned by a hash bucket of sheet_id; the
-    first run stores every sheet, later runs rewrite only buckets holding
-    touched sheets.
+    The stored lines table (one row per line and month) is bucketed by
+    sheet; the first run stores every sheet as it is, and each refresh
+    replaces the rows of touched sheets only.
     """
+    from pyspark.sql.types import _parse_datatype_string
     lines = _lines(spark, root)
     edits = tables.read_table(spark, root, "line_edits")
-    path = store.store_path(spark, "lines_current", root)
-    result = store.with_bucket(refreshed_lines(lines, edits), "sheet_id")
-    if not store.committed(spark, path):
-        store.rewrite_buckets(spark, result, path)
-    else:
-        touched = ops.latest_edits(edits, lines).select("sheet_id").distinct()
-        buckets = store.with_bucket(touched, "sheet_id").select("bucket").distinct()
-        store.rewrite_buckets(spark, result.join(buckets, "bucket", "left_semi"), path)
-    return spark.read.parquet(path).select("sheet_id", "line_id", "period", "value", "recomputed")
+    schema = _parse_datatype_string(CELL_SCHEMA)
+    cells = store.BucketedStore(store.store_path(spark, "lines_current", root), "sheet_id")
+    if not cells.versions(spark):
+        seed = (ops.lines_long(lines).select("sheet_id", "line_id", "period", "value",
+                                             F.lit(False).alias("recomputed")))
+        cells.write(cells.bucketed(seed), version=0)
+    touched = ops.latest_edits(edits, lines).select("sheet_id").distinct()
+    fresh = refreshed_lines(lines, edits).join(touched, "sheet_id", "left_semi")
+    cells.replace_keys(spark, fresh, touched, schema)
+    return cells.read(spark, schema)
 
 
 def merged_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
@@ -203,15 +207,20 @@ def merged_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
 def sheet_edits_merge(spark: SparkSession, root: str) -> DataFrame:
     """Upsert cell edits into the stored wide lines table (no recomputation).
 
-    Each merge result is written as a new snapshot; readers see the newest
-    committed one, so rerunning or resuming after a stop gives the same
-    table.
+    The table is bucketed by sheet; only buckets of edited sheets are
+    rewritten, as a new committed version, so rerunning or resuming after
+    a stop gives the same table.
     """
     lines = _lines(spark, root)
     edits = tables.read_table(spark, root, "line_edits")
-    path = store.store_path(spark, "lines_merged", root)
-    store.write_snapshot(merged_lines(lines, edits), path)
-    return store.read_latest(spark, path)
+    wide = store.BucketedStore(store.store_path(spark, "lines_merged", root), "sheet_id")
+    if not wide.versions(spark):
+        wide.write(wide.bucketed(lines), version=0)
+    current = wide.read(spark, PAYSLIP_LINES)
+    touched = ops.latest_edits(edits, lines).select("sheet_id").distinct()
+    merged = merged_lines(current.join(touched, "sheet_id", "left_semi"), edits)
+    wide.replace_keys(spark, merged, touched, PAYSLIP_LINES)
+    return wide.read(spark, PAYSLIP_LINES)
 
 
 # ------------------------------------------------- DuckDB reference SQL

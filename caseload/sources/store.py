@@ -24,6 +24,10 @@ from caseload.session import fresh_path, table_path
 
 BUCKETS = 64
 
+# Layout tag of stored tables; a change of layout starts new tables rather
+# than reading ones written in an older layout.
+LAYOUT = "l2"
+
 
 def source_key(root: str) -> str:
     """Short stable tag of a source folder, to keep stores of sources apart."""
@@ -32,7 +36,7 @@ def source_key(root: str) -> str:
 
 def store_path(spark: SparkSession, name: str, root: str) -> str:
     """Location of the stored table ``name`` built from source folder ``root``."""
-    return table_path(spark, f"{name}/{source_key(root)}")
+    return table_path(spark, f"{LAYOUT}/{name}/{source_key(root)}")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,31 +55,75 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def snapshots(spark: SparkSession, path: str) -> list[str]:
-    """Committed snapshot folders of a table, oldest first."""
+def _numbered(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+    """Committed ``<prefix><number>`` folders below ``path``, by number."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-    return [f"{path.rstrip('/')}/{n}" for n in names
-            if n.startswith("v") and committed(spark, f"{path.rstrip('/')}/{n}")]
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            folder = f"{path.rstrip('/')}/{name}"
+            if committed(spark, folder):
+                out.append((int(name[len(prefix):]), folder))
+    return sorted(out)
 
 
-def latest(spark: SparkSession, path: str) -> str | None:
-    snaps = snapshots(spark, path)
+def snapshots(spark: SparkSession, path: str) -> list[str]:
+    """Committed snapshot folders of a table, oldest first."""
+    return [folder for _, folder in _numbered(spark, path, "v")]
+
+
+def latest(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    snaps = [f for v, f in _numbered(spark, path, "v") if before is None or v < before]
     return snaps[-1] if snaps else None
 
 
-def write_snapshot(df: DataFrame, path: str) -> str:
-    """Write ``df`` as the table's newest snapshot and return its folder."""
-    folder = f"{path.rstrip('/')}/v{time.time_ns():020d}"
-    df.write.mode("errorifexists").parquet(folder)
+def write_snapshot(df: DataFrame, path: str, version: int | None = None) -> str:
+    """Write ``df`` as a snapshot of the table and return its folder.
+
+    Without ``version`` the snapshot is the newest; with one, an already
+    committed snapshot of that version is kept as it is.
+    """
+    version = time.time_ns() if version is None else version
+    folder = f"{path.rstrip('/')}/v{version:020d}"
+    if not committed(df.sparkSession, folder):
+        df.write.mode("overwrite").parquet(folder)
     return folder
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    folder = latest(spark, path)
-    return spark.read.parquet(folder) if folder else None
+def read_latest(spark: SparkSession, path: str, schema=None,
+                before: int | None = None) -> DataFrame | None:
+    """Newest committed snapshot (older than ``before``), or an empty frame / None."""
+    folder = latest(spark, path, before)
+    if folder:
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(folder)
+    return spark.createDataFrame([], schema) if schema is not None else None
+
+
+class AppendLog:
+    """A table appended to in numbered steps (stream batches).
+
+    Step ``n`` is written to ``e<n>``; a step already committed is not
+    written again, so a replayed batch adds nothing twice.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def append(self, rows: DataFrame, step: int) -> None:
+        folder = f"{self.path}/e{step:020d}"
+        if not committed(rows.sparkSession, folder):
+            rows.write.mode("overwrite").parquet(folder)
+
+    def read(self, spark: SparkSession, schema, upto: int | None = None) -> DataFrame:
+        """All committed steps (up to and including ``upto``)."""
+        folders = [f for n, f in _numbered(spark, self.path, "e") if upto is None or n <= upto]
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*folders)
 
 
 def with_bucket(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
@@ -95,3 +143,89 @@ def rewrite_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
     staged = spark.read.parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
+
+
+class BucketedStore:
+    """A table kept as versions of hash buckets of a key column.
+
+    Each write is one version folder ``v<number>`` holding ``bucket=<k>``
+    sub-folders for the buckets it rewrites, committed by Spark's
+    ``_SUCCESS`` marker.  Reading takes, per bucket, the newest committed
+    version that has it.  Hence a change rewrites only the buckets it
+    touches, a write that died before committing is invisible, and writing
+    the same version twice (a replayed stream batch, a rerun) is skipped.
+    ``before`` reads the table as it was before a version, which lets a
+    replayed step see exactly the input it saw the first time.
+    """
+
+    def __init__(self, path: str, key: str, buckets: int = BUCKETS):
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def bucketed(self, df: DataFrame) -> DataFrame:
+        return with_bucket(df, self.key, self.buckets)
+
+    def _version_dir(self, version: int) -> str:
+        return f"{self.path}/v{version:020d}"
+
+    def versions(self, spark: SparkSession) -> list[int]:
+        fs, p = _fs(spark, self.path)
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+                if committed(spark, f"{self.path}/{name}"):
+                    out.append(int(name[1:]))
+        return sorted(out)
+
+    def has_version(self, spark: SparkSession, version: int) -> bool:
+        return committed(spark, self._version_dir(version))
+
+    def bucket_dirs(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        newest: dict[int, str] = {}
+        for v in self.versions(spark):
+            if before is not None and v >= before:
+                break
+            fs, p = _fs(spark, self._version_dir(v))
+            for status in fs.listStatus(p):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith("bucket="):
+                    newest[int(name.split("=", 1)[1])] = f"{self._version_dir(v)}/{name}"
+        return newest
+
+    def read(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame:
+        """Current rows (without the bucket column), optionally as of before a version."""
+        dirs = sorted(self.bucket_dirs(spark, before).values())
+        if not dirs:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*dirs)
+
+    def write(self, rows: DataFrame, version: int | None = None) -> int:
+        """Commit ``rows`` (complete content of each bucket they touch) as a version.
+
+        ``rows`` must carry the ``bucket`` column.  Returns the version;
+        an already committed version is left as it is.
+        """
+        version = time.time_ns() if version is None else version
+        if not self.has_version(rows.sparkSession, version):
+            (rows.write.mode("overwrite").partitionBy("bucket")
+             .parquet(self._version_dir(version)))
+        return version
+
+    def replace_keys(self, spark: SparkSession, new_rows: DataFrame, touched: DataFrame,
+                     schema, version: int | None = None, before: int | None = None) -> int:
+        """Replace all rows of the ``touched`` keys by ``new_rows``.
+
+        Other rows of the affected buckets are carried over from the
+        current content, so every written bucket is complete.
+        """
+        keys = self.bucketed(touched.select(self.key).distinct())
+        buckets = keys.select("bucket").distinct()
+        current = self.bucketed(self.read(spark, schema, before))
+        kept = (current.join(buckets, "bucket", "left_semi")
+                .join(keys.select(self.key), self.key, "left_anti"))
+        content = self.bucketed(new_rows.select(*schema.fieldNames())).unionByName(kept)
+        return self.write(content, version)
