@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseload.functions import formulas
 from caseload.operators import sheets as ops
 from caseload.sources import store, tables
-from caseload.sources.schemas import MONTHS, PAYSLIP_LINES
+from caseload.sources.schemas import MONTHS, PAYSLIP_LINES, SHEET_CELLS
 
 LINE_KEYS = ["line_id", "sheet_id", "sequence", "code", "formula"]
 
@@ -172,9 +172,6 @@ def refreshed_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
     return recomputed.unionByName(untouched)
 
 
-CELL_SCHEMA = "sheet_id bigint, line_id bigint, period int, value double, recomputed boolean"
-
-
 def refresh_edited_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Apply all cell edits, recompute touched sheets, and rewrite only their buckets.
 
@@ -182,10 +179,9 @@ def refresh_edited_sheets(spark: SparkSession, root: str) -> DataFrame:
     sheet; the first run stores every sheet as it is, and each refresh
     replaces the rows of touched sheets only.
     """
-    from pyspark.sql.types import _parse_datatype_string
     lines = _lines(spark, root)
     edits = tables.read_table(spark, root, "line_edits")
-    schema = _parse_datatype_string(CELL_SCHEMA)
+    schema = SHEET_CELLS
     cells = store.BucketedStore(store.store_path(spark, "lines_current", root), "sheet_id")
     if not cells.versions(spark):
         seed = (ops.lines_long(lines).select("sheet_id", "line_id", "period", "value",

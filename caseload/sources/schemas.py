@@ -74,3 +74,13 @@ HISTORY = _schema(
     ("id", L), ("seeker_id", L), ("ts", TS), ("old_state", S), ("new_state", S),
     ("company_id", L),
 )
+
+# One cell of a sheet: the amount of a line in a month.
+SHEET_CELLS = _schema(("sheet_id", L), ("line_id", L), ("period", I), ("value", DBL),
+                      ("recomputed", B))
+
+# Sparse report counts: one row per day, directorate, office and measure.
+REPORT_COUNTS = _schema(("day", D), ("directorate", S), ("office", S), ("measure", S), ("n", L))
+
+# Due dates of shift requests.
+DUE_DATES = _schema(("request_id", L), ("start_date", D), ("days", I), ("due_date", D))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
 
 from caseload.operators import calendar as cal
 from caseload.operators import sheets as sheet_ops
@@ -12,13 +11,12 @@ from caseload.operators.intervals import open_ended_intervals, resolve_open_ends
 from caseload.plans.common import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
 from caseload.plans.loads import OPEN_INTERVALS
 from caseload.plans.report import REPORT_COLUMNS, REPORT_MEASURES, counts_wide, measure_rows
-from caseload.plans.sheets import CELL_SCHEMA, refreshed_lines
+from caseload.plans.sheets import refreshed_lines
 from caseload.functions.columns import day_label
 from caseload.session import work_dir
 from caseload.sources import schemas, store, tables
 
-MEASURE_SCHEMA = _parse_datatype_string(
-    "day date, directorate string, office string, measure string, n bigint")
+MEASURE_SCHEMA = schemas.REPORT_COUNTS
 
 
 def checkpoint_location(spark: SparkSession, name: str, root: str) -> str:
@@ -85,8 +83,7 @@ def shift_requests_stream(spark: SparkSession, root: str) -> DataFrame:
              .option("checkpointLocation", checkpoint_location(spark, "due_dates_stream", root))
              .trigger(availableNow=True).start())
     _run(query)
-    return log.read(spark, _parse_datatype_string(
-        "request_id bigint, start_date date, days int, due_date date"))
+    return log.read(spark, schemas.DUE_DATES)
 
 
 # ------------------------------------------------------------ sheet edits
@@ -98,10 +95,11 @@ def sheet_edits_stream(spark: SparkSession, root: str) -> DataFrame:
     Every batch logs its edits, then recomputes the sheets they touch from
     the stored lines and all edits logged so far, so the latest edit of a
     cell wins whatever order edits arrive in.  Only buckets of touched
-    sheets are rewritten, as a version numbered by the batch id.
+    sheets are rewritten, as a version numbered by the batch id; sheets no
+    edit touches keep their stored amounts.
     """
     lines = tables.read_table(spark, root, "payslip_lines")
-    cell_schema = _parse_datatype_string(CELL_SCHEMA)
+    cell_schema = schemas.SHEET_CELLS
     edit_log = store.AppendLog(store.store_path(spark, "edits_log", root))
     cells = store.BucketedStore(store.store_path(spark, "lines_streamed", root), "sheet_id")
     if not cells.versions(spark):
