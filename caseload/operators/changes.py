@@ -35,41 +35,51 @@ def dedupe_transitions(history: DataFrame) -> DataFrame:
             .agg(F.min("id").alias("change_id"), F.count(F.lit(1)).alias("records")))
 
 
+# Day key of undated changes: sorts before every real day, so it never
+# changes which dated day follows another.
+UNDATED_DAY = "0001-01-01"
+
+
+def _day_key(ts: str = "ts"):
+    return F.coalesce(to_day(ts), F.to_date(F.lit(UNDATED_DAY)))
+
+
 def state_day_summary(changes: DataFrame) -> DataFrame:
-    """One row per (seeker, day, new_state) among dated changes.
+    """One row per (seeker, day key, new_state).
 
-    Columns: seeker_id, day, new_state, last (max struct(ts, change_id)
-    that day in that state) and first_date (earliest day the seeker entered
-    that state, over the whole log).  The window runs per (seeker, state)
-    over distinct days only.
+    ``dkey`` is the change's day, or ``UNDATED_DAY`` for undated changes.
+    Columns: seeker_id, dkey, day (NULL when undated), new_state, last
+    (max struct(ts, change_id) that day in that state) and first_date (the
+    earliest real day the seeker entered that state, over the whole log).
+    The window runs per (seeker, state) over distinct days only.
     """
-    dated = (changes.where(F.col("seeker_id").isNotNull() & F.col("ts").isNotNull())
-             .select("seeker_id", to_day("ts").alias("day"), "new_state", "ts", "change_id"))
-    per_state_day = (dated.groupBy("seeker_id", "day", "new_state")
-                     .agg(F.max(F.struct("ts", "change_id")).alias("last")))
+    keyed = (changes.where(F.col("seeker_id").isNotNull())
+             .select("seeker_id", _day_key().alias("dkey"), to_day("ts").alias("day"),
+                     "new_state", "ts", "change_id"))
+    # The summary has at most (days in the history x states) rows per
+    # seeker, so one exchange on seeker serves the window below and both
+    # steps of ``day_summary`` however many changes a seeker has.
+    per_state_day = (keyed.groupBy("seeker_id", "dkey", "new_state")
+                     .agg(F.max("day").alias("day"),
+                          F.max(F.struct("ts", "change_id")).alias("last"))
+                     .repartition("seeker_id"))
     by_state = Window.partitionBy("seeker_id", "new_state")
     return per_state_day.withColumn("first_date", F.min("day").over(by_state))
 
 
 def day_summary(state_days: DataFrame) -> DataFrame:
-    """One row per (seeker, day) with changes.
+    """One row per (seeker, day key) with changes.
 
     ``day_last`` is the day's last change as struct(ts, change_id),
     ``following_day`` the seeker's next day with a dated change, and
     ``firsts`` the (state, first_date) pairs of states entered that day.
     """
-    per_day = (state_days.groupBy("seeker_id", "day")
+    per_day = (state_days.groupBy("seeker_id", "dkey")
                .agg(F.max("last").alias("day_last"),
                     F.collect_list(F.struct(F.col("new_state").alias("state"),
                                             F.col("first_date"))).alias("firsts")))
-    by_seeker = Window.partitionBy("seeker_id").orderBy("day")
-    return per_day.withColumn("following_day", F.lead("day").over(by_seeker))
-
-
-def first_state_dates(state_days: DataFrame) -> DataFrame:
-    """(seeker_id, new_state, first_date) from the state-day summary."""
-    return (state_days.groupBy("seeker_id", "new_state")
-            .agg(F.min("day").alias("first_date")))
+    by_seeker = Window.partitionBy("seeker_id").orderBy("dkey")
+    return per_day.withColumn("following_day", F.lead("dkey").over(by_seeker))
 
 
 def _first_of_state(firsts: str, state: str):
@@ -87,39 +97,27 @@ def order_facts(changes: DataFrame, seeker_attrs: DataFrame | None = None) -> Da
     are dropped.  When ``seeker_attrs`` (seeker_id plus extra columns) is
     given, it is inner-joined on the small summary side, which also drops
     changes of seekers it lacks.
+
+    The change rows meet the per-(seeker, day) summary in one equi-join;
+    a hot seeker spreads over its days, and AQE splits any day that is
+    still too large.
     """
-    state_days = state_day_summary(changes)
-    summary = day_summary(state_days)
-    keyed = changes.where(F.col("seeker_id").isNotNull())
-    undated_firsts = first_state_dates(state_days)
+    summary = day_summary(state_day_summary(changes))
+    extra = []
     if seeker_attrs is not None:
         summary = summary.join(seeker_attrs, "seeker_id")
-    extra = [c for c in (seeker_attrs.columns if seeker_attrs is not None else [])
-             if c != "seeker_id"]
-
-    dated = (keyed.where(F.col("ts").isNotNull())
-             .withColumn("day", to_day("ts"))
-             .join(summary, ["seeker_id", "day"], "inner")
-             .select(*changes.columns,
-                     F.col("day").alias("start_date"),
-                     F.when(F.struct("ts", "change_id") < F.col("day_last"), F.col("day"))
-                      .otherwise(F.col("following_day")).alias("next_date"),
-                     _first_of_state("firsts", "new_state").alias("first_date"),
-                     *extra))
-
-    undated = keyed.where(F.col("ts").isNull())
-    if seeker_attrs is not None:
-        undated = undated.join(seeker_attrs, "seeker_id")
-    f = undated_firsts.alias("f")
-    u = undated.alias("u")
-    undated = (u.join(f, (F.col("u.seeker_id") == F.col("f.seeker_id"))
-                      & F.col("u.new_state").eqNullSafe(F.col("f.new_state")), "left")
-               .select(*[F.col(f"u.{c}") for c in changes.columns],
-                       F.lit(None).cast("date").alias("start_date"),
-                       F.lit(None).cast("date").alias("next_date"),
-                       F.col("f.first_date"),
-                       *[F.col(f"u.{c}") for c in extra]))
-    return dated.unionByName(undated)
+        extra = [c for c in seeker_attrs.columns if c != "seeker_id"]
+    keyed = (changes.where(F.col("seeker_id").isNotNull())
+             .withColumn("dkey", _day_key()))
+    later_same_day = F.struct("ts", "change_id") < F.col("day_last")
+    return (keyed.join(summary, ["seeker_id", "dkey"], "inner")
+            .select(*changes.columns,
+                    to_day("ts").alias("start_date"),
+                    F.when(F.col("ts").isNull(), F.lit(None).cast("date"))
+                     .when(later_same_day, to_day("ts"))
+                     .otherwise(F.col("following_day")).alias("next_date"),
+                    _first_of_state("firsts", "new_state").alias("first_date"),
+                    *extra))
 
 
 # Far-future bucket that sorts undated changes after every dated one.

@@ -68,15 +68,52 @@ def stock_deltas(intervals: DataFrame, start, end, states,
             .agg(F.sum("e.delta").alias("delta")))
 
 
+def day_events(intervals: DataFrame, start, end, new_states, stock_states,
+               keys=("unit_id",)) -> DataFrame:
+    """First entries and stock deltas of intervals in one aggregated pass.
+
+    Each interval yields at most one first-entry event (``kind`` 'new', on
+    its start day) and two stock events (``kind`` 'stock', +1 on the
+    clipped start, -1 the day after the clipped end); events are summed per
+    (keys, state, kind, day).  Computing both measures from one pass keeps
+    the interval plan from running twice.
+    """
+    lo_bound = as_date(start) if start is not None else None
+    hi_bound = as_date(end) if end is not None else None
+    lo = F.greatest("start_date", lo_bound) if lo_bound is not None else F.col("start_date")
+    hi = F.least("next_date", hi_bound) if hi_bound is not None else F.col("next_date")
+    first = (F.col("state").isin(list(new_states))
+             & (F.col("start_date") == F.col("first_date")))
+    if lo_bound is not None:
+        first = first & (F.col("start_date") >= lo_bound)
+    if hi_bound is not None:
+        first = first & (F.col("start_date") <= hi_bound)
+    covers = F.col("state").isin(list(stock_states)) & (lo <= hi)
+
+    def event(kind, day, n):
+        return F.struct(F.lit(kind).alias("kind"), day.alias("day"), F.lit(n).alias("n"))
+
+    events = F.concat(
+        F.when(first, F.array(event("new", F.col("start_date"), 1))).otherwise(F.array()),
+        F.when(covers, F.array(event("stock", lo, 1), event("stock", F.date_add(hi, 1), -1)))
+         .otherwise(F.array()))
+    return (intervals.where(F.col("start_date").isNotNull())
+            .select(*keys, "state", F.explode(events).alias("e"))
+            .groupBy(*keys, "state", F.col("e.kind").alias("kind"), F.col("e.day").alias("day"))
+            .agg(F.sum("e.n").alias("n")))
+
+
 def stock_segments(deltas: DataFrame, keys) -> DataFrame:
     """Running stock per group as segments [day, until] of constant value.
 
     ``deltas`` has (keys..., day, delta); groups are ``keys``.  Output
     columns: keys..., day, until (NULL for the last segment), n.  The
-    windows run per group over at most two rows per day of the range.
+    windows run per group over at most two rows per day of the range; the
+    daily sum and the windows share one exchange on the group keys.
     """
     keys = list(keys)
-    summed = deltas.groupBy(*keys, "day").agg(F.sum("delta").alias("delta"))
+    summed = (deltas.repartition(*[F.col(k) for k in keys])
+              .groupBy(*keys, "day").agg(F.sum("delta").alias("delta")))
     w = Window.partitionBy(*keys).orderBy("day")
     return (summed
             .withColumn("n", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))

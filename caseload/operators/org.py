@@ -46,9 +46,12 @@ def office_join(df: DataFrame, units: DataFrame, unit_col: str = "unit_id") -> D
     """Left-join office and directorate names onto ``df`` by unit id.
 
     Rows whose unit is NULL or unknown keep NULL names.  The unit tree is a
-    small dimension, so it is broadcast after a size check.
+    small dimension: the planner broadcasts it when its size estimate is
+    under ``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks the
+    real size), and joins it by shuffle otherwise.  Callers join it after
+    aggregating per unit, so the other side is small as well.
     """
-    names = small_side(office_names(units)).withColumnRenamed("unit_id", "__unit")
+    names = office_names(units).withColumnRenamed("unit_id", "__unit")
     return (df.join(names, F.col(unit_col) == F.col("__unit"), "left").drop("__unit"))
 
 

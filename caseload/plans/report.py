@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.columns import blank_null, counts_object, day_label, json_count
-from caseload.operators.daily import (NEW_STATES, STOCK_STATES, daily_stock,
-                                      first_entry_counts, stock_deltas, union_measures)
+from caseload.operators.daily import (NEW_STATES, STOCK_STATES, daily_stock, day_events,
+                                      union_measures)
 from caseload.operators.org import office_join, scope_filter
 from caseload.plans.common import (DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START,
                                    intervals_from, units_from)
@@ -51,10 +51,11 @@ def measure_rows(intervals: DataFrame, units: DataFrame, start, end,
         return df.select(*[blank_null(g).alias(g) for g in group],
                          *[c for c in df.columns if c in ("state", "day", "n", "delta")])
 
-    firsts = (named(first_entry_counts(intervals, start, end, NEW_STATES))
+    events = day_events(intervals, start, end, NEW_STATES, STOCK_STATES)
+    firsts = (named(events.where(F.col("kind") == "new"))
               .groupBy("day", *group, "state").agg(F.sum("n").alias("n"))
               .select("day", *group, F.concat(F.lit(new_prefix), "state").alias("measure"), "n"))
-    deltas = named(stock_deltas(intervals, start, end, STOCK_STATES))
+    deltas = named(events.where(F.col("kind") == "stock").withColumnRenamed("n", "delta"))
     stock = (daily_stock(deltas, group + ["state"], end)
              .select("day", *group, F.concat(F.lit(stock_prefix), "state").alias("measure"), "n"))
     return union_measures(firsts, stock)

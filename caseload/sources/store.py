@@ -50,6 +50,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a fully committed Spark write."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

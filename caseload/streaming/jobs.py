@@ -27,14 +27,17 @@ def table_stream(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a file stream with its declared schema.
 
-    The stream watches the folder of tables and picks up the files of
-    ``name``; new files arriving there are read by later batches.
+    ``<root>/<name>.parquet`` may be a folder of part files, whose new
+    files later batches pick up, or a single file, which is then read from
+    the folder of tables by name.
     """
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    location = tables.table_location(root, name)
+    if store.is_dir(spark, location):
+        return reader.parquet(location)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def _run(query) -> None:
@@ -46,7 +49,8 @@ def _run(query) -> None:
 # ------------------------------------------------------------ history ingest
 
 
-def history_stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
+def history_stream_dedupe(spark: SparkSession, root: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the log as a stream into a history table without repeated ids.
 
     Streaming deduplication keeps the ids seen so far in the state store
@@ -54,7 +58,7 @@ def history_stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
     batch exactly once, so a restart neither loses nor repeats records.
     """
     out = store.store_path(spark, "history_stream", root)
-    stream = table_stream(spark, root, "status_history").dropDuplicates(["id"])
+    stream = table_stream(spark, root, "status_history", max_files_per_trigger).dropDuplicates(["id"])
     query = (stream.writeStream.format("parquet")
              .option("checkpointLocation", checkpoint_location(spark, "history_stream", root))
              .trigger(availableNow=True).start(out))
@@ -65,7 +69,8 @@ def history_stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ due dates
 
 
-def shift_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+def shift_requests_stream(spark: SparkSession, root: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Due dates (recursive holiday shift) for requests arriving on a stream.
 
     Repeated request ids are dropped by streaming deduplication; each
@@ -78,7 +83,7 @@ def shift_requests_stream(spark: SparkSession, root: str) -> DataFrame:
         req = batch.select("request_id", "start_date", "days")
         log.append(cal.shift_past_holidays(req, holidays, "start_date", "days"), batch_id)
 
-    stream = table_stream(spark, root, "shift_requests").dropDuplicates(["request_id"])
+    stream = table_stream(spark, root, "shift_requests", max_files_per_trigger).dropDuplicates(["request_id"])
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint_location(spark, "due_dates_stream", root))
              .trigger(availableNow=True).start())
@@ -89,7 +94,8 @@ def shift_requests_stream(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ sheet edits
 
 
-def sheet_edits_stream(spark: SparkSession, root: str) -> DataFrame:
+def sheet_edits_stream(spark: SparkSession, root: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep derived sheets current while cell edits arrive on a stream.
 
     Every batch logs its edits, then recomputes the sheets they touch from
@@ -117,7 +123,7 @@ def sheet_edits_stream(spark: SparkSession, root: str) -> DataFrame:
         cells.replace_keys(spark, fresh, touched, cell_schema,
                            version=batch_id + 1, before=batch_id + 1)
 
-    query = (table_stream(spark, root, "line_edits").writeStream.foreachBatch(each_batch)
+    query = (table_stream(spark, root, "line_edits", max_files_per_trigger).writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint_location(spark, "edits_stream", root))
              .trigger(availableNow=True).start())
     _run(query)
@@ -128,7 +134,8 @@ def sheet_edits_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_counts_stream(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
-                         as_of=DEFAULT_AS_OF) -> DataFrame:
+                         as_of=DEFAULT_AS_OF,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the daily report from the log read as a stream.
 
     Per batch: log the rows; rebuild the stored (open-ended) intervals of
@@ -169,7 +176,7 @@ def status_counts_stream(spark: SparkSession, root: str, start=DEFAULT_START, en
         store.write_snapshot(updated, counts_path, version)
         ivs.replace_keys(spark, new, touched, OPEN_INTERVALS, version=version, before=version)
 
-    query = (table_stream(spark, root, "status_history").writeStream.foreachBatch(each_batch)
+    query = (table_stream(spark, root, "status_history", max_files_per_trigger).writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint_location(spark, "report_stream", root))
              .trigger(availableNow=True).start())
     _run(query)
