@@ -8,9 +8,10 @@ code of their current amounts (new values for formula lines already done,
 stored values otherwise; NULL counts 0; an absent code gives 0).
 
 Month is a row key, so one plan computes every month of every sheet.  Per
-(sheet, month) the ordered formula lines are folded with Spark's
-``aggregate`` higher-order function over an array of code balances; each
-distinct formula text is one branch of a CASE inside that fold.  The plan
+(sheet, month) the ordered lines are folded with Spark's ``aggregate``
+higher-order function over the array of their current amounts; each
+distinct formula text is one branch of a CASE inside that fold, and a
+reference sums the matching lines' amounts in sheet order.  The plan
 therefore grows with the number of distinct formula texts, not with
 sheets or templates.
 """
@@ -123,7 +124,12 @@ def apply_edits(long: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 def _compile(distinct_formulas: list[str]):
-    """Slots for referenced codes and the CASE text over formula indexes."""
+    """Slots for referenced codes and the CASE text over formula indexes.
+
+    Inside the fold, ``acc`` holds the current amounts of the sheet's lines
+    in (sequence, line_id) order and ``lines`` their codes; a reference
+    sums, in that order, the amounts of the lines whose code has the slot.
+    """
     if len(distinct_formulas) > MAX_DISTINCT_FORMULAS:
         raise ValueError(f"{len(distinct_formulas)} distinct formulas exceed the "
                          f"{MAX_DISTINCT_FORMULAS} compiled into one plan")
@@ -135,10 +141,12 @@ def _compile(distinct_formulas: list[str]):
     for f in distinct_formulas:
         for c in formulas.references(f):
             codes.setdefault(c, len(codes))
+    balance = ("aggregate(filter(sequence(0, size(lines) - 1), j -> lines[j].cidx = {slot}), "
+               "CAST(0 AS DOUBLE), (s, j) -> s + acc[j])")
     branches = " ".join(
-        f"WHEN {i} THEN CAST(({formulas.to_sql(f, codes, 'acc.bal')}) AS DOUBLE)"
+        f"WHEN {i} THEN CAST(({formulas.to_sql_with(f, codes, balance)}) AS DOUBLE)"
         for i, f in enumerate(distinct_formulas))
-    value = f"(CASE x.fidx {branches} END)" if distinct_formulas else "CAST(NULL AS DOUBLE)"
+    value = f"(CASE lines[k].fidx {branches} END)" if distinct_formulas else "CAST(NULL AS DOUBLE)"
     return codes, value
 
 
@@ -150,6 +158,11 @@ def derive_lines(long: DataFrame) -> DataFrame:
     one row per input row; input lines keep their stored value.  Division
     by zero fails the job (ANSI mode); formulas outside the grammar are
     rejected before anything runs.
+
+    Per (sheet, month), the lines in (sequence, line_id) order are folded
+    once: step k replaces the amount of line k, when it is a formula line,
+    by its formula's value over the current amounts.  Sheets are small
+    (tens of lines), so each group is a handful of values.
     """
     spark = long.sparkSession
     if spark.conf.get("spark.sql.ansi.enabled", "true").lower() != "true":
@@ -159,30 +172,25 @@ def derive_lines(long: DataFrame) -> DataFrame:
     # only they come to the driver, to compile the plan.
     texts = sorted(r[0] for r in long.where("is_formula").select("formula").distinct().collect())
     codes, value = _compile(texts)
-    fidx = F.create_map(*[x for i, t in enumerate(texts) for x in (F.lit(t), F.lit(i))])
+    fidx = F.create_map(*[x for i, t in enumerate(texts) for x in (F.lit(t), F.lit(i))]) \
+        if texts else F.create_map().cast("map<string,int>")
     cidx = F.create_map(*[x for c, i in codes.items() for x in (F.lit(c), F.lit(i))]) \
         if codes else F.create_map().cast("map<string,int>")
-    amount = F.coalesce(F.col("value"), F.lit(0.0)).cast("double")
-
+    line = F.struct(
+        F.col("sequence"), F.col("line_id"),
+        F.coalesce(F.element_at(cidx, F.col("code")), F.lit(-1)).alias("cidx"),
+        F.when(F.col("is_formula"), F.element_at(fidx, F.col("formula"))).alias("fidx"),
+        F.coalesce(F.col("value"), F.lit(0.0)).cast("double").alias("amount"))
     per_cell = (long.groupBy("sheet_id", "period")
-                .agg(F.array(*[F.sum(F.when(F.col("code") == c, amount)).cast("double")
-                               for c in codes] or [F.lit(0.0)]).alias("bal0"),
-                     F.array_sort(F.collect_list(F.when(F.col("is_formula"), F.struct(
-                         F.col("sequence"), F.col("line_id"),
-                         F.coalesce(F.element_at(cidx, F.col("code")), F.lit(-1)).alias("cidx"),
-                         F.element_at(fidx, F.col("formula")).alias("fidx"),
-                         amount.alias("stored"))))).alias("flines")))
-    per_cell = per_cell.withColumn(
-        "bal0", F.transform("bal0", lambda b: F.coalesce(b, F.lit(0.0))))
-    fold = F.expr(f"""aggregate(flines,
-        named_struct('bal', bal0, 'vals', CAST(array() AS array<double>)),
-        (acc, x) -> named_struct(
-            'bal', transform(acc.bal, (b, i) -> IF(i = x.cidx, b + {value} - x.stored, b)),
-            'vals', concat(acc.vals, array({value}))))""")
-    pairs = F.transform("flines", lambda x, i: F.struct(x["line_id"].alias("line_id"),
-                                                        F.col("r.vals")[i].alias("value")))
-    derived = (per_cell.select("sheet_id", "period", "flines", fold.alias("r"))
+                .agg(F.array_sort(F.collect_list(line)).alias("lines")))
+    fold = F.expr(f"""aggregate(sequence(0, size(lines) - 1), transform(lines, l -> l.amount),
+        (acc, k) -> IF(lines[k].fidx IS NULL, acc,
+                       concat(slice(acc, 1, k), array({value}), slice(acc, k + 2, size(lines)))))""")
+    pairs = F.transform("lines", lambda x, i: F.struct(
+        x["line_id"].alias("line_id"), x["fidx"].alias("fidx"), F.col("amounts")[i].alias("value")))
+    derived = (per_cell.select("sheet_id", "period", "lines", fold.alias("amounts"))
                .select("sheet_id", "period", F.explode(pairs).alias("z"))
+               .where(F.col("z.fidx").isNotNull())
                .select("sheet_id", F.col("z.line_id").alias("line_id"), "period",
                        F.col("z.value").alias("value")))
     inputs = long.where(~F.col("is_formula")).select("sheet_id", "line_id", "period", "value")
