@@ -50,6 +50,14 @@ def blank_null(name: Column | str) -> Column:
     return F.coalesce(F.col(name) if isinstance(name, str) else name, F.lit(""))
 
 
+def blank_null_names(df, columns=("directorate", "office")):
+    """Show missing office / directorate names as empty strings."""
+    for c in columns:
+        if c in df.columns:
+            df = df.withColumn(c, blank_null(c))
+    return df
+
+
 def add_days(day: Column | str, n: Column | str) -> Column:
     """Add a per-row number of calendar days."""
     d = F.col(day) if isinstance(day, str) else day

@@ -120,6 +120,16 @@ def order_facts(changes: DataFrame, seeker_attrs: DataFrame | None = None) -> Da
                     *extra))
 
 
+def next_change_date(changes: DataFrame) -> DataFrame:
+    """Changes with ``start_date`` and ``next_date`` (day of the next change)."""
+    return order_facts(changes).drop("first_date")
+
+
+def first_state_date(changes: DataFrame) -> DataFrame:
+    """Changes with ``first_date``: the seeker's first day in that state."""
+    return order_facts(changes).drop("next_date")
+
+
 # Far-future bucket that sorts undated changes after every dated one.
 _UNDATED_BUCKET = "9999-12-31 00:00:00"
 

@@ -31,6 +31,15 @@ def day_spine(spark, start, end) -> DataFrame:
                               .otherwise(F.array().cast("array<date>"))).alias("day")))
 
 
+def day_equi_join(intervals: DataFrame, days: DataFrame) -> DataFrame:
+    """Match each interval to the spine day it starts on (any set of days).
+
+    The spine is one row per day, so it is bounded by the length of the
+    range; the planner broadcasts it when its size estimate is small.
+    """
+    return intervals.join(days, intervals["start_date"] == days["day"], "inner")
+
+
 def day_interval_join(intervals: DataFrame, start, end) -> DataFrame:
     """One row per interval and covered day in [start, end], ends included."""
     clipped = clip_to_range(intervals, start, end)

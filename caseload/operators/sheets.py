@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from caseload.functions import formulas
 from caseload.sources.schemas import MONTHS
 
+# Identity columns of a stored line.
+LINE_KEYS = ["line_id", "sheet_id", "sequence", "code", "formula"]
+
 # Largest number of distinct formula texts compiled into one plan.
 MAX_DISTINCT_FORMULAS = 5000
 
@@ -54,8 +57,7 @@ def lines_long(lines: DataFrame) -> DataFrame:
 
 def lines_wide(long: DataFrame, value: str = "value") -> DataFrame:
     """Back to one row per line with jan ... dec from (line_id, period, value)."""
-    keys = ["line_id", "sheet_id", "sequence", "code", "formula"]
-    return (long.groupBy(*keys)
+    return (long.groupBy(*LINE_KEYS)
             .agg(*[F.max(F.when(F.col("period") == i + 1, F.col(value))).alias(m)
                    for i, m in enumerate(MONTHS)]))
 
@@ -123,6 +125,39 @@ def apply_edits(long: DataFrame, applied: DataFrame) -> DataFrame:
             .drop("_new"))
 
 
+def wide_from_values(lines: DataFrame, values: DataFrame) -> DataFrame:
+    """Stored-shape lines with month fields taken from (line_id, period, value)."""
+    per_line = (values.groupBy("line_id")
+                .agg(*[F.max(F.when(F.col("period") == i + 1, F.struct(F.col("value").alias("v"))))
+                       .alias(m) for i, m in enumerate(MONTHS)]))
+    return (lines.select(*LINE_KEYS).join(per_line, "line_id", "left")
+            .select(*LINE_KEYS, *[F.col(f"{m}.v").cast("double").alias(m) for m in MONTHS]))
+
+
+def refresh_changed_sheets(lines: DataFrame, edits: DataFrame) -> DataFrame:
+    """Apply cell edits and recompute only the sheets they touch.
+
+    Output: sheet_id, line_id, period, value, recomputed.
+    """
+    long = lines_long(lines)
+    applied = latest_edits(edits, lines)
+    touched = applied.select("sheet_id").distinct()
+    edited = apply_edits(long.join(touched, "sheet_id", "left_semi"), applied)
+    recomputed = (derive_lines(edited.drop("edited"))
+                  .withColumn("recomputed", F.lit(True)))
+    untouched = (long.join(touched, "sheet_id", "left_anti")
+                 .select("sheet_id", "line_id", "period", "value",
+                         F.lit(False).alias("recomputed")))
+    return recomputed.unionByName(untouched)
+
+
+def merge_edits(lines: DataFrame, edits: DataFrame) -> DataFrame:
+    """Stored wide lines with each applied edit written into its month field."""
+    applied = latest_edits(edits, lines)
+    long = apply_edits(lines_long(lines), applied)
+    return wide_from_values(lines, long)
+
+
 def _compile(distinct_formulas: list[str]):
     """Slots for referenced codes and the CASE text over formula indexes.
 

@@ -10,9 +10,6 @@ from caseload.operators import sheets as ops
 from caseload.sources import store, tables
 from caseload.sources.schemas import MONTHS, PAYSLIP_LINES, SHEET_CELLS
 
-LINE_KEYS = ["line_id", "sheet_id", "sequence", "code", "formula"]
-
-
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, "payslip_lines")
 
@@ -131,18 +128,9 @@ def company_payroll_monthly(spark: SparkSession, root: str) -> DataFrame:
                  F.coalesce(F.sum("net_pay"), F.lit(0.0)).cast("double").alias("net_pay")))
 
 
-def _wide_from_values(lines: DataFrame, values: DataFrame) -> DataFrame:
-    """Stored-shape lines with month fields taken from (line_id, period, value)."""
-    per_line = (values.groupBy("line_id")
-                .agg(*[F.max(F.when(F.col("period") == i + 1, F.struct(F.col("value").alias("v"))))
-                       .alias(m) for i, m in enumerate(MONTHS)]))
-    return (lines.select(*LINE_KEYS).join(per_line, "line_id", "left")
-            .select(*LINE_KEYS, *[F.col(f"{m}.v").cast("double").alias(m) for m in MONTHS]))
-
-
 def sheet_lines_wide_export(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed lines written back in their stored shape (overwritten on rerun)."""
-    wide = _wide_from_values(_lines(spark, root), _derived(spark, root))
+    wide = ops.wide_from_values(_lines(spark, root), _derived(spark, root))
     path = store.store_path(spark, "lines_wide_export", root)
     return tables.write_table(wide, path)
 
@@ -155,23 +143,6 @@ def sheet_lines_load(spark: SparkSession, root: str) -> DataFrame:
     return tables.write_table(long, path)
 
 
-def refreshed_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
-    """Apply cell edits and recompute only the sheets they touch.
-
-    Output: sheet_id, line_id, period, value, recomputed.
-    """
-    long = ops.lines_long(lines)
-    applied = ops.latest_edits(edits, lines)
-    touched = applied.select("sheet_id").distinct()
-    edited = ops.apply_edits(long.join(touched, "sheet_id", "left_semi"), applied)
-    recomputed = (ops.derive_lines(edited.drop("edited"))
-                  .withColumn("recomputed", F.lit(True)))
-    untouched = (long.join(touched, "sheet_id", "left_anti")
-                 .select("sheet_id", "line_id", "period", "value",
-                         F.lit(False).alias("recomputed")))
-    return recomputed.unionByName(untouched)
-
-
 def refresh_edited_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Apply all cell edits, recompute touched sheets, and rewrite only their buckets.
 
@@ -188,18 +159,11 @@ def refresh_edited_sheets(spark: SparkSession, root: str) -> DataFrame:
                                              F.lit(False).alias("recomputed")))
         cells.write(cells.bucketed(seed), version=0)
     touched = ops.latest_edits(edits, lines).select("sheet_id").distinct()
-    fresh = refreshed_lines(lines, edits).join(touched, "sheet_id", "left_semi")
+    fresh = ops.refresh_changed_sheets(lines, edits).join(touched, "sheet_id", "left_semi")
     cells.replace_keys(spark, fresh, touched, schema)
     return cells.read(spark, schema)
 
 
-def merged_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
-    """Stored wide lines with each applied edit written into its month field."""
-    applied = ops.latest_edits(edits, lines)
-    long = ops.apply_edits(ops.lines_long(lines), applied)
-    return _wide_from_values(lines, long)
-
-
 def sheet_edits_merge(spark: SparkSession, root: str) -> DataFrame:
     """Upsert cell edits into the stored wide lines table (no recomputation).
 
@@ -214,7 +178,7 @@ def sheet_edits_merge(spark: SparkSession, root: str) -> DataFrame:
         wide.write(wide.bucketed(lines), version=0)
     current = wide.read(spark, PAYSLIP_LINES)
     touched = ops.latest_edits(edits, lines).select("sheet_id").distinct()
-    merged = merged_lines(current.join(touched, "sheet_id", "left_semi"), edits)
+    merged = ops.merge_edits(current.join(touched, "sheet_id", "left_semi"), edits)
     wide.replace_keys(spark, merged, touched, PAYSLIP_LINES)
     return wide.read(spark, PAYSLIP_LINES)
 

@@ -309,3 +309,45 @@ TOP_OFFICES_BY_FIRST_ENTRIES_SQL = _sql("""
 SELECT CAST(row_number() OVER (ORDER BY total DESC, office COLLATE "C") AS INTEGER) AS rank,
        office, total
 FROM totals ORDER BY rank LIMIT 5""")
+
+
+def stock_flows_by_month(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                         state: str = "job_seeker") -> DataFrame:
+    """Per month and office: stays in ``state`` that began and that ended.
+
+    ``entered`` counts intervals of the state whose start_date falls in the
+    month; ``left`` counts those whose stay ended in the month, i.e. whose
+    next change (next_date) is in the month and on or before ``as_of``
+    (open stays have not ended).  Offices by name, NULL shown as ''.
+    """
+    iv = intervals_from(spark, root, as_of).where(
+        (F.col("state") == state) & F.col("start_date").isNotNull())
+    ended = F.col("next_date") <= F.to_date(F.lit(as_of))
+    events = iv.select("unit_id", F.explode(F.array(
+        F.struct(month_label("start_date").alias("month"), F.lit(1).alias("entered"),
+                 F.lit(0).alias("left")),
+        F.struct(F.when(ended, month_label("next_date")).alias("month"), F.lit(0).alias("entered"),
+                 F.when(ended, 1).otherwise(0).alias("left")))).alias("e"))
+    per_unit = (events.where(F.col("e.month").isNotNull())
+                .groupBy("unit_id", F.col("e.month").alias("month"))
+                .agg(F.sum("e.entered").alias("entered"), F.sum("e.left").alias("left")))
+    named = _named(per_unit, units_from(spark, root), True)
+    return (named.groupBy("month", "office")
+            .agg(F.sum("entered").cast("bigint").alias("entered"),
+                 F.sum("left").cast("bigint").alias("left"))
+            .where((F.col("entered") > 0) | (F.col("left") > 0)))
+
+
+STOCK_FLOWS_BY_MONTH_SQL = _sql("""
+, flows AS (
+    SELECT strftime(start_date, '%Y-%m') AS month, unit_id, 1 AS entered, 0 AS "left"
+    FROM intervals WHERE state = 'job_seeker' AND start_date IS NOT NULL
+    UNION ALL
+    SELECT strftime(next_date, '%Y-%m'), unit_id, 0, 1
+    FROM intervals WHERE state = 'job_seeker' AND start_date IS NOT NULL
+      AND next_date <= DATE '2023-03-31'
+)
+SELECT month, coalesce(o.office, '') AS office, sum(entered)::BIGINT AS entered,
+       sum("left")::BIGINT AS "left"
+FROM flows f LEFT JOIN offices o ON o.unit_id = f.unit_id
+GROUP BY ALL""")

@@ -11,7 +11,6 @@ from caseload.operators.intervals import open_ended_intervals, resolve_open_ends
 from caseload.plans.common import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
 from caseload.plans.loads import OPEN_INTERVALS
 from caseload.plans.report import REPORT_COLUMNS, REPORT_MEASURES, counts_wide, measure_rows
-from caseload.plans.sheets import refreshed_lines
 from caseload.functions.columns import day_label
 from caseload.session import work_dir
 from caseload.sources import schemas, store, tables
@@ -118,7 +117,7 @@ def sheet_edits_stream(spark: SparkSession, root: str,
         touched = sheet_ops.latest_edits(batch, lines).select("sheet_id").distinct()
         edits = edit_log.read(spark, schemas.LINE_EDITS, upto=batch_id)
         edits = edits.join(touched, "sheet_id", "left_semi")
-        fresh = (refreshed_lines(lines.join(touched, "sheet_id", "left_semi"), edits)
+        fresh = (sheet_ops.refresh_changed_sheets(lines.join(touched, "sheet_id", "left_semi"), edits)
                  .withColumn("recomputed", F.lit(True)))
         cells.replace_keys(spark, fresh, touched, cell_schema,
                            version=batch_id + 1, before=batch_id + 1)

@@ -11,7 +11,6 @@ from caseload.operators import sheets as ops
 from caseload.operators.intervals import state_intervals
 from caseload.plans.report import (REPORT_COLUMNS, build_daily_status_report, counts_json,
                                    json_report, measure_rows, report_order)
-from caseload.plans.sheets import merged_lines, refreshed_lines
 from caseload.sources.schemas import LINE_EDITS, PAYSLIP_LINES
 from caseload.functions.columns import day_label
 from caseload.functions.formulas import FormulaError
@@ -160,12 +159,12 @@ def test_edits_recompute_touched_sheets_only(spark, sheet):
         (4, 2, 1, 1, 9.0, D(2023, 1, 1), 7),        # names another sheet
         (1, 1, 1, 1, 2000.0, D(2022, 1, 1), 7)],    # delivered twice
         LINE_EDITS)
-    out = refreshed_lines(sheet, edits)
+    out = ops.refresh_changed_sheets(sheet, edits)
     jan = {r["line_id"]: (r["value"], r["recomputed"]) for r in out.where("period = 1").collect()}
     assert jan[1] == (2000.0, True)
     assert (jan[4][0], jan[5][0], jan[6][0], jan[7][0]) == (8.0, 2150.0, 537.5, 1612.5)
     assert jan[9] == (0.0, False)                   # untouched sheet keeps stored amounts
-    wide = {r["line_id"]: r["jan"] for r in merged_lines(sheet, edits).collect()}
+    wide = {r["line_id"]: r["jan"] for r in ops.merge_edits(sheet, edits).collect()}
     assert wide[1] == 2000.0 and wide[5] == 0.0
 
 

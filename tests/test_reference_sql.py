@@ -57,6 +57,7 @@ CASES = {
     "peak_stock_day": (stock.peak_stock_day, stock.PEAK_STOCK_DAY_SQL),
     "top_offices_by_first_entries": (stock.top_offices_by_first_entries,
                                      stock.TOP_OFFICES_BY_FIRST_ENTRIES_SQL),
+    "stock_flows_by_month": (stock.stock_flows_by_month, stock.STOCK_FLOWS_BY_MONTH_SQL),
     "code_balances": (sheets.code_balances, sheets.CODE_BALANCES_SQL),
     "sheet_lines_load": (sheets.sheet_lines_load, sheets.SHEET_LINES_LOAD_SQL),
     "formula_references": (sheets.formula_references, sheets.FORMULA_REFERENCES_SQL),

@@ -8,7 +8,8 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from caseload.plans import calendar, loads, report, sheets
+from caseload.operators.sheets import refresh_changed_sheets
+from caseload.plans import calendar, loads, report
 from caseload.streaming import jobs as streams
 from tests.compare import assert_same
 
@@ -72,7 +73,7 @@ def test_stream_restart_matches_batch(spark, small_dir, tmp_path, case):
         expected = calendar.shift_past_holidays(spark, small_dir).distinct().collect()
         assert_same(got, expected)
     else:
-        expected = (sheets.refreshed_lines(
+        expected = (refresh_changed_sheets(
             spark.read.parquet(os.path.join(small_dir, "payslip_lines.parquet")),
             spark.read.parquet(os.path.join(small_dir, "line_edits.parquet")))
             .select("sheet_id", "line_id", "period", "value").collect())
