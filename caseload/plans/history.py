@@ -141,6 +141,19 @@ def same_day_churn(spark: SparkSession, root: str, min_changes: int = 3) -> Data
             .where(F.col("changes") >= min_changes))
 
 
+def seeker_state_counts_json(spark: SparkSession, root: str) -> DataFrame:
+    """Per seeker, a sparse JSON object of distinct changes into each state.
+
+    Keys are new_state values as recorded, sorted by code point; no zeros,
+    no whitespace, e.g. {"draft":1,"job_seeker":3}.
+    """
+    from caseload.functions.columns import counts_object
+    per_state = (_changes(spark, root)
+                 .where(F.col("seeker_id").isNotNull() & F.col("new_state").isNotNull())
+                 .groupBy("seeker_id", "new_state").agg(F.count(F.lit(1)).alias("n")))
+    return per_state.groupBy("seeker_id").agg(counts_object("new_state", "n").alias("counts"))
+
+
 def time_to_first_job_seeker(spark: SparkSession, root: str) -> DataFrame:
     """Days from a seeker's first draft to their first job_seeker entry."""
     changes = (_changes(spark, root).join(_known(spark, root), "seeker_id", "left_semi")
@@ -154,16 +167,20 @@ def time_to_first_job_seeker(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seekers_without_history(spark: SparkSession, root: str) -> DataFrame:
-    """Seekers with no log rows, and log seekers missing from the seeker records."""
+    """Seekers with no log rows, and log seekers missing from the seeker records.
+
+    Log rows are first counted per seeker (combined map-side), so a seeker
+    with a huge history is one row before any join.
+    """
     raw = tables.read_table(spark, root, "status_history").select("seeker_id")
+    per_seeker = (raw.where(F.col("seeker_id").isNotNull())
+                  .groupBy("seeker_id").agg(F.count(F.lit(1)).alias("records")))
     seekers = tables.seekers(spark, root).select("seeker_id", "company_id")
-    no_history = (seekers.join(raw, "seeker_id", "left_anti")
+    no_history = (seekers.join(per_seeker, "seeker_id", "left_anti")
                   .select("seeker_id", F.lit("no_history").alias("kind"),
                           F.lit(0).cast("bigint").alias("records"),
                           F.col("company_id").alias("office_id")))
-    missing = (raw.where(F.col("seeker_id").isNotNull())
-               .groupBy("seeker_id").agg(F.count(F.lit(1)).alias("records"))
-               .join(seekers, "seeker_id", "left_anti")
+    missing = (per_seeker.join(seekers, "seeker_id", "left_anti")
                .select("seeker_id", F.lit("not_on_record").alias("kind"), "records",
                        F.lit(None).cast("bigint").alias("office_id")))
     return no_history.unionByName(missing)
@@ -459,3 +476,13 @@ WITH RECURSIVE climb(unit_id, at_id, depth, path) AS (
 )
 SELECT unit_id, at_id AS root_id, depth::INTEGER AS depth, path FROM climb
 QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY depth DESC) = 1"""
+
+SEEKER_STATE_COUNTS_JSON_SQL = _CHANGES_CTE + """,
+per_state AS (
+    SELECT seeker_id, new_state, count(*) AS n FROM changes
+    WHERE seeker_id IS NOT NULL AND new_state IS NOT NULL GROUP BY ALL
+)
+SELECT seeker_id,
+       '{' || string_agg('"' || new_state || '":' || n, ',' ORDER BY new_state COLLATE "C") || '}'
+         AS counts
+FROM per_state GROUP BY seeker_id"""

@@ -254,3 +254,39 @@ DIRECTORATE_DAILY_ROLLUP_SQL = _report_measures_sql(DEFAULT_START, DEFAULT_END,
 SELECT strftime(day, '%d.%m.%Y') AS day_label, directorate,
 {_wide_sql('')}
 FROM measures GROUP BY day, directorate"""
+
+OFFICE_DAILY_COUNTS_SQL = _report_measures_sql("2021-10-01", "2021-10-03", DEFAULT_AS_OF).replace(
+    "'_' || i.state", "'__' || i.state", 1).replace("'__' || i.state, count(*)", "'_' || i.state, count(*)") + """
+, summed AS (
+    SELECT day, office, measure, sum(n) AS n FROM measures
+    WHERE office = 'Local Office Aster Central' GROUP BY ALL
+)
+SELECT strftime(day, '%d.%m.%Y') AS day_label, office,
+       '{' || string_agg('"' || measure || '":' || n, ',' ORDER BY measure COLLATE "C") || '}'
+         AS total_counts
+FROM summed GROUP BY day, office"""
+
+
+def _restatement_sql() -> str:
+    early = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF).replace(
+        "FROM status_history GROUP BY",
+        "FROM status_history WHERE create_date < TIMESTAMP '2021-11-01 00:00:00' GROUP BY")
+    early = early.replace("WITH ", "WITH early AS (WITH ", 1) + """
+    SELECT day, directorate, office, measure, sum(n) AS n FROM measures GROUP BY ALL)"""
+    full = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF).replace(
+        "WITH ", ", full_log AS (WITH ", 1) + """
+    SELECT day, directorate, office, measure, sum(n) AS n FROM measures GROUP BY ALL)"""
+    names = " ".join(f"WHEN '{key}' THEN '{name}'" for name, key in REPORT_MEASURES)
+    return early + full + f"""
+SELECT strftime(coalesce(e.day, f.day), '%d.%m.%Y') AS day_label,
+       coalesce(e.directorate, f.directorate) AS directorate,
+       coalesce(e.office, f.office) AS office,
+       CASE coalesce(e.measure, f.measure) {names} END AS measure,
+       coalesce(e.n, 0)::BIGINT AS before, coalesce(f.n, 0)::BIGINT AS after
+FROM early e FULL JOIN full_log f
+  ON e.day = f.day AND e.directorate = f.directorate AND e.office = f.office
+ AND e.measure = f.measure
+WHERE coalesce(e.n, 0) <> coalesce(f.n, 0)"""
+
+
+REPORT_RESTATEMENT_SQL = _restatement_sql()

@@ -15,6 +15,10 @@ CASES = {
     "report_from_json": (report.report_from_json, report.REPORT_FROM_JSON_SQL),
     "directorate_daily_rollup": (report.directorate_daily_rollup,
                                  report.DIRECTORATE_DAILY_ROLLUP_SQL),
+    "office_daily_counts": (report.office_daily_counts, report.OFFICE_DAILY_COUNTS_SQL),
+    "report_restatement": (report.report_restatement, report.REPORT_RESTATEMENT_SQL),
+    "seeker_state_counts_json": (history.seeker_state_counts_json,
+                                 history.SEEKER_STATE_COUNTS_JSON_SQL),
     "dedupe_status_changes": (history.dedupe_status_changes, history.DEDUPE_STATUS_CHANGES_SQL),
     "next_change_dates": (history.next_change_dates, history.NEXT_CHANGE_DATES_SQL),
     "first_state_dates": (history.first_state_dates, history.FIRST_STATE_DATES_SQL),
