@@ -1,10 +1,12 @@
 """Holiday calendars and date shifting.
 
-Everything is answered from a dense calendar of the dates a job needs:
-per date, the number of holiday records on it, a running count of
-records and a running working-day index.  The calendar is bounded by the
-span of dates involved (days, not rows), so it is broadcast after its
-size is checked; requests then look up their dates with equi-joins.
+Everything is answered from a dense calendar over the holidays' own span:
+per date, the number of holiday records on it, a running count of records
+and a running working-day index.  Its size is the number of days the
+holiday table spans, whatever the requests are, so it is broadcast after
+that size is checked; requests look their dates up with equi-joins, and
+dates outside the span are extrapolated (every such date is a working
+date with no records).
 
 Two shift rules are provided:
 
@@ -73,30 +75,88 @@ def _to_date(value):
     return dt.date.fromisoformat(str(value))
 
 
-def _bounds(df: DataFrame, lo, hi):
-    row = df.agg(F.min(lo).alias("lo"), F.max(hi).alias("hi")).first()
-    return row["lo"], row["hi"]
+class HolidayIndex:
+    """Working-day index and running holiday count for any date.
 
+    The dense calendar covers only the holidays' own span, (anchor, last]
+    with anchor the day before the first holiday, so its size is bounded
+    by the holiday table and not by the requests.  Outside the span every
+    date is a working date and no records fall there, so
 
-def _record_total(holidays: DataFrame) -> int:
-    return holidays.where(F.col("date").isNotNull()).count()
+    * W(x), the working dates in (anchor, x], continues with slope 1
+      beyond ``last`` and is datediff(x, anchor) before the anchor;
+    * R(x), the holiday records in (anchor, x], is 0 before the span and
+      the total after it.
+
+    A date is looked up by clamping it into the span, an equi-join with
+    the calendar (broadcast when the span is at most ``BROADCAST_DAYS``),
+    and adding the slope outside the span.
+    """
+
+    def __init__(self, spark: SparkSession, holidays: DataFrame):
+        dated = holidays.where(F.col("date").isNotNull())
+        row = dated.agg(F.min("date").alias("lo"), F.max("date").alias("hi"),
+                        F.count(F.lit(1)).alias("n"),
+                        F.countDistinct("date").alias("dates")).first()
+        self.records = row["n"]
+        self.empty = row["lo"] is None
+        if self.empty:
+            return
+        self.anchor = row["lo"] - dt.timedelta(days=1)
+        self.last = row["hi"]
+        # Working dates in (anchor, last]: every day of the span but the
+        # distinct holiday dates.
+        self.w_last = (self.last - self.anchor).days - row["dates"]
+        cal = dense_calendar(spark, holidays, self.anchor, self.last)
+        self.calendar = cal.select("day", "is_working",
+                                   (F.col("working_index") - 1).alias("w"),
+                                   F.col("cum_records").alias("r"))
+
+    def lookup(self, df: DataFrame, date_col: str, prefix: str) -> DataFrame:
+        """Add ``<prefix>_w`` = W(date) and ``<prefix>_r`` = R(date)."""
+        if self.empty:
+            x = F.col(date_col)
+            return (df.withColumn(f"{prefix}_w", F.datediff(x, F.lit(dt.date(1970, 1, 1))))
+                    .withColumn(f"{prefix}_r", F.lit(0).cast("bigint")))
+        anchor, last = F.lit(self.anchor), F.lit(self.last)
+        key = f"_{prefix}_key"
+        x = F.col(date_col)
+        cal = self.calendar.select(F.col("day").alias(key), F.col("w").alias(f"_{prefix}_cw"),
+                                   F.col("r").alias(f"{prefix}_r"))
+        keyed = df.withColumn(key, F.least(F.greatest(x, anchor), last))
+        joined = keyed.join(cal, key, "left")
+        w = (F.col(f"_{prefix}_cw")
+             + F.when(x > last, F.datediff(x, last)).otherwise(0)
+             + F.when(x < anchor, F.datediff(x, anchor)).otherwise(0))
+        return joined.withColumn(f"{prefix}_w", w.cast("bigint")).drop(key, f"_{prefix}_cw")
+
+    def date_of_working_index(self, df: DataFrame, index_col: str, out: str) -> DataFrame:
+        """Add ``out``: the working date whose W equals ``index_col``."""
+        i = F.col(index_col)
+        if self.empty:
+            return df.withColumn(out, F.date_add(F.lit(dt.date(1970, 1, 1)), i.cast("int")))
+        w_last = F.lit(self.w_last)
+        key = f"_{out}_idx"
+        working = self.calendar.where("is_working").select(F.col("w").alias(key),
+                                                             F.col("day").alias(f"_{out}_day"))
+        keyed = df.withColumn(key, F.when((i > 0), i))
+        joined = keyed.join(working, key, "left")
+        date = (F.when(i <= 0, F.date_add(F.lit(self.anchor), i.cast("int")))
+                .when(i > w_last, F.date_add(F.lit(self.last), (i - w_last).cast("int")))
+                .otherwise(F.col(f"_{out}_day")))
+        return joined.withColumn(out, date).drop(key, f"_{out}_day")
 
 
 def holidays_in_range(df: DataFrame, holidays: DataFrame, start: str, n: str) -> DataFrame:
     """Add ``holidays``: records with start <= date <= start + n (0 if n < 0)."""
-    spark = df.sparkSession
-    end = F.date_add(F.col(start), F.col(n))
-    lo, hi = _bounds(df.where(F.col(n) >= 0), F.date_sub(F.col(start), 1), end)
-    cal = dense_calendar(spark, holidays, lo, hi).select("day", "cum_records")
-    c_hi = cal.select(F.col("day").alias("_hi"), F.col("cum_records").alias("_c_hi"))
-    c_lo = cal.select(F.col("day").alias("_lo"), F.col("cum_records").alias("_c_lo"))
-    keyed = (df.withColumn("_hi", F.when(F.col(n) >= 0, end))
-             .withColumn("_lo", F.when(F.col(n) >= 0, F.date_sub(F.col(start), 1))))
-    out = keyed.join(c_hi, "_hi", "left").join(c_lo, "_lo", "left")
+    index = HolidayIndex(df.sparkSession, holidays)
+    keyed = (df.withColumn("_hi", F.date_add(F.col(start), F.col(n)))
+             .withColumn("_lo", F.date_sub(F.col(start), 1)))
+    out = index.lookup(index.lookup(keyed, "_hi", "_h"), "_lo", "_l")
     count = (F.when(F.col(start).isNull() | F.col(n).isNull(), F.lit(None))
              .when(F.col(n) < 0, F.lit(0))
-             .otherwise(F.col("_c_hi") - F.col("_c_lo")))
-    return out.withColumn("holidays", count.cast("bigint")).drop("_hi", "_lo", "_c_hi", "_c_lo")
+             .otherwise(F.col("_h_r") - F.col("_l_r")))
+    return out.select(*[F.col(c) for c in df.columns], count.cast("bigint").alias("holidays"))
 
 
 def shift_trace(pairs: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -106,30 +166,21 @@ def shift_trace(pairs: DataFrame, holidays: DataFrame) -> DataFrame:
     to_date, carried.  All pairs advance together, one step per round; a
     pair stops after a step that carries 0.  Each holiday record is
     crossed by at most two steps, so H records allow at most 2H + 1
-    rounds, and the calendar spans the largest start + n + 2H.  The state
-    is checkpointed every round to keep the plan short.
+    rounds.  The state is checkpointed every round to keep the plan short.
     """
     spark = pairs.sparkSession
-    pairs = pairs.where(F.col("start").isNotNull() & F.col("n").isNotNull() & (F.col("n") > 0))
-    lo, hi = _bounds(pairs, F.date_sub(F.col("start"), 1), F.date_add(F.col("start"), F.col("n")))
-    if lo is None:
-        schema = "start date, n int, step int, from_date date, to_date date, carried bigint"
-        return spark.createDataFrame([], schema)
-    total = _record_total(holidays)
-    cal = dense_calendar(spark, holidays, lo, hi + dt.timedelta(days=2 * total + 1))
-    cum_to = cal.select(F.col("day").alias("to_date"), F.col("cum_records").alias("_c_to"))
-    cum_from = cal.select(F.col("day").alias("_from_less"), F.col("cum_records").alias("_c_from"))
-
-    state = pairs.select("start", "n", F.lit(0).alias("step"), F.col("start").alias("d"),
-                         F.col("n").cast("bigint").alias("k"))
+    index = HolidayIndex(spark, holidays)
+    state = (pairs.where(F.col("start").isNotNull() & F.col("n").isNotNull() & (F.col("n") > 0))
+             .select("start", "n", F.lit(0).alias("step"), F.col("start").alias("d"),
+                     F.col("n").cast("bigint").alias("k")))
     steps = []
-    for _ in range(2 * total + 2):
+    for _ in range(2 * index.records + 2):
         moved = (state.withColumn("to_date", F.date_add("d", F.col("k").cast("int")))
-                 .withColumn("_from_less", F.date_sub("d", 1))
-                 .join(cum_to, "to_date").join(cum_from, "_from_less")
-                 .select("start", "n", (F.col("step") + 1).alias("step"),
-                         F.col("d").alias("from_date"), "to_date",
-                         (F.col("_c_to") - F.col("_c_from")).alias("carried"))
+                 .withColumn("_before", F.date_sub("d", 1)))
+        moved = index.lookup(index.lookup(moved, "to_date", "_t"), "_before", "_b")
+        moved = (moved.select("start", "n", (F.col("step") + 1).alias("step"),
+                              F.col("d").alias("from_date"), "to_date",
+                              (F.col("_t_r") - F.col("_b_r")).alias("carried"))
                  .checkpoint())
         steps.append(moved)
         state = (moved.where(F.col("carried") > 0)
@@ -147,7 +198,11 @@ def shift_trace(pairs: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def shift_past_holidays(df: DataFrame, holidays: DataFrame, start: str, n: str,
                         out: str = "due_date") -> DataFrame:
-    """Add ``out``: the start moved by N days and extended past holidays crossed."""
+    """Add ``out``: the start moved by N days and extended past holidays crossed.
+
+    The recursion runs once per distinct (start, N) pair, whose number is
+    bounded by dates x day counts, and the result is joined back.
+    """
     pairs = df.select(F.col(start).alias("start"), F.col(n).cast("int").alias("n")).distinct()
     trace = shift_trace(pairs, holidays)
     final = (trace.groupBy("start", "n")
@@ -161,25 +216,18 @@ def shift_past_holidays(df: DataFrame, holidays: DataFrame, start: str, n: str,
 
 def add_working_days(df: DataFrame, holidays: DataFrame, start: str, n: str,
                      out: str = "due_date") -> DataFrame:
-    """Add ``out``: the N-th non-holiday date after the start."""
-    spark = df.sparkSession
-    positive = df.where(F.col(start).isNotNull() & (F.col(n) > 0))
-    lo, hi = _bounds(positive, F.col(start), F.date_add(F.col(start), F.col(n)))
-    if lo is None:
-        return df.withColumn(out, F.when(F.col(n).isNotNull(), F.col(start)).cast("date"))
-    distinct_dates = holidays.where(F.col("date").isNotNull()).select("date").distinct().count()
-    cal = dense_calendar(spark, holidays, lo, hi + dt.timedelta(days=distinct_dates + 1))
-    idx = cal.select(F.col("day").alias("_s"), F.col("working_index").alias("_w"))
-    working = cal.where("is_working").select(F.col("working_index").alias("_target"),
-                                             F.col("day").alias("_due"))
-    keyed = (df.withColumn("_s", F.when(F.col(n) > 0, F.col(start)))
-             .join(idx, "_s", "left")
-             .withColumn("_target", F.col("_w") + F.col(n))
-             .join(working, "_target", "left"))
+    """Add ``out``: the N-th non-holiday date after the start.
+
+    With W the working-date index, the answer is the working date whose
+    index is W(start) + N.
+    """
+    index = HolidayIndex(df.sparkSession, holidays)
+    keyed = index.lookup(df, start, "_s").withColumn("_target", F.col("_s_w") + F.col(n))
+    found = index.date_of_working_index(keyed, "_target", "_due")
     due = (F.when(F.col(start).isNull() | F.col(n).isNull(), F.lit(None))
            .when(F.col(n) <= 0, F.col(start))
            .otherwise(F.col("_due")))
-    return keyed.select(*[F.col(c) for c in df.columns], due.cast("date").alias(out))
+    return found.select(*[F.col(c) for c in df.columns], due.cast("date").alias(out))
 
 
 def working_days_between(df: DataFrame, holidays: DataFrame, lo: str, hi: str,
@@ -188,14 +236,8 @@ def working_days_between(df: DataFrame, holidays: DataFrame, lo: str, hi: str,
 
     An empty range (hi <= lo) gives 0.
     """
-    spark = df.sparkSession
-    first, last = _bounds(df.where(F.col(lo).isNotNull()), F.least(lo, hi), F.greatest(lo, hi))
-    if first is None:
-        return df.withColumn(out, F.lit(None).cast("int"))
-    cal = dense_calendar(spark, holidays, first, last).select("day", "working_index")
-    a = cal.select(F.col("day").alias("_a"), F.col("working_index").alias("_wa"))
-    b = cal.select(F.col("day").alias("_b"), F.col("working_index").alias("_wb"))
-    keyed = (df.withColumn("_a", F.col(lo)).withColumn("_b", F.col(hi))
-             .join(a, "_a", "left").join(b, "_b", "left"))
-    return keyed.select(*[F.col(c) for c in df.columns],
-                        F.greatest(F.col("_wb") - F.col("_wa"), F.lit(0)).cast("int").alias(out))
+    index = HolidayIndex(df.sparkSession, holidays)
+    keyed = index.lookup(index.lookup(df, lo, "_a"), hi, "_b")
+    days = F.when(F.col(lo).isNull(), F.lit(None)).otherwise(
+        F.greatest(F.col("_b_w") - F.col("_a_w"), F.lit(0)))
+    return keyed.select(*[F.col(c) for c in df.columns], days.cast("int").alias(out))

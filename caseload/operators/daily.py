@@ -112,17 +112,19 @@ def day_events(intervals: DataFrame, start, end, new_states, stock_states,
             .agg(F.sum("e.n").alias("n")))
 
 
-def stock_segments(deltas: DataFrame, keys) -> DataFrame:
+def stock_segments(deltas: DataFrame, keys, partitioned: bool = False) -> DataFrame:
     """Running stock per group as segments [day, until] of constant value.
 
     ``deltas`` has (keys..., day, delta); groups are ``keys``.  Output
     columns: keys..., day, until (NULL for the last segment), n.  The
     windows run per group over at most two rows per day of the range; the
-    daily sum and the windows share one exchange on the group keys.
+    daily sum and the windows share one exchange on the group keys, or
+    none when the caller has already ``partitioned`` by a prefix of them.
     """
     keys = list(keys)
-    summed = (deltas.repartition(*[F.col(k) for k in keys])
-              .groupBy(*keys, "day").agg(F.sum("delta").alias("delta")))
+    if not partitioned:
+        deltas = deltas.repartition(*[F.col(k) for k in keys])
+    summed = deltas.groupBy(*keys, "day").agg(F.sum("delta").alias("delta"))
     w = Window.partitionBy(*keys).orderBy("day")
     return (summed
             .withColumn("n", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -142,9 +144,9 @@ def expand_segments(segments: DataFrame, keys, end, keep_zero: bool = False) ->
             .select(*keys, F.explode(F.sequence("day", last)).alias("day"), "n"))
 
 
-def daily_stock(deltas: DataFrame, keys, end) -> DataFrame:
+def daily_stock(deltas: DataFrame, keys, end, partitioned: bool = False) -> DataFrame:
     """Daily stock (keys..., day, n) with n > 0 from summed deltas."""
-    return expand_segments(stock_segments(deltas, keys), keys, end)
+    return expand_segments(stock_segments(deltas, keys, partitioned), keys, end)
 
 
 def union_measures(*frames: DataFrame) -> DataFrame:

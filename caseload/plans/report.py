@@ -39,24 +39,23 @@ def measure_rows(intervals: DataFrame, units: DataFrame, start, end,
                  new_prefix: str = "_", stock_prefix: str = "__") -> DataFrame:
     """Sparse (day, group..., measure, n) rows of first entries and stock.
 
-    Counts are aggregated per unit before names are attached, so the name
+    Events are aggregated per unit before names are attached, so the name
     join touches at most units x states x days rows.  The scope filter is
     applied to the raw names; NULL names then show as '' and merge with
-    empty names.
+    empty names.  The named events are partitioned once by the group, which
+    then serves the first-entry sums, the stock windows and the caller's
+    per-group pivot; a group holds at most days x states rows.
     """
     group = list(group)
-
-    def named(df: DataFrame) -> DataFrame:
-        df = scope_filter(office_join(df, units), offices, directorates)
-        return df.select(*[blank_null(g).alias(g) for g in group],
-                         *[c for c in df.columns if c in ("state", "day", "n", "delta")])
-
     events = day_events(intervals, start, end, NEW_STATES, STOCK_STATES)
-    firsts = (named(events.where(F.col("kind") == "new"))
+    named = scope_filter(office_join(events, units), offices, directorates)
+    named = (named.select(*[blank_null(g).alias(g) for g in group], "state", "kind", "day", "n")
+             .repartition(*[F.col(g) for g in group]))
+    firsts = (named.where(F.col("kind") == "new")
               .groupBy("day", *group, "state").agg(F.sum("n").alias("n"))
               .select("day", *group, F.concat(F.lit(new_prefix), "state").alias("measure"), "n"))
-    deltas = named(events.where(F.col("kind") == "stock").withColumnRenamed("n", "delta"))
-    stock = (daily_stock(deltas, group + ["state"], end)
+    deltas = named.where(F.col("kind") == "stock").withColumnRenamed("n", "delta")
+    stock = (daily_stock(deltas, group + ["state"], end, partitioned=True)
              .select("day", *group, F.concat(F.lit(stock_prefix), "state").alias("measure"), "n"))
     return union_measures(firsts, stock)
 
