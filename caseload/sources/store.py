@@ -26,7 +26,7 @@ BUCKETS = 64
 
 # Layout tag of stored tables; a change of layout starts new tables rather
 # than reading ones written in an older layout.
-LAYOUT = "l2"
+LAYOUT = "l4"
 
 
 def source_key(root: str) -> str:
@@ -112,23 +112,51 @@ class AppendLog:
     """A table appended to in numbered steps (stream batches).
 
     Step ``n`` is written to ``e<n>``; a step already committed is not
-    written again, so a replayed batch adds nothing twice.
+    written again, so a replayed batch adds nothing twice.  With a ``key``,
+    each step is split into hash buckets of it, and reads can be limited
+    to the buckets of the keys a batch touches instead of the whole log.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, key: str | None = None, buckets: int = BUCKETS):
         self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
 
     def append(self, rows: DataFrame, step: int) -> None:
         folder = f"{self.path}/e{step:020d}"
-        if not committed(rows.sparkSession, folder):
-            rows.write.mode("overwrite").parquet(folder)
-
-    def read(self, spark: SparkSession, schema, upto: int | None = None) -> DataFrame:
-        """All committed steps (up to and including ``upto``)."""
+        if committed(rows.sparkSession, folder):
+            return
+        writer = rows
+        if self.key:
+            writer = with_bucket(rows, self.key, self.buckets).write.partitionBy("bucket")
+        else:
+            writer = rows.write
+        writer.mode("overwrite").parquet(folder)
+
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Buckets of the given keys (at most ``buckets`` values reach the driver)."""
+        return [r[0] for r in with_bucket(keys, self.key, self.buckets)
+                .select("bucket").distinct().collect()]
+
+    def read(self, spark: SparkSession, schema, upto: int | None = None,
+             buckets: list[int] | None = None) -> DataFrame:
+        """Committed steps (up to and including ``upto``), optionally only some buckets."""
         folders = [f for n, f in _numbered(spark, self.path, "e") if upto is None or n <= upto]
+        if self.key:
+            wanted = None if buckets is None else set(buckets)
+            leaves = []
+            for folder in folders:
+                fs, p = _fs(spark, folder)
+                for status in fs.listStatus(p):
+                    name = status.getPath().getName()
+                    if status.isDirectory() and name.startswith("bucket="):
+                        if wanted is None or int(name.split("=", 1)[1]) in wanted:
+                            leaves.append(f"{folder}/{name}")
+            folders = leaves
         if not folders:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*folders)
+        return (spark.read.schema(schema).option("recursiveFileLookup", "true")
+                .parquet(*folders))
 
 
 def with_bucket(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
@@ -201,9 +229,18 @@ class BucketedStore:
                     newest[int(name.split("=", 1)[1])] = f"{self._version_dir(v)}/{name}"
         return newest
 
-    def read(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame:
-        """Current rows (without the bucket column), optionally as of before a version."""
-        dirs = sorted(self.bucket_dirs(spark, before).values())
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Buckets of the given keys (at most ``buckets`` values reach the driver)."""
+        return [r[0] for r in self.bucketed(keys.select(self.key)).select("bucket")
+                .distinct().collect()]
+
+    def read(self, spark: SparkSession, schema, before: int | None = None,
+             buckets: list[int] | None = None) -> DataFrame:
+        """Current rows (without the bucket column), optionally as of before a
+        version and only from some buckets."""
+        wanted = None if buckets is None else set(buckets)
+        dirs = sorted(d for b, d in self.bucket_dirs(spark, before).items()
+                      if wanted is None or b in wanted)
         if not dirs:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*dirs)
@@ -227,10 +264,9 @@ class BucketedStore:
         Other rows of the affected buckets are carried over from the
         current content, so every written bucket is complete.
         """
-        keys = self.bucketed(touched.select(self.key).distinct())
-        buckets = keys.select("bucket").distinct()
-        current = self.bucketed(self.read(spark, schema, before))
-        kept = (current.join(buckets, "bucket", "left_semi")
-                .join(keys.select(self.key), self.key, "left_anti"))
+        keys = touched.select(self.key).distinct()
+        buckets = self.touched_buckets(keys)
+        current = self.read(spark, schema, before, buckets)
+        kept = self.bucketed(current.join(keys, self.key, "left_anti"))
         content = self.bucketed(new_rows.select(*schema.fieldNames())).unionByName(kept)
         return self.write(content, version)

@@ -97,15 +97,16 @@ def sheet_edits_stream(spark: SparkSession, root: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep derived sheets current while cell edits arrive on a stream.
 
-    Every batch logs its edits, then recomputes the sheets they touch from
-    the stored lines and all edits logged so far, so the latest edit of a
+    Every batch logs its edits (bucketed by sheet), then recomputes the
+    sheets they touch from the stored lines and the edits logged so far for
+    those sheets' buckets, so the latest edit of a
     cell wins whatever order edits arrive in.  Only buckets of touched
     sheets are rewritten, as a version numbered by the batch id; sheets no
     edit touches keep their stored amounts.
     """
     lines = tables.read_table(spark, root, "payslip_lines")
     cell_schema = schemas.SHEET_CELLS
-    edit_log = store.AppendLog(store.store_path(spark, "edits_log", root))
+    edit_log = store.AppendLog(store.store_path(spark, "edits_log", root), key="sheet_id")
     cells = store.BucketedStore(store.store_path(spark, "lines_streamed", root), "sheet_id")
     if not cells.versions(spark):
         seed = (sheet_ops.lines_long(lines)
@@ -115,7 +116,8 @@ def sheet_edits_stream(spark: SparkSession, root: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         edit_log.append(batch.dropDuplicates(["edit_id"]), batch_id)
         touched = sheet_ops.latest_edits(batch, lines).select("sheet_id").distinct()
-        edits = edit_log.read(spark, schemas.LINE_EDITS, upto=batch_id)
+        edits = edit_log.read(spark, schemas.LINE_EDITS, upto=batch_id,
+                              buckets=edit_log.touched_buckets(touched))
         edits = edits.join(touched, "sheet_id", "left_semi")
         fresh = (sheet_ops.refresh_changed_sheets(lines.join(touched, "sheet_id", "left_semi"), edits)
                  .withColumn("recomputed", F.lit(True)))
@@ -137,8 +139,9 @@ def status_counts_stream(spark: SparkSession, root: str, start=DEFAULT_START, en
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the daily report from the log read as a stream.
 
-    Per batch: log the rows; rebuild the stored (open-ended) intervals of
-    the seekers the batch touches, from all their logged rows; and add to
+    Per batch: log the rows (bucketed by seeker); rebuild the stored
+    (open-ended) intervals of the seekers the batch touches, from their
+    logged rows, reading only the log buckets those seekers fall in; and add to
     the stored report counts the difference between those seekers' new and
     old contributions.  Late rows therefore correct earlier days and first
     entries.  Each side effect is a step or version numbered by the batch
@@ -147,7 +150,7 @@ def status_counts_stream(spark: SparkSession, root: str, start=DEFAULT_START, en
     """
     seekers = tables.seekers(spark, root)
     units = tables.units(spark, root)
-    row_log = store.AppendLog(store.store_path(spark, "report_stream_rows", root))
+    row_log = store.AppendLog(store.store_path(spark, "report_stream_rows", root), key="seeker_id")
     ivs = store.BucketedStore(store.store_path(spark, "report_stream_intervals", root), "seeker_id")
     counts_path = store.store_path(spark, "report_stream_counts", root)
 
@@ -163,9 +166,12 @@ def status_counts_stream(spark: SparkSession, root: str, start=DEFAULT_START, en
         touched = (batch.where(F.col("seeker_id").isNotNull())
                    .select("seeker_id").distinct())
         history = tables.project_history(
-            row_log.read(spark, schemas.STATUS_HISTORY, upto=batch_id)
+            row_log.read(spark, schemas.STATUS_HISTORY, upto=batch_id,
+                         buckets=row_log.touched_buckets(touched))
             .join(touched, "seeker_id", "left_semi"))
-        old = ivs.read(spark, OPEN_INTERVALS, before=version).join(touched, "seeker_id", "left_semi")
+        old = (ivs.read(spark, OPEN_INTERVALS, before=version,
+                        buckets=ivs.touched_buckets(touched))
+               .join(touched, "seeker_id", "left_semi"))
         new = open_ended_intervals(history, seekers)
         previous = store.read_latest(spark, counts_path, MEASURE_SCHEMA, before=version)
         updated = (previous.unionByName(contribution(new, 1)).unionByName(contribution(old, -1))
