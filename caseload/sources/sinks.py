@@ -17,8 +17,10 @@ def report_export(report: DataFrame, path: str, fmt: str = "csv",
     """Write the nine-column report under display headers.
 
     ``labels`` replaces the column names in order (default
-    ``REPORT_LABELS``).  CSV gets a header line; ``single_file`` gathers
-    the (small, aggregated) report into one file for hand-off.
+    ``REPORT_LABELS``).  CSV gets a header line and keeps leading and
+    trailing spaces (office names differing only by a space are different
+    offices); ``single_file`` gathers the (small, aggregated) report into
+    one file for hand-off.
     """
     labels = labels or REPORT_LABELS
     if len(labels) != len(report.columns):
@@ -28,6 +30,7 @@ def report_export(report: DataFrame, path: str, fmt: str = "csv",
         out = out.coalesce(1)
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         writer.format(fmt).save(path)
