@@ -103,6 +103,21 @@ def history_quality_summary(spark: SparkSession, root: str) -> DataFrame:
                       "odd_state", "late")
 
 
+def staff_entry_backlog(spark: SparkSession, root: str, late_days: int = 7) -> DataFrame:
+    """Per staff user (create_uid) and entry month: records entered and how many late.
+
+    A record is late when it was entered more than ``late_days`` days after
+    the change took effect.  Repeated rows count as entered (they were).
+    """
+    raw = tables.read_table(spark, root, "status_history")
+    late = F.col("create_date") > F.col("date") + F.make_dt_interval(F.lit(late_days))
+    return (raw.groupBy(F.col("create_uid").alias("staff_user"),
+                        month_label("create_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count(F.when(late, 1)).alias("late_records"))
+            .withColumn("late_share", (F.col("late_records") / F.col("records")).cast("double")))
+
+
 def _last_dated_change(changes: DataFrame) -> DataFrame:
     """Per seeker, the change with the latest ts, ties to the larger change_id."""
     return (changes.where(F.col("ts").isNotNull() & F.col("seeker_id").isNotNull())
@@ -486,3 +501,9 @@ SELECT seeker_id,
        '{' || string_agg('"' || new_state || '":' || n, ',' ORDER BY new_state COLLATE "C") || '}'
          AS counts
 FROM per_state GROUP BY seeker_id"""
+
+STAFF_ENTRY_BACKLOG_SQL = """
+SELECT create_uid AS staff_user, strftime(create_date, '%Y-%m') AS month, count(*) AS records,
+       count(*) FILTER (WHERE create_date > date + INTERVAL 7 DAY) AS late_records,
+       (count(*) FILTER (WHERE create_date > date + INTERVAL 7 DAY)) / count(*) AS late_share
+FROM status_history GROUP BY ALL"""

@@ -128,6 +128,21 @@ def company_payroll_monthly(spark: SparkSession, root: str) -> DataFrame:
                  F.coalesce(F.sum("net_pay"), F.lit(0.0)).cast("double").alias("net_pay")))
 
 
+def payslip_code_year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per sheet and line code, the yearly total of recomputed amounts.
+
+    These are the figures a yearly payslip prints per code: the twelve
+    months of every line with that code, formula lines recomputed, NULL
+    as 0.
+    """
+    derived = _derived(spark, root)
+    codes = _lines(spark, root).select("line_id", "code")
+    return (derived.join(codes, "line_id")
+            .groupBy("sheet_id", "code")
+            .agg(F.sum(F.coalesce("value", F.lit(0.0))).cast("double").alias("year_total"),
+                 F.countDistinct("line_id").alias("lines")))
+
+
 def sheet_lines_wide_export(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed lines written back in their stored shape (overwritten on rerun)."""
     wide = ops.wide_from_values(_lines(spark, root), _derived(spark, root))

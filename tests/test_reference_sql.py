@@ -19,6 +19,7 @@ CASES = {
     "report_restatement": (report.report_restatement, report.REPORT_RESTATEMENT_SQL),
     "seeker_state_counts_json": (history.seeker_state_counts_json,
                                  history.SEEKER_STATE_COUNTS_JSON_SQL),
+    "staff_entry_backlog": (history.staff_entry_backlog, history.STAFF_ENTRY_BACKLOG_SQL),
     "dedupe_status_changes": (history.dedupe_status_changes, history.DEDUPE_STATUS_CHANGES_SQL),
     "next_change_dates": (history.next_change_dates, history.NEXT_CHANGE_DATES_SQL),
     "first_state_dates": (history.first_state_dates, history.FIRST_STATE_DATES_SQL),

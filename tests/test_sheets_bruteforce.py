@@ -128,3 +128,15 @@ def test_validation_matches_token_rules(spark, small_dir):
                 expected.add((r.line_id, r.sheet_id, "case_collision", code))
     assert ALLOWED_CALLS
     assert_same(sheets.formula_validation(spark, small_dir).collect(), list(expected))
+
+
+def test_year_totals_follow_derived_values(spark, small_dir):
+    lines = pd.read_parquet(os.path.join(small_dir, "payslip_lines.parquet"))
+    code_of = dict(zip(lines.line_id, lines.code))
+    totals, members = {}, {}
+    for s, l, p, v in brute_force_derive(lines):
+        key = (s, code_of[l])
+        totals[key] = totals.get(key, 0.0) + (0.0 if v is None else v)
+        members.setdefault(key, set()).add(l)
+    expected = [(s, c, t, len(members[(s, c)])) for (s, c), t in totals.items()]
+    assert_same(sheets.payslip_code_year_totals(spark, small_dir).collect(), expected)
