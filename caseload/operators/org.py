@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every executor; above it
-# the join falls back to a shuffled join.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger table is left
-    for the planner to join by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def parent_join(units: DataFrame) -> DataFrame:
     """Each unit with its parent's id and name, one hop up.
 

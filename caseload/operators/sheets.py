@@ -55,13 +55,6 @@ def lines_long(lines: DataFrame) -> DataFrame:
                     F.col("m.period").cast("int").alias("period"), F.col("m.value").alias("value")))
 
 
-def lines_wide(long: DataFrame, value: str = "value") -> DataFrame:
-    """Back to one row per line with jan ... dec from (line_id, period, value)."""
-    return (long.groupBy(*LINE_KEYS)
-            .agg(*[F.max(F.when(F.col("period") == i + 1, F.col(value))).alias(m)
-                   for i, m in enumerate(MONTHS)]))
-
-
 def code_balance(long: DataFrame) -> DataFrame:
     """Per sheet, code and month: summed stored amounts (NULL as 0) and line count."""
     return (long.groupBy("sheet_id", "code", "period")

@@ -8,8 +8,6 @@ cluster is shared storage as well.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -65,8 +63,3 @@ def work_dir(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, name: str) -> str:
     """Stable location of a stored table called ``name``."""
     return f"{work_dir(spark)}/tables/{name}"
-
-
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused location under the work folder (one per call)."""
-    return f"{work_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"

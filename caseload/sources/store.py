@@ -8,8 +8,8 @@ Two ways of keeping a table current without a table format:
   dies mid-write leaves a folder without the marker, which readers skip,
   so a rerun after a stop neither loses nor duplicates rows.
 * **Bucketed tables.**  Rows carry a ``bucket`` column (a hash of their
-  key) and the table is partitioned by it; dynamic partition overwrite then
-  replaces only the buckets a change touches.
+  key); each write is a new version holding only the buckets a change
+  touches, and readers take the newest version of every bucket.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.session import fresh_path, table_path
+from caseload.session import table_path
 
 BUCKETS = 64
 
@@ -164,20 +164,6 @@ def with_bucket(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def rewrite_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``rows`` in the bucketed table at ``path``.
-
-    ``rows`` must hold the complete new content of each bucket it touches.
-    It is first written to a staging folder, so the table may itself be an
-    input of ``rows``; then only those buckets are overwritten.
-    """
-    staging = fresh_path(spark, "staging")
-    rows.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
 class BucketedStore:
     """A table kept as versions of hash buckets of a key column.
 
