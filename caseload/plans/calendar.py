@@ -25,7 +25,7 @@ def working_day_calendar(spark: SparkSession, root: str, first="2015-01-01",
     """Every date with its holiday records and running working-day index; stored."""
     c = (cal.dense_calendar(spark, _holidays(spark, root), first, last)
          .select("day", "holiday_records", "is_working", "working_index"))
-    return tables.write_table(c, store.store_path(spark, "working_day_calendar", root))
+    return store.replace_table(c, store.store_path(spark, "working_day_calendar", root))
 
 
 def holiday_calendar_load(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +34,7 @@ def holiday_calendar_load(spark: SparkSession, root: str) -> DataFrame:
          .groupBy("date")
          .agg(F.count(F.lit(1)).alias("records"),
               F.array_sort(F.collect_set("kind")).alias("kinds")))
-    return tables.write_table(h, store.store_path(spark, "holiday_calendar", root))
+    return store.replace_table(h, store.store_path(spark, "holiday_calendar", root))
 
 
 def holidays_in_range(spark: SparkSession, root: str) -> DataFrame:

@@ -34,7 +34,7 @@ def state_intervals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     """Intervals stored as a table and published as a replaceable SQL view."""
     from caseload.plans.common import intervals_from
     path = store.store_path(spark, "state_intervals", root)
-    stored = tables.write_table(intervals_from(spark, root, as_of).select(*INTERVAL_COLUMNS), path)
+    stored = store.replace_table(intervals_from(spark, root, as_of).select(*INTERVAL_COLUMNS), path)
     interval_view(stored, view)
     return stored
 
@@ -46,7 +46,7 @@ def status_history_load(spark: SparkSession, root: str, fmt: str = "parquet") ->
     """
     raw = tables.history_scan(spark, tables.table_location(root, "status_history"), fmt)
     typed = tables.project_history(raw)
-    return tables.write_table(typed, store.store_path(spark, "history_typed", root))
+    return store.replace_table(typed, store.store_path(spark, "history_typed", root))
 
 
 def quarantine_reason(known: str = "_known"):
@@ -72,10 +72,9 @@ def history_quarantine(spark: SparkSession, root: str) -> DataFrame:
     raw = tables.read_table(spark, root, "status_history")
     tagged = split_quarantine(raw, tables.seekers(spark, root))
     path = store.store_path(spark, "history_checked", root)
-    (tagged.withColumn("quarantined", F.col("reason").isNotNull())
-     .write.mode("overwrite").partitionBy("quarantined").parquet(path))
-    checked = spark.read.parquet(path).withColumn("quarantined",
-                                                  F.col("quarantined").cast("boolean"))
+    checked = store.replace_table(tagged.withColumn("quarantined", F.col("reason").isNotNull()),
+                                  path, partition_by=["quarantined"])
+    checked = checked.withColumn("quarantined", F.col("quarantined").cast("boolean"))
     return (checked.where(F.col("quarantined"))
             .select("id", "seeker_id", "date", "new_state", "reason"))
 
@@ -83,7 +82,8 @@ def history_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def clean_history(spark: SparkSession, root: str) -> DataFrame:
     """Rows that passed validation in the last quarantine run."""
     path = store.store_path(spark, "history_checked", root)
-    return (spark.read.parquet(path).where(F.col("quarantined").cast("boolean") == F.lit(False))
+    return (store.read_latest(spark, path)
+            .where(F.col("quarantined").cast("boolean") == F.lit(False))
             .drop("quarantined", "reason"))
 
 

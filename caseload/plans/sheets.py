@@ -66,7 +66,7 @@ def formula_validation(spark: SparkSession, root: str) -> DataFrame:
     """Formula lines that would fail or read oddly; stored as a quarantine table."""
     problems = validate_formulas(_lines(spark, root))
     path = store.store_path(spark, "formula_quarantine", root)
-    return tables.write_table(problems, path)
+    return store.replace_table(problems, path)
 
 
 def _derived(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +76,7 @@ def _derived(spark: SparkSession, root: str) -> DataFrame:
 def derive_sheet_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every formula line of every sheet and month, recomputed; stored as a table."""
     path = store.store_path(spark, "derived_lines", root)
-    return tables.write_table(_derived(spark, root), path)
+    return store.replace_table(_derived(spark, root), path)
 
 
 def stale_formula_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +147,7 @@ def sheet_lines_wide_export(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed lines written back in their stored shape (overwritten on rerun)."""
     wide = ops.wide_from_values(_lines(spark, root), _derived(spark, root))
     path = store.store_path(spark, "lines_wide_export", root)
-    return tables.write_table(wide, path)
+    return store.replace_table(wide, path)
 
 
 def sheet_lines_load(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +155,7 @@ def sheet_lines_load(spark: SparkSession, root: str) -> DataFrame:
     long = _long(spark, root).select("sheet_id", "line_id", "sequence", "code", "formula",
                                      "is_formula", "period", "value")
     path = store.store_path(spark, "lines_long", root)
-    return tables.write_table(long, path)
+    return store.replace_table(long, path)
 
 
 def refresh_edited_sheets(spark: SparkSession, root: str) -> DataFrame:

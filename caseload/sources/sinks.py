@@ -17,7 +17,8 @@ def report_export(report: DataFrame, path: str, fmt: str = "csv",
     """Write the nine-column report under display headers.
 
     ``labels`` replaces the column names in order (default
-    ``REPORT_LABELS``).  CSV gets a header line and keeps leading and
+    ``REPORT_LABELS``).  An existing ``path`` is an error: the export never
+    replaces files.  CSV gets a header line and keeps leading and
     trailing spaces (office names differing only by a space are different
     offices); ``single_file`` gathers the (small, aggregated) report into
     one file for hand-off.
@@ -28,7 +29,7 @@ def report_export(report: DataFrame, path: str, fmt: str = "csv",
     out = report.toDF(*labels)
     if single_file:
         out = out.coalesce(1)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if fmt == "csv":
         (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(path))

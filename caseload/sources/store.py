@@ -1,21 +1,30 @@
-"""Stored tables on shared storage: snapshots and bucket-wise rewrites.
-
-Two ways of keeping a table current without a table format:
-
-* **Snapshots.**  Each write goes to a new ``v<sequence>`` folder below the
-  table; Spark's committer writes ``_SUCCESS`` only when the whole job has
-  committed, and readers take the newest folder that has it.  A job that
-  dies mid-write leaves a folder without the marker, which readers skip,
-  so a rerun after a stop neither loses nor duplicates rows.
-* **Bucketed tables.**  Rows carry a ``bucket`` column (a hash of their
-  key); each write is a new version holding only the buckets a change
-  touches, and readers take the newest version of every bucket.
+"""Stored tables on shared storage, written once and never overwritten.
+
+Without a table format, tables are kept as numbered *versions*.  Every
+write goes to a new, uniquely named folder ``<prefix><number>-<attempt>``
+below the table; Spark's committer writes ``_SUCCESS`` only when the whole
+job has committed.  Readers take, per number, the first committed attempt,
+so a write that died midway is invisible, and a number that is already
+committed is not written again (a rerun or a replayed stream batch adds
+nothing twice).  Nothing is ever deleted or overwritten; old versions stay
+until an operator removes them.
+
+Three shapes are built on that:
+
+* **Snapshots** (``write_snapshot`` / ``read_latest``): each version is the
+  whole table; readers take the newest.
+* **Bucketed tables** (``BucketedStore``): rows carry a ``bucket`` column, a
+  hash of their key; a version holds only the buckets a change touches, and
+  readers take the newest version of every bucket.
+* **Append logs** (``AppendLog``): each numbered step adds rows; readers
+  take every committed step, optionally only some buckets.
 """
 
 from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +35,7 @@ BUCKETS = 64
 
 # Layout tag of stored tables; a change of layout starts new tables rather
 # than reading ones written in an older layout.
-LAYOUT = "l4"
+LAYOUT = "l5"
 
 
 def source_key(root: str) -> str:
@@ -60,42 +69,57 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def _numbered(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
-    """Committed ``<prefix><number>`` folders below ``path``, by number."""
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            folder = f"{path.rstrip('/')}/{name}"
-            if committed(spark, folder):
-                out.append((int(name[len(prefix):]), folder))
-    return sorted(out)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def versions(spark: SparkSession, path: str, prefix: str = "v") -> dict[int, str]:
+    """Committed versions below ``path``: number -> folder of its first committed attempt."""
+    out: dict[int, str] = {}
+    for name in _subfolders(spark, path):
+        if not name.startswith(prefix):
+            continue
+        number = name[len(prefix):].split("-", 1)[0]
+        if not number.isdigit() or int(number) in out:
+            continue
+        folder = f"{path.rstrip('/')}/{name}"
+        if committed(spark, folder):
+            out[int(number)] = folder
+    return dict(sorted(out.items()))
+
+
+def write_version(df: DataFrame, path: str, number: int, prefix: str = "v",
+                  partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as version ``number`` unless that version is committed.
+
+    The rows go to a fresh attempt folder (never an existing one); returns
+    the committed folder of the version.
+    """
+    spark = df.sparkSession
+    done = versions(spark, path, prefix).get(number)
+    if done:
+        return done
+    folder = f"{path.rstrip('/')}/{prefix}{number:020d}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    return folder
 
 
-def snapshots(spark: SparkSession, path: str) -> list[str]:
-    """Committed snapshot folders of a table, oldest first."""
-    return [folder for _, folder in _numbered(spark, path, "v")]
+def write_snapshot(df: DataFrame, path: str, version: int | None = None,
+                   partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a snapshot of the table (the newest one by default)."""
+    number = time.time_ns() if version is None else version
+    return write_version(df, path, number, "v", partition_by)
 
 
 def latest(spark: SparkSession, path: str, before: int | None = None) -> str | None:
-    snaps = [f for v, f in _numbered(spark, path, "v") if before is None or v < before]
-    return snaps[-1] if snaps else None
-
-
-def write_snapshot(df: DataFrame, path: str, version: int | None = None) -> str:
-    """Write ``df`` as a snapshot of the table and return its folder.
-
-    Without ``version`` the snapshot is the newest; with one, an already
-    committed snapshot of that version is kept as it is.
-    """
-    version = time.time_ns() if version is None else version
-    folder = f"{path.rstrip('/')}/v{version:020d}"
-    if not committed(df.sparkSession, folder):
-        df.write.mode("overwrite").parquet(folder)
-    return folder
+    found = [f for n, f in versions(spark, path).items() if before is None or n < before]
+    return found[-1] if found else None
 
 
 def read_latest(spark: SparkSession, path: str, schema=None,
@@ -108,71 +132,34 @@ def read_latest(spark: SparkSession, path: str, schema=None,
     return spark.createDataFrame([], schema) if schema is not None else None
 
 
-class AppendLog:
-    """A table appended to in numbered steps (stream batches).
-
-    Step ``n`` is written to ``e<n>``; a step already committed is not
-    written again, so a replayed batch adds nothing twice.  With a ``key``,
-    each step is split into hash buckets of it, and reads can be limited
-    to the buckets of the keys a batch touches instead of the whole log.
-    """
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Make ``df`` the table's content (a new snapshot) and read it back."""
+    folder = write_snapshot(df, path, partition_by=partition_by)
+    reader = df.sparkSession.read
+    return (reader.schema(df.schema) if not partition_by else reader).parquet(folder)
 
-    def __init__(self, path: str, key: str | None = None, buckets: int = BUCKETS):
-        self.path = path.rstrip("/")
-        self.key = key
-        self.buckets = buckets
 
-    def append(self, rows: DataFrame, step: int) -> None:
-        folder = f"{self.path}/e{step:020d}"
-        if committed(rows.sparkSession, folder):
-            return
-        writer = rows
-        if self.key:
-            writer = with_bucket(rows, self.key, self.buckets).write.partitionBy("bucket")
-        else:
-            writer = rows.write
-        writer.mode("overwrite").parquet(folder)
+def with_bucket(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
+    """Add the ``bucket`` column used to split a table by a key."""
+    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
-    def touched_buckets(self, keys: DataFrame) -> list[int]:
-        """Buckets of the given keys (at most ``buckets`` values reach the driver)."""
-        return [r[0] for r in with_bucket(keys, self.key, self.buckets)
-                .select("bucket").distinct().collect()]
 
-    def read(self, spark: SparkSession, schema, upto: int | None = None,
-             buckets: list[int] | None = None) -> DataFrame:
-        """Committed steps (up to and including ``upto``), optionally only some buckets."""
-        folders = [f for n, f in _numbered(spark, self.path, "e") if upto is None or n <= upto]
-        if self.key:
-            wanted = None if buckets is None else set(buckets)
-            leaves = []
-            for folder in folders:
-                fs, p = _fs(spark, folder)
-                for status in fs.listStatus(p):
-                    name = status.getPath().getName()
-                    if status.isDirectory() and name.startswith("bucket="):
-                        if wanted is None or int(name.split("=", 1)[1]) in wanted:
-                            leaves.append(f"{folder}/{name}")
-            folders = leaves
-        if not folders:
-            return spark.createDataFrame([], schema)
-        return (spark.read.schema(schema).option("recursiveFileLookup", "true")
-                .parquet(*folders))
+def _bucket_folders(spark: SparkSession, folder: str) -> dict[int, str]:
+    return {int(n.split("=", 1)[1]): f"{folder}/{n}"
+            for n in _subfolders(spark, folder) if n.startswith("bucket=")}
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
-    """Add the ``bucket`` column used to partition a bucketed table."""
-    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def _read_folders(spark: SparkSession, folders: list[str], schema) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
 
 
 class BucketedStore:
     """A table kept as versions of hash buckets of a key column.
 
-    Each write is one version folder ``v<number>`` holding ``bucket=<k>``
-    sub-folders for the buckets it rewrites, committed by Spark's
-    ``_SUCCESS`` marker.  Reading takes, per bucket, the newest committed
-    version that has it.  Hence a change rewrites only the buckets it
-    touches, a write that died before committing is invisible, and writing
-    the same version twice (a replayed stream batch, a rerun) is skipped.
+    A change rewrites only the buckets it touches, as a new version;
+    reading takes, per bucket, the newest committed version that has it.
     ``before`` reads the table as it was before a version, which lets a
     replayed step see exactly the input it saw the first time.
     """
@@ -185,34 +172,15 @@ class BucketedStore:
     def bucketed(self, df: DataFrame) -> DataFrame:
         return with_bucket(df, self.key, self.buckets)
 
-    def _version_dir(self, version: int) -> str:
-        return f"{self.path}/v{version:020d}"
-
     def versions(self, spark: SparkSession) -> list[int]:
-        fs, p = _fs(spark, self.path)
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                if committed(spark, f"{self.path}/{name}"):
-                    out.append(int(name[1:]))
-        return sorted(out)
-
-    def has_version(self, spark: SparkSession, version: int) -> bool:
-        return committed(spark, self._version_dir(version))
+        return list(versions(spark, self.path))
 
     def bucket_dirs(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
         newest: dict[int, str] = {}
-        for v in self.versions(spark):
-            if before is not None and v >= before:
+        for number, folder in versions(spark, self.path).items():
+            if before is not None and number >= before:
                 break
-            fs, p = _fs(spark, self._version_dir(v))
-            for status in fs.listStatus(p):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith("bucket="):
-                    newest[int(name.split("=", 1)[1])] = f"{self._version_dir(v)}/{name}"
+            newest.update(_bucket_folders(spark, folder))
         return newest
 
     def touched_buckets(self, keys: DataFrame) -> list[int]:
@@ -227,20 +195,16 @@ class BucketedStore:
         wanted = None if buckets is None else set(buckets)
         dirs = sorted(d for b, d in self.bucket_dirs(spark, before).items()
                       if wanted is None or b in wanted)
-        if not dirs:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*dirs)
+        return _read_folders(spark, dirs, schema)
 
     def write(self, rows: DataFrame, version: int | None = None) -> int:
         """Commit ``rows`` (complete content of each bucket they touch) as a version.
 
-        ``rows`` must carry the ``bucket`` column.  Returns the version;
-        an already committed version is left as it is.
+        ``rows`` must carry the ``bucket`` column.  A committed version is
+        left as it is.
         """
         version = time.time_ns() if version is None else version
-        if not self.has_version(rows.sparkSession, version):
-            (rows.write.mode("overwrite").partitionBy("bucket")
-             .parquet(self._version_dir(version)))
+        write_version(rows, self.path, version, "v", ["bucket"])
         return version
 
     def replace_keys(self, spark: SparkSession, new_rows: DataFrame, touched: DataFrame,
@@ -256,3 +220,41 @@ class BucketedStore:
         kept = self.bucketed(current.join(keys, self.key, "left_anti"))
         content = self.bucketed(new_rows.select(*schema.fieldNames())).unionByName(kept)
         return self.write(content, version)
+
+
+class AppendLog:
+    """A table appended to in numbered steps (stream batches).
+
+    Step ``n`` is written once; a step already committed is not written
+    again, so a replayed batch adds nothing twice.  With a ``key``, each
+    step is split into hash buckets of it, and reads can be limited to the
+    buckets of the keys a batch touches instead of the whole log.
+    """
+
+    def __init__(self, path: str, key: str | None = None, buckets: int = BUCKETS):
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def append(self, rows: DataFrame, step: int) -> None:
+        if self.key:
+            write_version(with_bucket(rows, self.key, self.buckets), self.path, step, "e",
+                          ["bucket"])
+        else:
+            write_version(rows, self.path, step, "e")
+
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Buckets of the given keys (at most ``buckets`` values reach the driver)."""
+        return [r[0] for r in with_bucket(keys, self.key, self.buckets)
+                .select("bucket").distinct().collect()]
+
+    def read(self, spark: SparkSession, schema, upto: int | None = None,
+             buckets: list[int] | None = None) -> DataFrame:
+        """Committed steps (up to and including ``upto``), optionally only some buckets."""
+        folders = [f for n, f in versions(spark, self.path, "e").items()
+                   if upto is None or n <= upto]
+        if self.key:
+            wanted = None if buckets is None else set(buckets)
+            folders = [d for f in folders for b, d in _bucket_folders(spark, f).items()
+                       if wanted is None or b in wanted]
+        return _read_folders(spark, folders, schema)

@@ -81,14 +81,3 @@ def seekers(spark: SparkSession, root: str) -> DataFrame:
 
 def units(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "units")
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return a DataFrame reading it back."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
-        else df.sparkSession.read.parquet(path)
