@@ -171,8 +171,12 @@ def _compile(distinct_formulas: list[str]):
             codes.setdefault(c, len(codes))
     balance = ("aggregate(filter(sequence(0, size(lines) - 1), j -> lines[j].cidx = {slot}), "
                "CAST(0 AS DOUBLE), (s, j) -> s + acc[j])")
+    # Amounts are never NULL inside the fold, so a NULL value can only come
+    # from a division by zero when ANSI mode is off; it fails the job then too.
+    fail = "raise_error('division by zero in a payslip formula')"
     branches = " ".join(
-        f"WHEN {i} THEN CAST(({formulas.to_sql_with(f, codes, balance)}) AS DOUBLE)"
+        f"WHEN {i} THEN coalesce(CAST(({formulas.to_sql_with(f, codes, balance)}) AS DOUBLE), "
+        f"{fail})"
         for i, f in enumerate(distinct_formulas))
     value = f"(CASE lines[k].fidx {branches} END)" if distinct_formulas else "CAST(NULL AS DOUBLE)"
     return codes, value
@@ -184,18 +188,14 @@ def derive_lines(long: DataFrame) -> DataFrame:
     Input: long lines (sheet_id, line_id, sequence, code, formula,
     is_formula, period, value).  Output: sheet_id, line_id, period, value,
     one row per input row; input lines keep their stored value.  Division
-    by zero fails the job (ANSI mode); formulas outside the grammar are
-    rejected before anything runs.
+    by zero fails the job (with or without ANSI mode); formulas outside the
+    grammar are rejected before anything runs.
 
     Per (sheet, month), the lines in (sequence, line_id) order are folded
     once: step k replaces the amount of line k, when it is a formula line,
     by its formula's value over the current amounts.  Sheets are small
     (tens of lines), so each group is a handful of values.
     """
-    spark = long.sparkSession
-    if spark.conf.get("spark.sql.ansi.enabled", "true").lower() != "true":
-        raise ValueError("formula evaluation needs spark.sql.ansi.enabled=true so that "
-                         "division by zero fails instead of yielding NULL")
     # Distinct formula texts are few (they are authored, not generated);
     # only they come to the driver, to compile the plan.
     texts = sorted(r[0] for r in long.where("is_formula").select("formula").distinct().collect())

@@ -178,12 +178,18 @@ def test_formulas_outside_grammar_are_rejected(spark, formula):
         ops.derive_lines(ops.lines_long(lines))
 
 
-def test_division_by_zero_fails(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_division_by_zero_fails(spark, ansi):
     lines = spark.createDataFrame([_line(1, 1, "PAY", None, 1.0, 1.0),
                                    _line(2, 2, "X", "PAY.balance / ABSENT.balance", 0.0, 0.0)],
                                   PAYSLIP_LINES)
-    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        ops.derive_lines(ops.lines_long(lines)).collect()
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="(?i)divi"):
+            ops.derive_lines(ops.lines_long(lines)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_codes_are_case_exact(spark):
