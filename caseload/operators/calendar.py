@@ -28,7 +28,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseload.functions.columns import as_date
 
 # Calendars up to this many days are broadcast; longer ones are joined
 # by shuffle.

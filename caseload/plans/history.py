@@ -9,7 +9,7 @@ from caseload.functions.columns import month_label, null_safe_differs, to_day
 from caseload.operators.changes import dedupe_transitions, order_facts, with_previous
 from caseload.operators.daily import USUAL_STATES
 from caseload.operators.intervals import open_intervals
-from caseload.operators.org import office_join, office_names, parent_join
+from caseload.operators.org import office_join, parent_join
 from caseload.plans.common import DEFAULT_AS_OF, intervals_from
 from caseload.sources import tables
 
@@ -319,10 +319,6 @@ def long_open_stays(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
                     F.datediff(a, F.col("start_date")).cast("int").alias("days_open"), "office"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "annotations", "office_names")]
-
-
 # ------------------------------------------------- DuckDB reference SQL
 
 _CHANGES_CTE = """WITH changes AS (
