@@ -49,3 +49,14 @@ def test_quarantine_and_clean_rows_partition_the_log(spark, odd_dir):
     total = pq.read_metadata(os.path.join(odd_dir, "status_history.parquet")).num_rows
     assert bad.count() + clean.count() == total
     assert {r["reason"] for r in bad.collect()} <= set(loads.QUARANTINE_REASONS)
+
+
+def test_intervals_are_stored_and_published_as_a_view(spark, small_dir):
+    stored = loads.state_intervals(spark, small_dir, view="intervals_under_test")
+    viewed = spark.sql("SELECT * FROM intervals_under_test")
+    assert_same(viewed.collect(), stored.collect())
+    loads.state_intervals(spark, small_dir, as_of="2022-01-01", view="intervals_under_test")
+    open_ends = spark.sql("SELECT count(*) FROM intervals_under_test "
+                          "WHERE next_date = DATE '2022-01-02'").first()[0]
+    assert open_ends > 0
+    assert spark.sql("SELECT count(*) FROM intervals_under_test").first()[0] == stored.count()
