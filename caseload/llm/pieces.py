@@ -28,7 +28,7 @@ from caseload.llm.common import read_table
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
-_BATCH = 6 << 20
+_BATCH = 12 << 20
 
 
 class Pieces:
@@ -39,7 +39,7 @@ class Pieces:
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         if proto.trainer_spec.model_type != 2 or not proto.trainer_spec.byte_fallback or proto.normalizer_spec.name != "identity":
             raise ValueError("the model has to be BPE with byte fallback and identity normalisation")
-        self.ids = {p.piece: k for k, p in enumerate(proto.pieces) if p.type == 1}
+        self.ids = {p.piece: (k,) for k, p in enumerate(proto.pieces) if p.type == 1}
         self.turn = {p.piece: -p.score for p in proto.pieces if p.type == 1}  # when a piece is merged
         self.byte_ids = {int(p.piece[3:5], 16): k for k, p in enumerate(proto.pieces) if p.type == 6}
         sizes = {}
@@ -49,6 +49,7 @@ class Pieces:
         values = [bytes([int(p.piece[3:5], 16)]) if p.type == 6 else p.piece.encode() if p.type == 1 else b"" for p in proto.pieces]
         self.values = pa.array(values, pa.large_binary())
         self.halves = lru_cache(None)(self._halves)
+        self.whole = {piece for piece in self.ids if len(piece) == 1 or self.halves(piece)}
         self.apart = lru_cache(1 << 19)(self._apart)
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
@@ -81,32 +82,35 @@ class Pieces:
             else:  # of equal pairs the left one goes first, so one at the seam comes before this merge
                 until, right = b + 0.5, self.halves(right)[0]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         """Ids of each word; ``words`` are distinct and sorted."""
-        sizes, known, halves, apart, short = self.sizes.get, self.ids, self.halves, self.apart, (2, 1)
-        out, before, last = [], "", [""]  # last[i]: last piece of the first i letters
+        sizes, known, whole, apart, short = self.sizes.get, self.ids, self.whole, self.apart, (2, 1)
+        out, before, last, paths = [], "", [""], [()]  # last piece and ids of the first i letters
         for word in words:
-            same, most = 0, min(len(before), len(word))
-            while same < most and word[same] == before[same]:
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
                 same += 1
-            del last[same + 1:]
+            del last[same + 1:], paths[same + 1:]
             for end in range(same + 1, len(word) + 1):
-                for size in sizes(word[max(0, end - 3):end], short):
+                for size in sizes(word[end - 3:end] if end > 3 else word[:end], short):
                     start = end - size
                     if start < 0:
                         continue
                     piece = word[start:end]
-                    if (size == 1 or piece in known and halves(piece)) and (not start or apart(last[start], piece)):
+                    if (size == 1 or piece in whole) and (not start or apart(last[start], piece)):
                         last.append(piece)
+                        paths.append(paths[start] + (known[piece] if piece in known else self.spelled(piece)))
                         break
-            before, end, ids = word, len(word), []
-            while end:
-                piece = last[end]
-                ids += [known[piece]] if piece in known else [self.byte_ids[b] for b in reversed(piece.encode())]
-                end -= len(piece)
-            out.append(ids[::-1])
+            before = word
+            out.append(paths[-1])
         return out
 
+    def spelled(self, letter: str) -> tuple[int, ...]:
+        """Ids of the bytes of a letter that is no piece."""
+        return tuple(self.byte_ids[b] for b in letter.encode())
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text; NULL stays NULL and an empty text has none."""
         marked = pc.replace_substring(pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), ""), " ", MARK)
