@@ -14,6 +14,7 @@ one piece does, so the result is that of merging the whole word.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from caseload.llm.common import read_table
 
@@ -168,7 +170,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part[c] for c in columns] + [ids, counts, exact],
                                                  names=columns + ["piece_ids", "n_pieces", "exact"])
 
-    schema = docs.select(*columns).schema.add("piece_ids", "array<int>").add("n_pieces", "int").add("exact", "boolean")
+    schema = docs.select(*columns).schema.add("piece_ids", ArrayType(IntegerType())).add("n_pieces", "int").add("exact", "boolean")
     return docs.select(*columns, F.col("text").alias("_read")).mapInArrow(encode, schema)
 
 
@@ -189,6 +191,5 @@ def decode_texts(rows: DataFrame, model: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Every document as ids of the vocabulary in ``model`` (default: the one in ``TOKENIZER_DIR``)."""
-    import os
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
