@@ -170,7 +170,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part[c] for c in columns] + [ids, counts, exact],
                                                  names=columns + ["piece_ids", "n_pieces", "exact"])
 
-    schema = docs.select(*columns).schema.add("piece_ids", ArrayType(IntegerType())).add("n_pieces", "int").add("exact", "boolean")
+    schema = docs.select(*columns).schema.add("piece_ids", ArrayType(IntegerType())).add("n_pieces", "integer").add("exact", "boolean")
     return docs.select(*columns, F.col("text").alias("_read")).mapInArrow(encode, schema)
 
 
