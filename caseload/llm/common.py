@@ -39,6 +39,11 @@ def in_blocks(docs: DataFrame, *columns: str, megabytes: float = 8) -> DataFrame
     return docs.select(F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int").alias("block"), *columns)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, stored rows of a few numbers, marked for broadcast if it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def one_array(column: pa.ChunkedArray | pa.Array) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
@@ -64,6 +69,3 @@ def mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
     x *= np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(29))
 
-
-def no_rows(schema: pa.Schema) -> pa.Table:
-    return schema.empty_table()

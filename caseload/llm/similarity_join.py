@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from caseload.llm.common import mix, read_table, split_words, stored
+from caseload.llm.common import broadcast_if_small, mix, read_table, split_words, stored
 
 WORDS = 5
 #: Sets are linked if LINK[1] * intersection >= LINK[0] * union.
@@ -57,8 +57,8 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(k, _AT_ONCE) for batch in batches for k in range(0, batch.num_rows, _AT_ONCE))
 
 
-def shingle_levels(docs: DataFrame) -> np.ndarray:
-    """For each slot of hashes, how many times (log2) it is fuller than the average slot."""
+def shingle_order(docs: DataFrame) -> np.ndarray:
+    """Rank of each slot of hashes by how many shingles fall into it, the emptiest first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for part in _parts(batches):
@@ -74,34 +74,51 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
     rows = (docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part")
             .applyInArrow(add, "part int, counts binary").collect())  # 64 rows of SLOTS / 64 counts
     if not rows:
-        return np.zeros(SLOTS, np.uint8)
+        return np.zeros(SLOTS, np.int32)
     counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.part)])
-    return np.log2(np.maximum(counts / max(counts.mean(), 1), 1)).astype(np.uint8)
+    return np.argsort(np.argsort(counts, kind="stable")).astype(np.int32)
+
+
+def _nodes(value: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Hash of each set, whatever the order of its members; ``n`` has the sizes."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value, np.uint64(77)))])
+    ends = np.cumsum(n)
+    return mix(sums[ends] - sums[ends - n], n.astype(np.uint64)).view(np.int64)
+
+
+def _bitmap(members: np.ndarray) -> tuple[int, bytes]:
+    """Hashed bitmap with two to four bits for each member: sets of one size band have one width."""
+    width = 1 << max(6, int(2 * len(members) - 1).bit_length())
+    bits = np.zeros(width, np.uint8)
+    bits[(members >> np.uint64(20)) % np.uint64(width)] = 1
+    return width, np.packbits(bits).tobytes()
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (hash of the set) and ``first``, the shingles that a match has to share."""
-    levels = shingle_levels(docs)
+    """``doc_id``, ``n_shingles``, ``node`` (hash of the set), its bitmap (``width``, ``bits``) and ``first``,
+    the shingles of which a match has to share one."""
+    ranks = shingle_order(docs)
     least, of = LINK
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             doc, value = shingles(part["text"])
-            order = np.lexsort((value, levels[value % SLOTS], doc))
+            order = np.lexsort((value, ranks[value % SLOTS], doc))
             value = value[order]
             n = np.bincount(doc, minlength=part.num_rows)
             begins = np.cumsum(n) - n
             needed = np.where(n > 0, n - -(-n * least // of) + 1, 0)
             first = np.arange(len(doc)) - np.repeat(begins, n) < np.repeat(needed, n)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value, np.uint64(77)))])
-            node = mix(sums[begins + n] - sums[begins], n.astype(np.uint64)).view(np.int64)
+            node = _nodes(value, n)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(needed))).astype(np.int32)),
                                              pa.array(value[first].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(n), pa.array(node, mask=n == 0), lists],
-                                             names=["doc_id", "n_shingles", "node", "first"])
+            width, bits = zip(*map(_bitmap, np.split(value, begins[1:])))
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.array(n), pa.array(node, mask=n == 0), pa.array(width, pa.int32()), pa.array(bits), lists],
+                names=["doc_id", "n_shingles", "node", "width", "bits", "first"])
 
     return stored(docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, node long, first array<long>"), "signatures")
+        sign, "doc_id long, n_shingles long, node long, width int, bits binary, first array<long>"), "signatures")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -129,36 +146,28 @@ def components(edges: DataFrame) -> DataFrame:
         seed += 1
 
 
-def _sets(docs: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node``, ``n``, ``width``, ``bits`` and sorted ``members`` for one document of each node."""
-    chosen = signed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-
+def _members(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and its sorted shingles (``members``), from the document that stands for it."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             doc, value = shingles(part["text"])
             n = np.bincount(doc, minlength=part.num_rows)
-            rows = []
-            for members in np.split(value, np.cumsum(n)[:-1]):
-                width = 1 << max(6, int(2 * len(members) - 1).bit_length())
-                bits = np.zeros(width, np.uint8)
-                bits[(members >> np.uint64(20)) % np.uint64(width)] = 1
-                rows.append((width, np.packbits(bits).tobytes(), members.tobytes()))
-            width, bits, members = zip(*rows)
-            yield pa.RecordBatch.from_arrays([part["node"], pa.array(n), pa.array(width, pa.int32()), pa.array(bits), pa.array(members)],
-                                             names=["node", "n", "width", "bits", "members"])
+            members = [m.tobytes() for m in np.split(value, np.cumsum(n)[:-1])]
+            same = _nodes(value, n) == part["node"].to_numpy()  # another row may have the same id
+            yield pa.RecordBatch.from_arrays([part["node"], pa.array(members, pa.binary())],
+                                             names=["node", "members"]).filter(pa.array(same))
 
-    # a repeated id may bring a text of another node: only one that has the right number of shingles counts
-    return stored(texts.mapInArrow(build, "node long, n long, width int, bits binary, members binary").dropDuplicates(["node"]), "sets")
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(stored(nodes, "compared")), "doc_id")
+    return stored(texts.select("node", "text").mapInArrow(build, "node long, members binary"), "members")
 
 
 def _may_link(overlap: Column | np.ndarray, a, b):
     return LINK[1] * overlap >= LINK[0] * (a + b - overlap)
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets are alike enough."""
-    def side(name: str, *columns: str) -> DataFrame:
+    def side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,9 +195,13 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(bool(_may_link(int((a[at] == b).sum()), len(a), len(b))))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    light, full = ("n", "width", "bits"), ("members",)
-    near = pairs.join(side("a", *light), "a").join(side("b", *light), "b").mapInArrow(bound, "a long, b long")
-    return near.join(side("a", *full), "a").join(side("b", *full), "b").mapInArrow(decide, "a long, b long")
+    light = ("n", "width", "bits")
+    near = stored(pairs.join(side(sets, "a", *light), "a").join(side(sets, "b", *light), "b").mapInArrow(
+        bound, "a long, b long"), "near-pairs")
+    both = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
+    full = _members(docs, sets.select("node", "doc_id").join(both, "node"))
+    return near.join(side(full, "a", "members"), "a").join(side(full, "b", "members"), "b").mapInArrow(
+        decide, "a long, b long").distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -201,7 +214,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     met = signed.where("node is not null").select("node", F.col("n_shingles").alias("n"), F.explode("first").alias("shingle"))
     shared = met.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("shingle")
     met = stored(met.join(shared, "shingle").distinct(), "shared-shingles")
-    sets = _sets(docs, signed, met.select("node").distinct())
+    one = F.min(F.struct("doc_id", F.col("n_shingles").alias("n"), "width", "bits")).alias("one")
+    sets = stored(signed.where("node is not null").groupBy("node").agg(one).select("node", "one.*"), "sets")
     links, groups = None, None
 
     def labelled() -> DataFrame:
@@ -224,7 +238,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             tried = (a.join(b, "shingle").where("label_a < label_b").where(
                 F.least("n_a", "n_b") * LINK[1] >= F.greatest("n_a", "n_b") * LINK[0])
                 .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-        new = stored(linked(tried, sets), "links")
+        new = stored(linked(tried, sets, docs), "links")
         links = new if links is None else links.unionByName(new)
         groups = components(links)
 
