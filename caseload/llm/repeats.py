@@ -27,7 +27,7 @@ LENGTH, ANCHOR = 200, 64
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BACK = pow(_BASE, -1, 1 << 64)
 _LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
-_SLICE = 8 << 20
+_SLICE = 4 << 20
 
 
 class Bytes:
