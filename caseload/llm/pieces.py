@@ -30,7 +30,7 @@ from caseload.llm.common import read_table
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
-_BATCH = 12 << 20
+_BATCH = 4 << 20
 
 
 class Pieces:
@@ -52,7 +52,7 @@ class Pieces:
         self.values = pa.array(values, pa.large_binary())
         self.halves = lru_cache(None)(self._halves)
         self.whole = {piece for piece in self.ids if len(piece) == 1 or self.halves(piece)}
-        self.apart = lru_cache(1 << 19)(self._apart)
+        self.apart = lru_cache(1 << 18)(self._apart)
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merge gives ``piece``; None if merging its letters ends otherwise."""
