@@ -89,8 +89,9 @@ def clean_history(spark: SparkSession, root: str) -> DataFrame:
 
 def _latest_per_id(rows: DataFrame) -> DataFrame:
     """One row per id: the latest write_date wins, NULL oldest."""
-    cols = [c for c in schemas.STATUS_HISTORY.fieldNames()]
-    best = F.max(F.struct(F.col("write_date").isNotNull().alias("_dated"), *[F.col(c) for c in cols]))
+    cols = schemas.STATUS_HISTORY.fieldNames()
+    first = [F.col("write_date").isNotNull().alias("_dated"), F.col("write_date").alias("_written")]
+    best = F.max(F.struct(*first, *[F.col(c) for c in cols]))
     return rows.groupBy("id").agg(best.alias("b")).select(*[F.col(f"b.{c}").alias(c) for c in cols])
 
 

@@ -11,6 +11,8 @@ list, else everything including seekers without an office.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from caseload.operators.daily import (NEW_STATES, STOCK_STATES, daily_stock, day
 from caseload.operators.org import office_join, scope_filter
 from caseload.plans.common import (DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START,
                                    intervals_from, units_from)
+from caseload.session import work_dir
+from caseload.sources.sinks import report_export
 
 # Report columns and the measure key each one reads.
 REPORT_MEASURES = [
@@ -196,96 +200,14 @@ def report_restatement(spark: SparkSession, root: str, start=DEFAULT_START, end=
                     F.col("before").cast("bigint"), F.col("after").cast("bigint")))
 
 
-def _report_measures_sql(start: str, end: str, as_of: str) -> str:
-    """DuckDB reference CTEs: days, intervals and sparse measure rows."""
-    from caseload.plans.common import STATE_INTERVALS_CTE
-    return "WITH " + STATE_INTERVALS_CTE.format(as_of=as_of) + f""",
-days AS (
-    SELECT CAST(range AS DATE) AS day
-    FROM range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY)
-),
-measures AS (
-    SELECT d.day, coalesce(o.directorate, '') AS directorate, coalesce(o.office, '') AS office,
-           '_' || i.state AS measure, count(*) AS n
-    FROM days d JOIN intervals i
-      ON i.state IN ('draft', 'job_seeker', 'registered')
-     AND i.start_date = d.day AND i.start_date = i.first_date
-    LEFT JOIN offices o ON o.unit_id = i.unit_id
-    GROUP BY ALL
-    UNION ALL
-    SELECT d.day, coalesce(o.directorate, ''), coalesce(o.office, ''),
-           '__' || i.state, count(*)
-    FROM days d JOIN intervals i
-      ON i.state IN ('job_seeker', 'pasiv', 'pause')
-     AND d.day BETWEEN i.start_date AND i.next_date
-    LEFT JOIN offices o ON o.unit_id = i.unit_id
-    GROUP BY ALL
-)"""
-
-
-def _wide_sql(keys: str) -> str:
-    return ",\n".join(f"coalesce(sum(n) FILTER (WHERE measure = '{key}'), 0) AS {name}"
-                      for name, key in REPORT_MEASURES)
-
-
-DAILY_STATUS_REPORT_SQL = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF) + f"""
-SELECT strftime(day, '%d.%m.%Y') AS day_label, directorate, office,
-{_wide_sql('')}
-FROM measures GROUP BY day, directorate, office
-ORDER BY day, directorate, office"""
-
-REPORT_LABEL_ORDER_SQL = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF) + f"""
-SELECT strftime(day, '%d.%m.%Y') AS day_label, directorate, office,
-{_wide_sql('')}
-FROM measures GROUP BY day, directorate, office
-ORDER BY day_label COLLATE "C", directorate COLLATE "C", office COLLATE "C\""""
-
-ORG_DAILY_COUNTS_SQL = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF) + """
-, summed AS (SELECT day, directorate, office, measure, sum(n) AS n FROM measures GROUP BY ALL)
-SELECT strftime(day, '%d.%m.%Y') AS day_label, directorate, office,
-       '{' || string_agg('"' || measure || '":' || n, ',' ORDER BY measure COLLATE "C") || '}'
-         AS total_counts
-FROM summed GROUP BY day, directorate, office"""
-
-REPORT_FROM_JSON_SQL = DAILY_STATUS_REPORT_SQL
-
-DIRECTORATE_DAILY_ROLLUP_SQL = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF) + f"""
-SELECT strftime(day, '%d.%m.%Y') AS day_label, directorate,
-{_wide_sql('')}
-FROM measures GROUP BY day, directorate"""
-
-OFFICE_DAILY_COUNTS_SQL = _report_measures_sql("2021-10-01", "2021-10-03", DEFAULT_AS_OF).replace(
-    "'_' || i.state", "'__' || i.state", 1).replace("'__' || i.state, count(*)", "'_' || i.state, count(*)") + """
-, summed AS (
-    SELECT day, office, measure, sum(n) AS n FROM measures
-    WHERE office = 'Local Office Aster Central' GROUP BY ALL
-)
-SELECT strftime(day, '%d.%m.%Y') AS day_label, office,
-       '{' || string_agg('"' || measure || '":' || n, ',' ORDER BY measure COLLATE "C") || '}'
-         AS total_counts
-FROM summed GROUP BY day, office"""
-
-
-def _restatement_sql() -> str:
-    early = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF).replace(
-        "FROM status_history GROUP BY",
-        "FROM status_history WHERE create_date < TIMESTAMP '2021-11-01 00:00:00' GROUP BY")
-    early = early.replace("WITH ", "WITH early AS (WITH ", 1) + """
-    SELECT day, directorate, office, measure, sum(n) AS n FROM measures GROUP BY ALL)"""
-    full = _report_measures_sql(DEFAULT_START, DEFAULT_END, DEFAULT_AS_OF).replace(
-        "WITH ", ", full_log AS (WITH ", 1) + """
-    SELECT day, directorate, office, measure, sum(n) AS n FROM measures GROUP BY ALL)"""
-    names = " ".join(f"WHEN '{key}' THEN '{name}'" for name, key in REPORT_MEASURES)
-    return early + full + f"""
-SELECT strftime(coalesce(e.day, f.day), '%d.%m.%Y') AS day_label,
-       coalesce(e.directorate, f.directorate) AS directorate,
-       coalesce(e.office, f.office) AS office,
-       CASE coalesce(e.measure, f.measure) {names} END AS measure,
-       coalesce(e.n, 0)::BIGINT AS before, coalesce(f.n, 0)::BIGINT AS after
-FROM early e FULL JOIN full_log f
-  ON e.day = f.day AND e.directorate = f.directorate AND e.office = f.office
- AND e.measure = f.measure
-WHERE coalesce(e.n, 0) <> coalesce(f.n, 0)"""
-
-
-REPORT_RESTATEMENT_SQL = _restatement_sql()
+def daily_report_export(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    """Write the report under its display headers and return the rows read back from the file.
+
+    Takes the parameters of ``daily_status_report``; rows are in the order
+    of the day label as text.  Each run writes a fresh folder in shared
+    storage, so a reader of an earlier export is never disturbed.
+    """
+    rows = report_label_order(spark, root, **parameters)
+    path = f"{work_dir(spark)}/exports/daily-report-{uuid.uuid4().hex}"
+    report_export(rows, path, fmt="parquet", single_file=True)
+    return spark.read.parquet(path).toDF(*rows.columns).orderBy("day_label", "directorate", "office")

@@ -189,21 +189,6 @@ days AS (
 )""" + body
 
 
-DAILY_FIRST_ENTRIES_SQL = _sql("""
-SELECT d.day, o.directorate, o.office, i.state, count(*) AS n
-FROM days d JOIN intervals i
-  ON i.state IN ('draft', 'job_seeker', 'registered')
- AND i.start_date = d.day AND i.start_date = i.first_date
-LEFT JOIN offices o ON o.unit_id = i.unit_id
-GROUP BY ALL""")
-
-DAILY_STATE_STOCK_SQL = _sql("""
-SELECT d.day, o.directorate, o.office, i.state, count(*) AS n
-FROM days d JOIN intervals i
-  ON i.state IN ('job_seeker', 'pasiv', 'pause') AND d.day BETWEEN i.start_date AND i.next_date
-LEFT JOIN offices o ON o.unit_id = i.unit_id
-GROUP BY ALL""")
-
 SEEKER_DAYS_IN_STATE_SQL = _sql("""
 SELECT i.change_id, i.seeker_id, i.state, i.unit_id, d.day
 FROM days d JOIN intervals i

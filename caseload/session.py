@@ -1,9 +1,7 @@
 """Session helpers: building a session and finding the shared work folder.
 
 Jobs that store tables or cut lineage write below the folder the cluster
-names in ``spark.checkpoint.dir``.  Only when that setting is absent does
-the library fall back to a folder under the SQL warehouse, which on a
-cluster is shared storage as well.
+names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -45,16 +43,15 @@ def build_session(app_name: str = "caseload", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for stored tables and checkpoints of this session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    falls back to ``<warehouse>/caseload_work`` when neither is set.  The
-    context's checkpoint folder is set to the result when it was unset, so
-    ``DataFrame.checkpoint()`` works afterwards.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder) and
+    fails when neither is set: a folder of one machine would lose tables.
+    The context's checkpoint folder is set to the result when it was unset,
+    so ``DataFrame.checkpoint()`` works afterwards.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        path = warehouse.rstrip("/") + "/caseload_work"
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")

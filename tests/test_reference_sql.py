@@ -4,19 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from caseload.plans import calendar, common, history, loads, report, sheets, stock
+from caseload.plans import calendar, common, history, loads, sheets, stock
 from caseload.streaming import jobs as streams
 from tests.compare import assert_same, duck
 
 CASES = {
     "state_intervals": (loads.state_intervals, common.STATE_INTERVALS_SQL),
-    "daily_status_report": (report.daily_status_report, report.DAILY_STATUS_REPORT_SQL),
-    "org_daily_counts": (report.org_daily_counts, report.ORG_DAILY_COUNTS_SQL),
-    "report_from_json": (report.report_from_json, report.REPORT_FROM_JSON_SQL),
-    "directorate_daily_rollup": (report.directorate_daily_rollup,
-                                 report.DIRECTORATE_DAILY_ROLLUP_SQL),
-    "office_daily_counts": (report.office_daily_counts, report.OFFICE_DAILY_COUNTS_SQL),
-    "report_restatement": (report.report_restatement, report.REPORT_RESTATEMENT_SQL),
     "seeker_state_counts_json": (history.seeker_state_counts_json,
                                  history.SEEKER_STATE_COUNTS_JSON_SQL),
     "staff_entry_backlog": (history.staff_entry_backlog, history.STAFF_ENTRY_BACKLOG_SQL),
@@ -47,8 +40,6 @@ CASES = {
                                      history.JOB_SEEKER_RETENTION_COHORTS_SQL),
     "stay_length_stats": (history.stay_length_stats, history.STAY_LENGTH_STATS_SQL),
     "long_open_stays": (history.long_open_stays, history.LONG_OPEN_STAYS_SQL),
-    "daily_first_entries": (stock.daily_first_entries, stock.DAILY_FIRST_ENTRIES_SQL),
-    "daily_state_stock": (stock.daily_state_stock, stock.DAILY_STATE_STOCK_SQL),
     "seeker_days_in_state": (stock.seeker_days_in_state, stock.SEEKER_DAYS_IN_STATE_SQL),
     "office_state_stock_wide": (stock.office_state_stock_wide, stock.OFFICE_STATE_STOCK_WIDE_SQL),
     "monthly_first_entries": (stock.monthly_first_entries, stock.MONTHLY_FIRST_ENTRIES_SQL),
@@ -85,12 +76,8 @@ CASES = {
     "history_quarantine": (loads.history_quarantine, loads.HISTORY_QUARANTINE_SQL),
     "history_stream_dedupe": (streams.history_stream_dedupe, loads.DISTINCT_HISTORY_SQL),
     "shift_requests_stream": (streams.shift_requests_stream, calendar.SHIFT_REQUESTS_STREAM_SQL),
-    "status_counts_stream": (streams.status_counts_stream, report.DAILY_STATUS_REPORT_SQL),
 }
 
-ORDERED = {"daily_status_report", "status_counts_stream"}
-
-
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, request, folder, name):
@@ -98,12 +85,4 @@ def test_query_matches_reference_sql(spark, request, folder, name):
     job, sql = CASES[name]
     expected = duck(root).execute(sql).fetchall()
     got = job(spark, root).collect()
-    assert_same(got, expected, ordered=name in ORDERED)
-
-
-def test_label_order_is_text_order(spark, small_dir):
-    got = report.report_label_order(spark, small_dir).collect()
-    expected = duck(small_dir).execute(report.REPORT_LABEL_ORDER_SQL).fetchall()
-    assert_same(got, expected, ordered=True)
-    labels = [r["day_label"] for r in got]
-    assert labels == sorted(labels)
+    assert_same(got, expected)

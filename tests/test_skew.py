@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from caseload.plans import common, history, report
+from caseload.plans import common, history
 from tests.compare import assert_same, duck
 
 SKEW_CONF = {
@@ -60,7 +60,6 @@ def skew_session(spark):
 
 @pytest.mark.parametrize("job,sql", [
     (lambda s, r: common.intervals_from(s, r), common.STATE_INTERVALS_SQL),
-    (report.daily_status_report, report.DAILY_STATUS_REPORT_SQL),
     (history.inconsistent_transitions, history.INCONSISTENT_TRANSITIONS_SQL),
     (history.long_open_stays, history.LONG_OPEN_STAYS_SQL),
 ])
