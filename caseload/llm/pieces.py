@@ -30,7 +30,7 @@ from caseload.llm.common import read_table
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
-_BATCH = 4 << 20
+_BATCH = 7 << 20
 
 
 class Pieces:
