@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from caseload.llm.common import read_table, stored
+from caseload.llm.common import broadcast_if_small, read_table, stored
 
 SUBSETS = 32
 #: Shares of documents between which a term counts.  At most (terms of an average text) / LEAST terms qualify.
@@ -64,7 +64,9 @@ def with_next_text(docs: DataFrame, rows_in_range: int = 2000) -> DataFrame:
     ``range`` and ``place`` number the rows.  Ids are cut into ranges that
     are ordered apart; each range also gets the first document of the one
     after it.  Rows that share an id are ordered by text, a NULL id comes
-    first, a NULL text is empty.
+    first, a NULL text is empty.  The first ids of the ranges are stored and
+    counted, so that finding their documents moves texts only if the ranges
+    are too many to broadcast.
     """
     low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
     low, high = (low or 0) - 1, high or 0
@@ -75,8 +77,9 @@ def with_next_text(docs: DataFrame, rows_in_range: int = 2000) -> DataFrame:
     firsts = cut.groupBy("range").agg(F.min("at").alias("at"))
     last = F.lit((high - low) // width)
     before = firsts.select("at", F.coalesce(F.lag("range").over(Window.orderBy("range")), last).alias("range"))
+    starts = broadcast_if_small(stored(before, "range-starts"))
     both = (cut.withColumn("copied", F.lit(False))
-            .unionByName(rows.join(before, "at").withColumn("copied", F.lit(True))))
+            .unionByName(rows.join(starts, "at").withColumn("copied", F.lit(True))))
     order = Window.partitionBy("range").orderBy("copied", "at", "text")
     return (both.withColumn("next_text", F.lead("text").over(order)).withColumn("place", F.row_number().over(order))
             .where(~F.col("copied")).select("doc_id", "text", "next_text", "range", "place"))
