@@ -9,11 +9,9 @@ stored values otherwise; NULL counts 0; an absent code gives 0).
 
 Month is a row key, so one plan computes every month of every sheet.  Per
 (sheet, month) the ordered lines are folded with Spark's ``aggregate``
-higher-order function over the array of their current amounts; each
-distinct formula text is one branch of a CASE inside that fold, and a
-reference sums the matching lines' amounts in sheet order.  The plan
-therefore grows with the number of distinct formula texts, not with
-sheets or templates.
+higher-order function over the array of their current amounts.  Formulas are
+data: each distinct text is parsed once into steps, which are joined to its
+lines and folded in turn.  The plan is the same for any number of formulas.
 """
 
 from __future__ import annotations
@@ -27,8 +25,8 @@ from caseload.sources.schemas import MONTHS
 # Identity columns of a stored line.
 LINE_KEYS = ["line_id", "sheet_id", "sequence", "code", "formula"]
 
-# Largest number of distinct formula texts compiled into one plan.
-MAX_DISTINCT_FORMULAS = 5000
+# Most formula steps, over all distinct texts, that are broadcast to the lines; more are joined by shuffle.
+BROADCAST_STEPS = 200_000
 
 
 def is_formula(formula: str = "formula"):
@@ -151,35 +149,15 @@ def merge_edits(lines: DataFrame, edits: DataFrame) -> DataFrame:
     return wide_from_values(lines, long)
 
 
-def _compile(distinct_formulas: list[str]):
-    """Slots for referenced codes and the CASE text over formula indexes.
-
-    Inside the fold, ``acc`` holds the current amounts of the sheet's lines
-    in (sequence, line_id) order and ``lines`` their codes; a reference
-    sums, in that order, the amounts of the lines whose code has the slot.
-    """
-    if len(distinct_formulas) > MAX_DISTINCT_FORMULAS:
-        raise ValueError(f"{len(distinct_formulas)} distinct formulas exceed the "
-                         f"{MAX_DISTINCT_FORMULAS} compiled into one plan")
-    bad = {f: formulas.disallowed_tokens(f) for f in distinct_formulas}
-    bad = {f: t for f, t in bad.items() if t}
-    if bad:
-        raise formulas.FormulaError(f"formulas outside the allowed grammar: {bad}")
-    codes: dict[str, int] = {}
-    for f in distinct_formulas:
-        for c in formulas.references(f):
-            codes.setdefault(c, len(codes))
-    balance = ("aggregate(filter(sequence(0, size(lines) - 1), j -> lines[j].cidx = {slot}), "
-               "CAST(0 AS DOUBLE), (s, j) -> s + acc[j])")
-    # Amounts are never NULL inside the fold, so a NULL value can only come
-    # from a division by zero when ANSI mode is off; it fails the job then too.
-    fail = "raise_error('division by zero in a payslip formula')"
-    branches = " ".join(
-        f"WHEN {i} THEN coalesce(CAST(({formulas.to_sql_with(f, codes, balance)}) AS DOUBLE), "
-        f"{fail})"
-        for i, f in enumerate(distinct_formulas))
-    value = f"(CASE lines[k].fidx {branches} END)" if distinct_formulas else "CAST(NULL AS DOUBLE)"
-    return codes, value
+def formula_steps(long: DataFrame) -> DataFrame:
+    """``formula`` and its ``steps``, one row per distinct text; raises FormulaError if one is malformed."""
+    texts = (long.where("is_formula").select("formula").distinct()
+             .select("formula", formulas.parsed("formula").alias("p")).select("formula", "p.*").checkpoint())
+    error, steps = texts.agg(F.min("error"), F.sum(F.size("steps"))).first()
+    if error:
+        raise formulas.FormulaError(error)
+    texts = texts.select("formula", "steps")
+    return F.broadcast(texts) if (steps or 0) <= BROADCAST_STEPS else texts
 
 
 def derive_lines(long: DataFrame) -> DataFrame:
@@ -196,29 +174,23 @@ def derive_lines(long: DataFrame) -> DataFrame:
     by its formula's value over the current amounts.  Sheets are small
     (tens of lines), so each group is a handful of values.
     """
-    # Distinct formula texts are few (they are authored, not generated);
-    # only they come to the driver, to compile the plan.
-    texts = sorted(r[0] for r in long.where("is_formula").select("formula").distinct().collect())
-    codes, value = _compile(texts)
-    fidx = F.create_map(*[x for i, t in enumerate(texts) for x in (F.lit(t), F.lit(i))]) \
-        if texts else F.create_map().cast("map<string,int>")
-    cidx = F.create_map(*[x for c, i in codes.items() for x in (F.lit(c), F.lit(i))]) \
-        if codes else F.create_map().cast("map<string,int>")
-    line = F.struct(
-        F.col("sequence"), F.col("line_id"),
-        F.coalesce(F.element_at(cidx, F.col("code")), F.lit(-1)).alias("cidx"),
-        F.when(F.col("is_formula"), F.element_at(fidx, F.col("formula"))).alias("fidx"),
-        F.coalesce(F.col("value"), F.lit(0.0)).cast("double").alias("amount"))
-    per_cell = (long.groupBy("sheet_id", "period")
+    line = F.struct("sequence", "line_id", "code", "steps",
+                    F.coalesce(F.col("value"), F.lit(0.0)).cast("double").alias("amount"))
+    per_cell = (long.join(formula_steps(long), "formula", "left").groupBy("sheet_id", "period")
                 .agg(F.array_sort(F.collect_list(line)).alias("lines")))
+    balance = ("aggregate(filter(sequence(0, size(lines) - 1), j -> lines[j].code = s.code), "
+               "CAST(0 AS DOUBLE), (t, j) -> t + acc[j])")
+    value = f"""coalesce(element_at(aggregate(lines[k].steps, CAST(array() AS ARRAY<DOUBLE>),
+        (r, s) -> concat(r, array({formulas.step_value('s', 'r', balance)}))), -1),
+        raise_error('division by zero in a payslip formula'))"""
     fold = F.expr(f"""aggregate(sequence(0, size(lines) - 1), transform(lines, l -> l.amount),
-        (acc, k) -> IF(lines[k].fidx IS NULL, acc,
+        (acc, k) -> IF(lines[k].steps IS NULL, acc,
                        concat(slice(acc, 1, k), array({value}), slice(acc, k + 2, size(lines)))))""")
     pairs = F.transform("lines", lambda x, i: F.struct(
-        x["line_id"].alias("line_id"), x["fidx"].alias("fidx"), F.col("amounts")[i].alias("value")))
+        x["line_id"].alias("line_id"), x["steps"].isNotNull().alias("computed"), F.col("amounts")[i].alias("value")))
     derived = (per_cell.select("sheet_id", "period", "lines", fold.alias("amounts"))
                .select("sheet_id", "period", F.explode(pairs).alias("z"))
-               .where(F.col("z.fidx").isNotNull())
+               .where("z.computed")
                .select("sheet_id", F.col("z.line_id").alias("line_id"), "period",
                        F.col("z.value").alias("value")))
     inputs = long.where(~F.col("is_formula")).select("sheet_id", "line_id", "period", "value")

@@ -3,7 +3,6 @@
 import json
 from collections import Counter
 
-from caseload.functions import formulas
 from caseload.plans import loads, report, stock
 
 KEYS = dict(report.REPORT_MEASURES)
@@ -29,11 +28,6 @@ def test_json_stock_and_export_agree_with_the_report(spark, small_dir):
     assert [r.day_label for r in export] == sorted(r.day_label for r in export)
 
 
-def test_numbers_in_formulas_are_doubles(spark):
-    for text, value in {"100000 * (1.5/7)": 100000 * (1.5 / 7), "2000000000 * 2": 4e9, "round(2.345, 2) + .5": 2.35 + .5}.items():
-        assert spark.sql(f"SELECT {formulas.to_sql_with(text, {}, '')}").first()[0] == value
-
-
 def test_the_latest_write_wins_whatever_the_other_columns(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/status_history.parquet").limit(1)
     old = rows.selectExpr("* except (name, write_date)", "'z' as name", "timestamp_ntz'2021-01-01' as write_date")
