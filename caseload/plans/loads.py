@@ -135,22 +135,31 @@ def refresh_intervals(spark: SparkSession, interval_store: store.BucketedStore,
 
 def intervals_incremental_refresh(spark: SparkSession, root: str, cutoff="2021-01-01",
                                   as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Refresh stored intervals with log rows entered from ``cutoff`` on.
+    """Bring stored intervals up to date with the log.
 
     The store holds intervals with open ends unresolved, bucketed by
     seeker; the first run fills it from rows entered before ``cutoff``.
-    A refresh rebuilds only seekers with new rows; moving to a new as_of
-    rewrites nothing, because open ends are closed when the table is read.
+    A refresh rebuilds only seekers whose log rows or office changed since
+    the last one, late rows included; moving to a new as_of rewrites
+    nothing, because open ends are closed when the table is read.
     """
     raw = tables.read_table(spark, root, "status_history")
     seekers = tables.seekers(spark, root)
-    cut = F.to_timestamp_ntz(F.lit(cutoff))
     ivs = store.BucketedStore(store.store_path(spark, "intervals_open", root), "seeker_id")
+    seen = store.store_path(spark, "intervals_open_seen", root)
+
+    def marks(log: DataFrame) -> DataFrame:
+        sources = [t.select("seeker_id", F.xxhash64(*t.columns).alias("row")) for t in (log, seekers)]
+        return store.key_marks(sources[0].unionByName(sources[1]), "seeker_id")
+
     if not ivs.versions(spark):
-        early = tables.project_history(raw.where(F.col("create_date") < cut))
-        ivs.write(ivs.bucketed(open_ended_intervals(early, seekers)), version=0)
-    batch = raw.where(~(F.col("create_date") < cut) | F.col("create_date").isNull())
-    refresh_intervals(spark, ivs, tables.project_history(raw), seekers, batch, version=1)
+        early = raw.where(F.col("create_date") < F.to_timestamp_ntz(F.lit(cutoff)))
+        ivs.write(ivs.bucketed(open_ended_intervals(tables.project_history(early), seekers)), version=0)
+        store.write_snapshot(marks(early), seen)
+    changed = store.changed_keys(marks(raw), "seeker_id", seen)
+    if not changed.isEmpty():
+        refresh_intervals(spark, ivs, tables.project_history(raw), seekers, changed)
+        store.write_snapshot(marks(raw), seen)
     return resolve_open_ends(ivs.read(spark, OPEN_INTERVALS), as_of).select(*INTERVAL_COLUMNS)
 
 

@@ -158,44 +158,41 @@ def sheet_lines_load(spark: SparkSession, root: str) -> DataFrame:
     return store.replace_table(long, path)
 
 
-def refresh_edited_sheets(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all cell edits, recompute touched sheets, and rewrite only their buckets.
+def _refreshed(spark: SparkSession, root: str, name: str, schema, rebuild) -> DataFrame:
+    """Stored table ``name``, after ``rebuild(lines, edits)`` of the sheets whose lines or edits changed.
 
-    The stored lines table (one row per line and month) is bucketed by
-    sheet; the first run stores every sheet as it is, and each refresh
-    replaces the rows of touched sheets only.
+    The table is bucketed by sheet; marks of what each sheet was built from
+    are stored after it, so a run that stopped midway is done again.
     """
     lines = _lines(spark, root)
     edits = tables.read_table(spark, root, "line_edits")
-    schema = SHEET_CELLS
-    cells = store.BucketedStore(store.store_path(spark, "lines_current", root), "sheet_id")
-    if not cells.versions(spark):
-        seed = (ops.lines_long(lines).select("sheet_id", "line_id", "period", "value",
-                                             F.lit(False).alias("recomputed")))
-        cells.write(cells.bucketed(seed), version=0)
-    touched = ops.latest_edits(edits, lines).select("sheet_id").distinct()
-    fresh = ops.refresh_changed_sheets(lines, edits).join(touched, "sheet_id", "left_semi")
-    cells.replace_keys(spark, fresh, touched, schema)
-    return cells.read(spark, schema)
+    table = store.BucketedStore(store.store_path(spark, name, root), "sheet_id")
+    seen = store.store_path(spark, f"{name}_seen", root)
+    sources = [t.select("sheet_id", F.xxhash64(*t.columns).alias("row")) for t in (lines, edits)]
+    marks = store.key_marks(sources[0].unionByName(sources[1]), "sheet_id")
+    changed = store.changed_keys(marks, "sheet_id", seen)
+    if not changed.isEmpty():
+        fresh = rebuild(lines.join(changed, "sheet_id", "left_semi"), edits)
+        table.replace_keys(spark, fresh, changed, schema)
+        store.write_snapshot(marks, seen)
+    return table.read(spark, schema)
+
+
+def refresh_edited_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Stored line amounts (one row per line and month) with all cell edits applied.
+
+    Sheets with edits are recomputed, others keep their amounts.  A rerun
+    rebuilds only sheets whose lines or edits changed.
+    """
+    return _refreshed(spark, root, "lines_current", SHEET_CELLS, ops.refresh_changed_sheets)
 
 
 def sheet_edits_merge(spark: SparkSession, root: str) -> DataFrame:
     """Upsert cell edits into the stored wide lines table (no recomputation).
 
-    The table is bucketed by sheet; only buckets of edited sheets are
-    rewritten, as a new committed version, so rerunning or resuming after
-    a stop gives the same table.
+    A rerun rebuilds only sheets whose lines or edits changed.
     """
-    lines = _lines(spark, root)
-    edits = tables.read_table(spark, root, "line_edits")
-    wide = store.BucketedStore(store.store_path(spark, "lines_merged", root), "sheet_id")
-    if not wide.versions(spark):
-        wide.write(wide.bucketed(lines), version=0)
-    current = wide.read(spark, PAYSLIP_LINES)
-    touched = ops.latest_edits(edits, lines).select("sheet_id").distinct()
-    merged = ops.merge_edits(current.join(touched, "sheet_id", "left_semi"), edits)
-    wide.replace_keys(spark, merged, touched, PAYSLIP_LINES)
-    return wide.read(spark, PAYSLIP_LINES)
+    return _refreshed(spark, root, "lines_merged", PAYSLIP_LINES, ops.merge_edits)
 
 
 # ------------------------------------------------- DuckDB reference SQL

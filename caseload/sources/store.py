@@ -139,6 +139,20 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return (reader.schema(df.schema) if not partition_by else reader).parquet(folder)
 
 
+def key_marks(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, how many rows it has and the sum of their hashes: another mark means other rows."""
+    hashed = F.xxhash64(*rows.columns).cast("decimal(20,0)")
+    return (rows.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum(hashed).alias("hashes")))
+
+
+def changed_keys(marks: DataFrame, key: str, path: str) -> DataFrame:
+    """Keys whose source rows were added, changed or removed since marks were last stored at ``path``."""
+    seen = read_latest(marks.sparkSession, path, marks.schema)
+    return (marks.join(seen, marks.columns, "left_anti").select(key)
+            .unionByName(seen.join(marks, key, "left_anti").select(key)))
+
+
 def with_bucket(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
     """Add the ``bucket`` column used to split a table by a key."""
     return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))

@@ -134,6 +134,11 @@ def sheet_edits_stream(spark: SparkSession, root: str,
 # ------------------------------------------------------------ daily report
 
 
+def report_stream_name(start=DEFAULT_START, end=DEFAULT_END, as_of=DEFAULT_AS_OF) -> str:
+    """Name of the stored tables and checkpoint of the report for these dates."""
+    return f"report_stream/{store.source_key(f'{start} {end} {as_of}')}"
+
+
 def status_counts_stream(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
                          as_of=DEFAULT_AS_OF,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -146,13 +151,14 @@ def status_counts_stream(spark: SparkSession, root: str, start=DEFAULT_START, en
     old contributions.  Late rows therefore correct earlier days and first
     entries.  Each side effect is a step or version numbered by the batch
     id and reads only earlier versions, so a replayed batch changes
-    nothing twice.
+    nothing twice.  Each choice of dates keeps its own stored tables.
     """
+    name = report_stream_name(start, end, as_of)
     seekers = tables.seekers(spark, root)
     units = tables.units(spark, root)
-    row_log = store.AppendLog(store.store_path(spark, "report_stream_rows", root), key="seeker_id")
-    ivs = store.BucketedStore(store.store_path(spark, "report_stream_intervals", root), "seeker_id")
-    counts_path = store.store_path(spark, "report_stream_counts", root)
+    row_log = store.AppendLog(store.store_path(spark, f"{name}/rows", root), key="seeker_id")
+    ivs = store.BucketedStore(store.store_path(spark, f"{name}/intervals", root), "seeker_id")
+    counts_path = store.store_path(spark, f"{name}/counts", root)
 
     def contribution(open_ended: DataFrame, sign: int) -> DataFrame:
         iv = resolve_open_ends(open_ended, as_of)
@@ -182,7 +188,7 @@ def status_counts_stream(spark: SparkSession, root: str, start=DEFAULT_START, en
         ivs.replace_keys(spark, new, touched, OPEN_INTERVALS, version=version, before=version)
 
     query = (table_stream(spark, root, "status_history", max_files_per_trigger).writeStream.foreachBatch(each_batch)
-             .option("checkpointLocation", checkpoint_location(spark, "report_stream", root))
+             .option("checkpointLocation", checkpoint_location(spark, name, root))
              .trigger(availableNow=True).start())
     _run(query)
     counts = store.read_latest(spark, counts_path, MEASURE_SCHEMA)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -43,6 +44,30 @@ def test_rerun_gives_the_same_table(spark, small_dir, tmp_path, job):
     assert_same(second, first)
 
 
+def _add_row(root: str, table: str, key: str) -> None:
+    """Repeat the first row of a table under a new key."""
+    path = os.path.join(root, f"{table}.parquet")
+    rows = pq.read_table(path)
+    new = rows.slice(0, 1).to_pylist()[0] | {key: max(rows.column(key).to_pylist()) + 1}
+    if table == "status_history":
+        new |= {"date": new["create_date"] + timedelta(minutes=new[key] % 1000), "new_state": "pause"}
+    pq.write_table(pa.concat_tables([rows, pa.Table.from_pylist([new], rows.schema)]), path)
+
+
+@pytest.mark.parametrize("job", [loads.intervals_incremental_refresh, sheets.refresh_edited_sheets,
+                                 sheets.sheet_edits_merge])
+def test_rerun_follows_new_rows(spark, small_dir, tmp_path, job):
+    root = _copy(small_dir, tmp_path)
+    before = job(spark, root).count()
+    for _ in range(2):
+        _add_row(root, "status_history", "id")
+        _add_row(root, "payslip_lines", "line_id")
+        again = job(spark, root).collect()
+        assert len(again) > before
+        before = len(again)
+    assert_same(again, job(spark, _copy(root, tmp_path / "fresh")).collect())
+
+
 def test_quarantine_and_clean_rows_partition_the_log(spark, odd_dir):
     bad = loads.history_quarantine(spark, odd_dir)
     clean = loads.clean_history(spark, odd_dir)

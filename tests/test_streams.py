@@ -51,7 +51,7 @@ def _replay_last_batch(spark, name: str, root: str) -> None:
 @pytest.mark.parametrize("case", ["status_counts", "history_dedupe", "due_dates", "edits"])
 def test_stream_restart_matches_batch(spark, small_dir, tmp_path, case):
     streamed, checkpoint, run, batch = {
-        "status_counts": ("status_history", "report_stream",
+        "status_counts": ("status_history", streams.report_stream_name(),
                           streams.status_counts_stream, report.daily_status_report),
         "history_dedupe": ("status_history", "history_stream",
                            streams.history_stream_dedupe, None),
@@ -67,6 +67,8 @@ def test_stream_restart_matches_batch(spark, small_dir, tmp_path, case):
 
     if case == "status_counts":
         assert_same(got, batch(spark, small_dir).collect(), ordered=True)
+        dates = {"start": "2022-01-01", "end": "2022-01-31", "as_of": "2022-06-30"}
+        assert_same(run(spark, root, **dates).collect(), batch(spark, small_dir, **dates).collect(), ordered=True)
     elif case == "history_dedupe":
         assert_same(got, loads.status_history_merge(spark, small_dir, cutoff="1900-01-01").collect())
     elif case == "due_dates":
