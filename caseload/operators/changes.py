@@ -71,15 +71,20 @@ def day_summary(state_days: DataFrame) -> DataFrame:
     """One row per (seeker, day key) with changes.
 
     ``day_last`` is the day's last change as struct(ts, change_id),
-    ``following_day`` the seeker's next day with a dated change, and
-    ``firsts`` the (state, first_date) pairs of states entered that day.
+    ``following_day`` the seeker's next day with a dated change,
+    ``firsts`` the (state, first_date) pairs of states entered that day, and
+    ``last_day`` tells whether the seeker's last change is among the day's.
     """
     per_day = (state_days.groupBy("seeker_id", "dkey")
                .agg(F.max("last").alias("day_last"),
                     F.collect_list(F.struct(F.col("new_state").alias("state"),
                                             F.col("first_date"))).alias("firsts")))
     by_seeker = Window.partitionBy("seeker_id").orderBy("dkey")
-    return per_day.withColumn("following_day", F.lead("dkey").over(by_seeker))
+    first_key = F.min("dkey").over(Window.partitionBy("seeker_id"))  # undated changes come last
+    undated = F.to_date(F.lit(UNDATED_DAY))
+    return (per_day.withColumn("following_day", F.lead("dkey").over(by_seeker))
+            .withColumn("last_day", F.when(first_key == undated, F.col("dkey") == undated)
+                        .otherwise(F.col("following_day").isNull())))
 
 
 def _first_of_state(firsts: str, state: str):
@@ -88,13 +93,14 @@ def _first_of_state(firsts: str, state: str):
 
 
 def order_facts(changes: DataFrame, seeker_attrs: DataFrame | None = None) -> DataFrame:
-    """Attach ``start_date``, ``next_date`` and ``first_date`` to changes.
+    """Attach ``start_date``, ``next_date``, ``first_date`` and ``is_last`` to changes.
 
     ``next_date`` is the day of the seeker's next change in (ts NULLS LAST,
     change_id) order, NULL when there is none or its ts is NULL.
     ``first_date`` is the earliest day among the seeker's changes into the
-    same new_state (NULL if all are undated).  Changes with a NULL seeker
-    are dropped.  When ``seeker_attrs`` (seeker_id plus extra columns) is
+    same new_state (NULL if all are undated).  ``is_last`` marks the
+    seeker's last change in that order.  Changes with a NULL seeker are
+    dropped.  When ``seeker_attrs`` (seeker_id plus extra columns) is
     given, it is inner-joined on the small summary side, which also drops
     changes of seekers it lacks.
 
@@ -117,17 +123,18 @@ def order_facts(changes: DataFrame, seeker_attrs: DataFrame | None = None) -> Da
                      .when(later_same_day, to_day("ts"))
                      .otherwise(F.col("following_day")).alias("next_date"),
                     _first_of_state("firsts", "new_state").alias("first_date"),
+                    (F.col("last_day") & ~later_same_day).alias("is_last"),
                     *extra))
 
 
 def next_change_date(changes: DataFrame) -> DataFrame:
     """Changes with ``start_date`` and ``next_date`` (day of the next change)."""
-    return order_facts(changes).drop("first_date")
+    return order_facts(changes).drop("first_date", "is_last")
 
 
 def first_state_date(changes: DataFrame) -> DataFrame:
     """Changes with ``first_date``: the seeker's first day in that state."""
-    return order_facts(changes).drop("next_date")
+    return order_facts(changes).drop("next_date", "is_last")
 
 
 # Far-future bucket that sorts undated changes after every dated one.

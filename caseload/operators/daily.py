@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.columns import as_date
-from caseload.operators.intervals import clip_to_range
+from caseload.operators.intervals import clip_to_range, first_entry_filter, state_filter
 
 NEW_STATES = ["draft", "job_seeker", "registered"]
 STOCK_STATES = ["job_seeker", "pasiv", "pause"]
@@ -55,8 +55,7 @@ def first_entry_counts(intervals: DataFrame, start, end, states,
     start_date = first_date = d; two entries on that first day count
     twice.  ``start``/``end`` may be None for an open range.
     """
-    iv = intervals.where(F.col("state").isin(list(states))
-                         & (F.col("start_date") == F.col("first_date")))
+    iv = first_entry_filter(state_filter(intervals, states))
     if start is not None:
         iv = iv.where(F.col("start_date") >= as_date(start))
     if end is not None:
@@ -68,7 +67,7 @@ def first_entry_counts(intervals: DataFrame, start, end, states,
 def stock_deltas(intervals: DataFrame, start, end, states,
                  keys=("unit_id",)) -> DataFrame:
     """Summed +1/-1 deltas per (keys, state, day) of intervals clipped to range."""
-    clipped = clip_to_range(intervals.where(F.col("state").isin(list(states))), start, end)
+    clipped = clip_to_range(state_filter(intervals, states), start, end)
     edge = F.explode(F.array(
         F.struct(F.col("lo").alias("day"), F.lit(1).alias("delta")),
         F.struct(F.date_add("hi", 1).alias("day"), F.lit(-1).alias("delta"))))
@@ -81,11 +80,11 @@ def day_events(intervals: DataFrame, start, end, new_states, stock_states,
                keys=("unit_id",)) -> DataFrame:
     """First entries and stock deltas of intervals in one aggregated pass.
 
-    Each interval yields at most one first-entry event (``kind`` 'new', on
-    its start day) and two stock events (``kind`` 'stock', +1 on the
-    clipped start, -1 the day after the clipped end); events are summed per
-    (keys, state, kind, day).  Computing both measures from one pass keeps
-    the interval plan from running twice.
+    Each interval yields at most one first entry (``entries``, on its start
+    day) and two changes of the stock (``delta``: +1 on the clipped start,
+    -1 the day after the clipped end); both are summed per (keys, state,
+    day).  Two columns of one table, unlike two tables told apart by a
+    filter, keep the interval plan from running twice.
     """
     lo_bound = as_date(start) if start is not None else None
     hi_bound = as_date(end) if end is not None else None
@@ -99,32 +98,29 @@ def day_events(intervals: DataFrame, start, end, new_states, stock_states,
         first = first & (F.col("start_date") <= hi_bound)
     covers = F.col("state").isin(list(stock_states)) & (lo <= hi)
 
-    def event(kind, day, n):
-        return F.struct(F.lit(kind).alias("kind"), day.alias("day"), F.lit(n).alias("n"))
+    def event(day, entries, delta):
+        return F.struct(day.alias("day"), F.lit(entries).alias("entries"), F.lit(delta).alias("delta"))
 
     events = F.concat(
-        F.when(first, F.array(event("new", F.col("start_date"), 1))).otherwise(F.array()),
-        F.when(covers, F.array(event("stock", lo, 1), event("stock", F.date_add(hi, 1), -1)))
+        F.when(first, F.array(event(F.col("start_date"), 1, 0))).otherwise(F.array()),
+        F.when(covers, F.array(event(lo, 0, 1), event(F.date_add(hi, 1), 0, -1)))
          .otherwise(F.array()))
     return (intervals.where(F.col("start_date").isNotNull())
             .select(*keys, "state", F.explode(events).alias("e"))
-            .groupBy(*keys, "state", F.col("e.kind").alias("kind"), F.col("e.day").alias("day"))
-            .agg(F.sum("e.n").alias("n")))
+            .groupBy(*keys, "state", F.col("e.day").alias("day"))
+            .agg(F.sum("e.entries").alias("entries"), F.sum("e.delta").alias("delta")))
 
 
-def stock_segments(deltas: DataFrame, keys, partitioned: bool = False) -> DataFrame:
+def stock_segments(deltas: DataFrame, keys) -> DataFrame:
     """Running stock per group as segments [day, until] of constant value.
 
     ``deltas`` has (keys..., day, delta); groups are ``keys``.  Output
     columns: keys..., day, until (NULL for the last segment), n.  The
     windows run per group over at most two rows per day of the range; the
-    daily sum and the windows share one exchange on the group keys, or
-    none when the caller has already ``partitioned`` by a prefix of them.
+    daily sum and the windows share one exchange on the group keys.
     """
     keys = list(keys)
-    if not partitioned:
-        deltas = deltas.repartition(*[F.col(k) for k in keys])
-    summed = deltas.groupBy(*keys, "day").agg(F.sum("delta").alias("delta"))
+    summed = deltas.repartition(*[F.col(k) for k in keys]).groupBy(*keys, "day").agg(F.sum("delta").alias("delta"))
     w = Window.partitionBy(*keys).orderBy("day")
     return (summed
             .withColumn("n", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -132,26 +128,23 @@ def stock_segments(deltas: DataFrame, keys, partitioned: bool = False) -> DataFr
             .select(*keys, "day", "until", "n"))
 
 
-def expand_segments(segments: DataFrame, keys, end, keep_zero: bool = False) -> DataFrame:
-    """Daily rows (keys..., day, n) from segments, up to ``end``."""
+def expand_segments(segments: DataFrame, keys, end, keep_zero: bool = False,
+                    month_ends: bool = False) -> DataFrame:
+    """Daily rows (keys..., day, n) from segments, up to ``end``; only last days of months if ``month_ends``."""
     keys = list(keys)
     last = F.coalesce(F.col("until"), as_date(end))
     last = F.least(last, as_date(end))
     seg = segments.where(F.col("day") <= as_date(end))
     if not keep_zero:
         seg = seg.where(F.col("n") != 0)
+    days = F.sequence("day", last)
+    if month_ends:
+        months = F.sequence(F.trunc("day", "month"), last, F.expr("INTERVAL 1 MONTH"))
+        days = F.filter(F.transform(months, lambda d: F.last_day(d)), lambda d: d <= last)
     return (seg.where(F.col("day") <= last)
-            .select(*keys, F.explode(F.sequence("day", last)).alias("day"), "n"))
+            .select(*keys, F.explode(days).alias("day"), "n"))
 
 
-def daily_stock(deltas: DataFrame, keys, end, partitioned: bool = False) -> DataFrame:
+def daily_stock(deltas: DataFrame, keys, end) -> DataFrame:
     """Daily stock (keys..., day, n) with n > 0 from summed deltas."""
-    return expand_segments(stock_segments(deltas, keys, partitioned), keys, end)
-
-
-def union_measures(*frames: DataFrame) -> DataFrame:
-    """UNION ALL of tagged count tables with equal columns."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return expand_segments(stock_segments(deltas, keys), keys, end)

@@ -17,7 +17,7 @@ INTERVAL_COLUMNS = ["change_id", "seeker_id", "start_date", "next_date",
 
 
 def state_intervals(history: DataFrame, seekers: DataFrame, as_of,
-                    keep_ts: bool = False) -> DataFrame:
+                    keep_last: bool = False) -> DataFrame:
     """Turn the change log into validity intervals.
 
     history: id, seeker_id, ts, old_state, new_state.
@@ -28,17 +28,17 @@ def state_intervals(history: DataFrame, seekers: DataFrame, as_of,
     next change, or ``as_of`` + 1 when there is none or it is undated),
     first_date (first day in this state over the whole log, or ``as_of`` +
     1), state (new_state as recorded) and unit_id (the seeker's current
-    office).  Several changes on one day all survive.  ``keep_ts`` adds
-    the change's timestamp ``ts`` for jobs that need the exact order.
+    office).  Several changes on one day all survive.  ``keep_last``
+    adds ``is_last``: whether the change is its seeker's last, so still open.
     """
     raw = open_ended_intervals(history, seekers)
-    return resolve_open_ends(raw, as_of, keep_ts=keep_ts)
+    return resolve_open_ends(raw, as_of, keep_last=keep_last)
 
 
 def open_ended_intervals(history: DataFrame, seekers: DataFrame) -> DataFrame:
     """Intervals before ``as_of`` is applied: open ends stay NULL.
 
-    Same rows as ``state_intervals`` plus ``ts``; next_date is NULL when
+    Same rows as ``state_intervals`` plus ``ts`` and ``is_last``; next_date is NULL when
     there is no dated next change and first_date NULL when the seeker has
     no dated change into that state.  This form does not depend on the
     reporting date, so it can be stored and refreshed per seeker.
@@ -47,16 +47,16 @@ def open_ended_intervals(history: DataFrame, seekers: DataFrame) -> DataFrame:
     attrs = seekers.select("seeker_id", F.col("company_id").alias("unit_id"))
     facts = order_facts(changes, attrs)
     return facts.select("change_id", "seeker_id", "start_date", "next_date", "first_date",
-                        F.col("new_state").alias("state"), "unit_id", "ts")
+                        F.col("new_state").alias("state"), "unit_id", "ts", "is_last")
 
 
-def resolve_open_ends(raw: DataFrame, as_of, keep_ts: bool = False) -> DataFrame:
+def resolve_open_ends(raw: DataFrame, as_of, keep_last: bool = False) -> DataFrame:
     """Close open ends of stored intervals at ``as_of`` + 1 day."""
     return raw.select(
         "change_id", "seeker_id", "start_date",
         open_interval_end("next_date", as_of).alias("next_date"),
         open_interval_end("first_date", as_of).alias("first_date"),
-        "state", "unit_id", *(["ts"] if keep_ts else []))
+        "state", "unit_id", *(["is_last"] if keep_last else []))
 
 
 def interval_view(intervals: DataFrame, name: str = "state_intervals") -> str:
@@ -75,21 +75,6 @@ def first_entry_filter(intervals: DataFrame) -> DataFrame:
     return intervals.where(F.col("start_date") == F.col("first_date"))
 
 
-def open_intervals(intervals: DataFrame) -> DataFrame:
-    """Intervals that are their seeker's last change (still open).
-
-    Needs intervals built with ``keep_ts=True``.  The seeker's last change
-    in (ts NULLS LAST, change_id) order comes from an aggregate, which is
-    combined map-side, rather than from a per-seeker window.
-    """
-    last = (intervals.groupBy("seeker_id")
-            .agg(F.max(F.struct(F.col("ts").isNull().alias("undated"),
-                                F.col("ts"), F.col("change_id"))).alias("last")))
-    return (intervals.join(last, "seeker_id")
-            .where(F.col("last.change_id") == F.col("change_id"))
-            .drop("last"))
-
-
 def clip_to_range(intervals: DataFrame, start, end) -> DataFrame:
     """Intervals clipped to [start, end] as (lo, hi); empty clips dropped."""
     lo = F.greatest(F.col("start_date"), as_date(start)) if start is not None else F.col("start_date")

@@ -134,7 +134,7 @@ def refresh_changed_sheets(lines: DataFrame, edits: DataFrame) -> DataFrame:
     applied = latest_edits(edits, lines)
     touched = applied.select("sheet_id").distinct()
     edited = apply_edits(long.join(touched, "sheet_id", "left_semi"), applied)
-    recomputed = (derive_lines(edited.drop("edited"))
+    recomputed = (derive_lines(edited.drop("edited")).select("sheet_id", "line_id", "period", "value")
                   .withColumn("recomputed", F.lit(True)))
     untouched = (long.join(touched, "sheet_id", "left_anti")
                  .select("sheet_id", "line_id", "period", "value",
@@ -164,8 +164,9 @@ def derive_lines(long: DataFrame) -> DataFrame:
     """Compute every formula line for every month of every sheet.
 
     Input: long lines (sheet_id, line_id, sequence, code, formula,
-    is_formula, period, value).  Output: sheet_id, line_id, period, value,
-    one row per input row; input lines keep their stored value.  Division
+    is_formula, period, value).  Output: sheet_id, line_id, code,
+    is_formula, period, stored (the value that came in) and value, one row
+    per input row; input lines keep their stored value.  Division
     by zero fails the job (with or without ANSI mode); formulas outside the
     grammar are rejected before anything runs.
 
@@ -174,7 +175,7 @@ def derive_lines(long: DataFrame) -> DataFrame:
     by its formula's value over the current amounts.  Sheets are small
     (tens of lines), so each group is a handful of values.
     """
-    line = F.struct("sequence", "line_id", "code", "steps",
+    line = F.struct("sequence", "line_id", "code", "steps", F.col("value").alias("stored"),
                     F.coalesce(F.col("value"), F.lit(0.0)).cast("double").alias("amount"))
     per_cell = (long.join(formula_steps(long), "formula", "left").groupBy("sheet_id", "period")
                 .agg(F.array_sort(F.collect_list(line)).alias("lines")))
@@ -186,12 +187,10 @@ def derive_lines(long: DataFrame) -> DataFrame:
     fold = F.expr(f"""aggregate(sequence(0, size(lines) - 1), transform(lines, l -> l.amount),
         (acc, k) -> IF(lines[k].steps IS NULL, acc,
                        concat(slice(acc, 1, k), array({value}), slice(acc, k + 2, size(lines)))))""")
-    pairs = F.transform("lines", lambda x, i: F.struct(
-        x["line_id"].alias("line_id"), x["steps"].isNotNull().alias("computed"), F.col("amounts")[i].alias("value")))
-    derived = (per_cell.select("sheet_id", "period", "lines", fold.alias("amounts"))
-               .select("sheet_id", "period", F.explode(pairs).alias("z"))
-               .where("z.computed")
-               .select("sheet_id", F.col("z.line_id").alias("line_id"), "period",
-                       F.col("z.value").alias("value")))
-    inputs = long.where(~F.col("is_formula")).select("sheet_id", "line_id", "period", "value")
-    return inputs.unionByName(derived)
+    cells = F.transform("lines", lambda x, i: F.struct(
+        x["line_id"].alias("line_id"), x["code"].alias("code"), x["steps"].isNotNull().alias("is_formula"),
+        x["stored"].alias("stored"),
+        F.when(x["steps"].isNull(), x["stored"]).otherwise(F.col("amounts")[i]).alias("value")))
+    return (per_cell.select("sheet_id", "period", "lines", fold.alias("amounts"))
+            .select("sheet_id", "period", F.explode(cells).alias("z"))
+            .select("sheet_id", "z.line_id", "z.code", "z.is_formula", "period", "z.stored", "z.value"))

@@ -13,10 +13,10 @@ DEFAULT_END = "2021-10-31"
 
 
 def intervals_from(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                   keep_ts: bool = False) -> DataFrame:
+                   keep_last: bool = False) -> DataFrame:
     """State intervals of the log stored under ``root``."""
     return state_intervals(tables.history(spark, root), tables.seekers(spark, root),
-                           as_of, keep_ts=keep_ts)
+                           as_of, keep_last=keep_last)
 
 
 def units_from(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.columns import month_label, null_safe_differs, to_day
-from caseload.operators.changes import dedupe_transitions, order_facts, with_previous
+from caseload.operators.changes import dedupe_transitions, next_change_date, with_previous
 from caseload.operators.daily import USUAL_STATES
-from caseload.operators.intervals import open_intervals
 from caseload.operators.org import office_join, parent_join
 from caseload.plans.common import DEFAULT_AS_OF, intervals_from
 from caseload.sources import tables
@@ -30,7 +29,7 @@ def dedupe_status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def next_change_dates(spark: SparkSession, root: str) -> DataFrame:
     """Day of each change and of the seeker's next change (NULL if none or undated)."""
-    return (order_facts(_changes(spark, root))
+    return (next_change_date(_changes(spark, root))
             .select("change_id", "seeker_id", "start_date", "next_date"))
 
 
@@ -51,13 +50,15 @@ def transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def state_transition_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Share of moves from each state into each next state, over consecutive changes."""
-    changes = _changes(spark, root).join(_known(spark, root), "seeker_id", "left_semi")
-    pairs = (with_previous(changes, ["new_state"])
+    moves = (with_previous(_changes(spark, root), ["new_state"])
              .where(F.col("prev_exists") & F.col("prev_new_state").isNotNull()
                     & F.col("new_state").isNotNull())
-             .groupBy(F.col("prev_new_state").alias("from_state"),
+             .groupBy("seeker_id", F.col("prev_new_state").alias("from_state"),
                       F.col("new_state").alias("to_state"))
              .agg(F.count(F.lit(1)).alias("moves")))
+    # Known seekers are told apart by these few rows each, not by change rows.
+    pairs = (moves.join(_known(spark, root), "seeker_id", "left_semi")
+             .groupBy("from_state", "to_state").agg(F.sum("moves").alias("moves")))
     totals = pairs.groupBy("from_state").agg(F.sum("moves").alias("total"))
     return (pairs.join(totals, "from_state")
             .select("from_state", "to_state", "moves",
@@ -171,12 +172,12 @@ def seeker_state_counts_json(spark: SparkSession, root: str) -> DataFrame:
 
 def time_to_first_job_seeker(spark: SparkSession, root: str) -> DataFrame:
     """Days from a seeker's first draft to their first job_seeker entry."""
-    changes = (_changes(spark, root).join(_known(spark, root), "seeker_id", "left_semi")
-               .where(F.col("new_state").isin("draft", "job_seeker")))
+    changes = _changes(spark, root).where(F.col("new_state").isin("draft", "job_seeker"))
     per = (changes.groupBy("seeker_id")
            .agg(F.min(F.when(F.col("new_state") == "draft", to_day("ts"))).alias("draft_date"),
                 F.min(F.when(F.col("new_state") == "job_seeker", to_day("ts"))).alias("job_seeker_date")))
     return (per.where(F.col("draft_date").isNotNull() & F.col("job_seeker_date").isNotNull())
+            .join(_known(spark, root), "seeker_id", "left_semi")
             .select("seeker_id", "draft_date", "job_seeker_date",
                     F.datediff("job_seeker_date", "draft_date").cast("int").alias("days")))
 
@@ -218,8 +219,8 @@ def unit_ancestry(spark: SparkSession, root: str) -> DataFrame:
 
     All units climb together, one hop per round (an equi-join with the
     unit table); a unit stops at a parent that is NULL or unknown.  The
-    number of rounds is the tree's depth; more rounds than units means a
-    cycle, which fails the job.
+    number of rounds is the tree's depth; a unit that would come to a unit
+    on its path again is in a cycle, which fails the job.
     """
     units = tables.units(spark, root).select("unit_id", "name", "parent_id")
     known = units.select(F.col("unit_id").alias("_p"))
@@ -227,24 +228,21 @@ def unit_ancestry(spark: SparkSession, root: str) -> DataFrame:
            .select(F.col("unit_id").alias("_at"), F.col("name").alias("_at_name"),
                    F.col("_p").alias("_up")))
     state = hop.select(F.col("_at").alias("unit_id"), F.col("_at").alias("root_id"),
-                       F.lit(0).alias("depth"),
+                       F.lit(0).alias("depth"), F.array("_at").alias("ids"),
                        F.array(F.coalesce("_at_name", F.lit(""))).alias("names"),
                        F.col("_up").alias("next"))
-    limit = units.count()
-    for _ in range(limit + 1):
+    while True:
         climbing = state.where(F.col("next").isNotNull())
         if climbing.isEmpty():
             break
+        if not climbing.where(F.array_contains("ids", F.col("next"))).isEmpty():
+            raise ValueError("the unit tree has a cycle")
         moved = (climbing.join(hop, climbing.next == hop._at)
                  .select("unit_id", F.col("_at").alias("root_id"),
-                         (F.col("depth") + 1).alias("depth"),
+                         (F.col("depth") + 1).alias("depth"), F.concat("ids", F.array("_at")).alias("ids"),
                          F.concat(F.array(F.coalesce("_at_name", F.lit(""))), "names").alias("names"),
                          F.col("_up").alias("next")))
         state = state.where(F.col("next").isNull()).unionByName(moved).checkpoint()
-        if state.where(F.col("depth") > limit).limit(1).count():
-            raise ValueError("the unit tree has a cycle")
-    else:
-        raise ValueError("the unit tree has a cycle")
     return state.select("unit_id", "root_id", F.col("depth").cast("int"),
                         F.array_join("names", " / ").alias("path"))
 
@@ -279,26 +277,22 @@ def job_seeker_retention_cohorts(spark: SparkSession, root: str, as_of=DEFAULT_A
 
 
 def _lengths(spark, root, as_of):
-    iv = intervals_from(spark, root, as_of, keep_ts=True)
-    return iv, iv.where(F.col("start_date").isNotNull()).withColumn(
-        "length", F.datediff("next_date", "start_date"))
+    iv = intervals_from(spark, root, as_of, keep_last=True)
+    return iv.where(F.col("start_date").isNotNull()).withColumn("length", F.datediff("next_date", "start_date"))
 
 
 def stay_length_stats(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per state: number, mean and longest stay length, and how many are open."""
-    iv, stays = _lengths(spark, root, as_of)
-    open_ids = open_intervals(iv).select("change_id", F.lit(1).alias("_open"))
-    return (stays.join(open_ids, "change_id", "left")
-            .groupBy("state")
+    return (_lengths(spark, root, as_of).groupBy("state")
             .agg(F.count(F.lit(1)).alias("stays"),
                  F.avg("length").cast("double").alias("mean_days"),
                  F.max("length").cast("int").alias("max_days"),
-                 F.count("_open").alias("open_stays")))
+                 F.count_if("is_last").alias("open_stays")))
 
 
 def approx_stay_length_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Approximate median and 90th percentile of stay length per state."""
-    _, stays = _lengths(spark, root, as_of)
+    stays = _lengths(spark, root, as_of)
     q = F.percentile_approx("length", [0.5, 0.9], 10000)
     return (stays.groupBy("state")
             .agg(F.count(F.lit(1)).alias("stays"), q.alias("q"))
@@ -308,10 +302,9 @@ def approx_stay_length_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_A
 
 def long_open_stays(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Open job_seeker / pasiv / pause stays that began a year or more before as_of."""
-    iv = intervals_from(spark, root, as_of, keep_ts=True)
+    iv = intervals_from(spark, root, as_of, keep_last=True)
     a = F.to_date(F.lit(as_of))
-    opened = (open_intervals(iv)
-              .where(F.col("state").isin("job_seeker", "pasiv", "pause")
+    opened = (iv.where("is_last").where(F.col("state").isin("job_seeker", "pasiv", "pause")
                      & F.col("start_date").isNotNull()
                      & (F.col("start_date") <= F.date_sub(a, 365))))
     return (office_join(opened, tables.units(spark, root))

@@ -154,7 +154,7 @@ def intervals_incremental_refresh(spark: SparkSession, root: str, cutoff="2021-0
 
     if not ivs.versions(spark):
         early = raw.where(F.col("create_date") < F.to_timestamp_ntz(F.lit(cutoff)))
-        ivs.write(ivs.bucketed(open_ended_intervals(tables.project_history(early), seekers)), version=0)
+        ivs.write(ivs.bucketed(open_ended_intervals(tables.project_history(early), seekers).drop("is_last")), version=0)
         store.write_snapshot(marks(early), seen)
     changed = store.changed_keys(marks(raw), "seeker_id", seen)
     if not changed.isEmpty():

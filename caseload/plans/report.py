@@ -13,12 +13,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseload.functions.columns import blank_null, counts_object, day_label, json_count
-from caseload.operators.daily import (NEW_STATES, STOCK_STATES, daily_stock, day_events,
-                                      union_measures)
+from caseload.functions.columns import as_date, blank_null_names, counts_object, day_label, json_count, measure_key
+from caseload.operators.daily import NEW_STATES, STOCK_STATES, day_events
 from caseload.operators.org import office_join, scope_filter
 from caseload.plans.common import (DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START,
                                    intervals_from, units_from)
@@ -47,21 +46,27 @@ def measure_rows(intervals: DataFrame, units: DataFrame, start, end,
     join touches at most units x states x days rows.  The scope filter is
     applied to the raw names; NULL names then show as '' and merge with
     empty names.  The named events are partitioned once by the group, which
-    then serves the first-entry sums, the stock windows and the caller's
-    per-group pivot; a group holds at most days x states rows.
+    then serves the sums, the running stock and the caller's per-group
+    pivot; a group holds at most days x states rows.
     """
     group = list(group)
     events = day_events(intervals, start, end, NEW_STATES, STOCK_STATES)
-    named = scope_filter(office_join(events, units), offices, directorates)
-    named = (named.select(*[blank_null(g).alias(g) for g in group], "state", "kind", "day", "n")
-             .repartition(*[F.col(g) for g in group]))
-    firsts = (named.where(F.col("kind") == "new")
-              .groupBy("day", *group, "state").agg(F.sum("n").alias("n"))
-              .select("day", *group, F.concat(F.lit(new_prefix), "state").alias("measure"), "n"))
-    deltas = named.where(F.col("kind") == "stock").withColumnRenamed("n", "delta")
-    stock = (daily_stock(deltas, group + ["state"], end, partitioned=True)
-             .select("day", *group, F.concat(F.lit(stock_prefix), "state").alias("measure"), "n"))
-    return union_measures(firsts, stock)
+    named = blank_null_names(scope_filter(office_join(events, units), offices, directorates), group)
+    daily = (named.repartition(*[F.col(g) for g in group]).groupBy(*group, "state", "day")
+             .agg(F.sum("entries").alias("entries"), F.sum("delta").alias("delta")))
+    by_state = Window.partitionBy(*group, "state").orderBy("day")
+    running = F.sum("delta").over(by_state.rowsBetween(Window.unboundedPreceding, 0))
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_state), 1), as_date(end))
+    segments = daily.select("*", running.alias("stock"), until.alias("until")).where(F.col("day") <= as_date(end))
+
+    def row(day, prefix, n):
+        return F.struct(day.alias("day"), measure_key(prefix, "state").alias("measure"), F.col(n).alias("n"))
+
+    first = F.when(F.col("entries") != 0, F.array(row(F.col("day"), new_prefix, "entries"))).otherwise(F.array())
+    stock = F.when(F.col("stock") != 0, F.transform(
+        F.sequence("day", "until"), lambda d: row(d, stock_prefix, "stock"))).otherwise(F.array())
+    return (segments.select(*group, F.explode(F.concat(first, stock)).alias("m"))
+            .select("m.day", *group, "m.measure", "m.n"))
 
 
 def counts_wide(measures: DataFrame, keys, columns) -> DataFrame:

@@ -76,18 +76,14 @@ def _derived(spark: SparkSession, root: str) -> DataFrame:
 def derive_sheet_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every formula line of every sheet and month, recomputed; stored as a table."""
     path = store.store_path(spark, "derived_lines", root)
-    return store.replace_table(_derived(spark, root), path)
+    return store.replace_table(_derived(spark, root).select("sheet_id", "line_id", "period", "value"), path)
 
 
 def stale_formula_cells(spark: SparkSession, root: str) -> DataFrame:
     """Formula cells whose stored amount is NULL or off by more than 0.005."""
-    long = _long(spark, root).where("is_formula")
-    derived = _derived(spark, root).select("line_id", "period", F.col("value").alias("derived"))
-    both = long.join(derived, ["line_id", "period"])
-    return (both.where(F.col("value").isNull()
-                       | (F.abs(F.col("value") - F.col("derived")) > 0.005))
-            .select("sheet_id", "line_id", "code", "period", F.col("value").alias("stored"),
-                    "derived"))
+    return (_derived(spark, root).where("is_formula")
+            .where(F.col("stored").isNull() | (F.abs(F.col("stored") - F.col("value")) > 0.005))
+            .select("sheet_id", "line_id", "code", "period", "stored", F.col("value").alias("derived")))
 
 
 def sheet_line_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -110,9 +106,7 @@ def company_payroll_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly gross and net pay per company and year from recomputed done sheets."""
     sheets = (tables.read_table(spark, root, "payslip_sheets")
               .where(F.col("state") == "done").select("sheet_id", "company_id", "year"))
-    derived = _derived(spark, root)
-    codes = _lines(spark, root).select("line_id", "code")
-    amounts = (derived.join(codes, "line_id")
+    amounts = (_derived(spark, root)
                .where(F.col("code").isin("GROSS", "NET_PAY"))
                .groupBy("sheet_id", "period")
                .agg(F.sum(F.when(F.col("code") == "GROSS", F.coalesce("value", F.lit(0.0))))
@@ -135,9 +129,7 @@ def payslip_code_year_totals(spark: SparkSession, root: str) -> DataFrame:
     months of every line with that code, formula lines recomputed, NULL
     as 0.
     """
-    derived = _derived(spark, root)
-    codes = _lines(spark, root).select("line_id", "code")
-    return (derived.join(codes, "line_id")
+    return (_derived(spark, root)
             .groupBy("sheet_id", "code")
             .agg(F.sum(F.coalesce("value", F.lit(0.0))).cast("double").alias("year_total"),
                  F.countDistinct("line_id").alias("lines")))

@@ -57,11 +57,11 @@ def seeker_days_in_state(spark: SparkSession, root: str, start=DEFAULT_START, en
                                                     "unit_id", "day")
 
 
-def _office_stock(spark, root, as_of, start, end, states, keep_zero=False):
+def _office_stock(spark, root, as_of, start, end, states, **days):
     iv = intervals_from(spark, root, as_of)
     deltas = _named(stock_deltas(iv, start, end, states), units_from(spark, root), True)
     segs = stock_segments(deltas, ["office", "state"])
-    return segs, expand_segments(segs, ["office", "state"], end, keep_zero=keep_zero)
+    return segs, expand_segments(segs, ["office", "state"], end, **days)
 
 
 def office_state_stock_wide(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
@@ -85,8 +85,7 @@ def monthly_first_entries(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 def month_end_stock(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                     first=HISTORY_FIRST_DAY, last=HISTORY_LAST_DAY) -> DataFrame:
     """Stock of job_seeker, pasiv and pause on each month's last day, per office."""
-    _, daily = _office_stock(spark, root, as_of, first, last, STOCK_STATES)
-    ends = daily.where(F.col("day") == F.last_day("day"))
+    _, ends = _office_stock(spark, root, as_of, first, last, STOCK_STATES, month_ends=True)
     cols = [F.coalesce(F.sum(F.when(F.col("state") == s, F.col("n"))), F.lit(0))
             .cast("bigint").alias(f"stock_{s}") for s in STOCK_STATES]
     return ends.groupBy(month_label("day").alias("month"), "office").agg(*cols)

@@ -35,7 +35,7 @@ BUCKETS = 64
 
 # Layout tag of stored tables; a change of layout starts new tables rather
 # than reading ones written in an older layout.
-LAYOUT = "l5"
+LAYOUT = "l6"
 
 
 def source_key(root: str) -> str:
@@ -92,17 +92,17 @@ def versions(spark: SparkSession, path: str, prefix: str = "v") -> dict[int, str
 
 
 def write_version(df: DataFrame, path: str, number: int, prefix: str = "v",
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, tag: str = "") -> str:
     """Write ``df`` as version ``number`` unless that version is committed.
 
-    The rows go to a fresh attempt folder (never an existing one); returns
-    the committed folder of the version.
+    The rows go to a fresh attempt folder (never an existing one), whose
+    name ends in ``tag``; returns the committed folder of the version.
     """
     spark = df.sparkSession
     done = versions(spark, path, prefix).get(number)
     if done:
         return done
-    folder = f"{path.rstrip('/')}/{prefix}{number:020d}-{uuid.uuid4().hex[:12]}"
+    folder = f"{path.rstrip('/')}/{prefix}{number:020d}-{uuid.uuid4().hex[:12]}{tag}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -163,6 +163,17 @@ def _bucket_folders(spark: SparkSession, folder: str) -> dict[int, str]:
             for n in _subfolders(spark, folder) if n.startswith("bucket=")}
 
 
+def _bucket_tag(buckets: list[int]) -> str:
+    """The set of buckets a version replaces, as the end of its folder's name."""
+    return f"-{sum(1 << b for b in set(buckets)):x}"
+
+
+def _replaced_buckets(folder: str) -> list[int]:
+    parts = folder.rsplit("/", 1)[-1].split("-")
+    mask = int(parts[2], 16) if len(parts) > 2 else 0
+    return [b for b in range(mask.bit_length()) if mask >> b & 1]
+
+
 def _read_folders(spark: SparkSession, folders: list[str], schema) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
@@ -174,6 +185,8 @@ class BucketedStore:
 
     A change rewrites only the buckets it touches, as a new version;
     reading takes, per bucket, the newest committed version that has it.
+    The name of a version's folder says which buckets it replaces, so one
+    that lost its last row is empty from then on.
     ``before`` reads the table as it was before a version, which lets a
     replayed step see exactly the input it saw the first time.
     """
@@ -194,6 +207,8 @@ class BucketedStore:
         for number, folder in versions(spark, self.path).items():
             if before is not None and number >= before:
                 break
+            for bucket in _replaced_buckets(folder):
+                newest.pop(bucket, None)
             newest.update(_bucket_folders(spark, folder))
         return newest
 
@@ -211,14 +226,14 @@ class BucketedStore:
                       if wanted is None or b in wanted)
         return _read_folders(spark, dirs, schema)
 
-    def write(self, rows: DataFrame, version: int | None = None) -> int:
+    def write(self, rows: DataFrame, version: int | None = None, replaced: list[int] = ()) -> int:
         """Commit ``rows`` (complete content of each bucket they touch) as a version.
 
-        ``rows`` must carry the ``bucket`` column.  A committed version is
-        left as it is.
+        ``rows`` must carry the ``bucket`` column; buckets in ``replaced``
+        that they lack become empty.  A committed version is left as it is.
         """
         version = time.time_ns() if version is None else version
-        write_version(rows, self.path, version, "v", ["bucket"])
+        write_version(rows, self.path, version, "v", ["bucket"], _bucket_tag(replaced))
         return version
 
     def replace_keys(self, spark: SparkSession, new_rows: DataFrame, touched: DataFrame,
@@ -233,7 +248,7 @@ class BucketedStore:
         current = self.read(spark, schema, before, buckets)
         kept = self.bucketed(current.join(keys, self.key, "left_anti"))
         content = self.bucketed(new_rows.select(*schema.fieldNames())).unionByName(kept)
-        return self.write(content, version)
+        return self.write(content, version, buckets)
 
 
 class AppendLog:

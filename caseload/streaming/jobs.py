@@ -16,6 +16,8 @@ from caseload.session import work_dir
 from caseload.sources import schemas, store, tables
 
 MEASURE_SCHEMA = schemas.REPORT_COUNTS
+#: Version numbers left free between two batches for rebuilds of changed sheets.
+REBUILDS = 1_000_000_000
 
 
 def checkpoint_location(spark: SparkSession, name: str, root: str) -> str:
@@ -102,18 +104,26 @@ def sheet_edits_stream(spark: SparkSession, root: str,
     those sheets' buckets, so the latest edit of a
     cell wins whatever order edits arrive in.  Only buckets of touched
     sheets are rewritten, as a version numbered by the batch id; sheets no
-    edit touches keep their stored amounts.
+    edit touches keep their stored amounts.  Before the stream starts,
+    sheets whose lines were added, changed or removed since the last run are
+    rebuilt with the edits logged so far; the versions of such rebuilds lie
+    between those of the batches around them.
     """
     lines = tables.read_table(spark, root, "payslip_lines")
     cell_schema = schemas.SHEET_CELLS
     edit_log = store.AppendLog(store.store_path(spark, "edits_log", root), key="sheet_id")
     cells = store.BucketedStore(store.store_path(spark, "lines_streamed", root), "sheet_id")
-    if not cells.versions(spark):
-        seed = (sheet_ops.lines_long(lines)
-                .select("sheet_id", "line_id", "period", "value", F.lit(False).alias("recomputed")))
-        cells.write(cells.bucketed(seed), version=0)
+    seen = store.store_path(spark, "lines_streamed_seen", root)
+    marks = store.key_marks(lines, "sheet_id")
+    changed = store.changed_keys(marks, "sheet_id", seen)
+    if not changed.isEmpty():
+        logged = edit_log.read(spark, schemas.LINE_EDITS).join(changed, "sheet_id", "left_semi")
+        fresh = sheet_ops.refresh_changed_sheets(lines.join(changed, "sheet_id", "left_semi"), logged)
+        cells.replace_keys(spark, fresh, changed, cell_schema, version=max(cells.versions(spark), default=-1) + 1)
+        store.write_snapshot(marks, seen)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        version = (batch_id + 1) * REBUILDS
         edit_log.append(batch.dropDuplicates(["edit_id"]), batch_id)
         touched = sheet_ops.latest_edits(batch, lines).select("sheet_id").distinct()
         edits = edit_log.read(spark, schemas.LINE_EDITS, upto=batch_id,
@@ -122,7 +132,7 @@ def sheet_edits_stream(spark: SparkSession, root: str,
         fresh = (sheet_ops.refresh_changed_sheets(lines.join(touched, "sheet_id", "left_semi"), edits)
                  .withColumn("recomputed", F.lit(True)))
         cells.replace_keys(spark, fresh, touched, cell_schema,
-                           version=batch_id + 1, before=batch_id + 1)
+                           version=version, before=version)
 
     query = (table_stream(spark, root, "line_edits", max_files_per_trigger).writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint_location(spark, "edits_stream", root))
