@@ -7,11 +7,15 @@ import shutil
 from datetime import timedelta
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from caseload.plans import loads, sheets
+from caseload.operators.sheets import refresh_changed_sheets
+from caseload.plans import history, loads, sheets
+from caseload.sources import store
 from caseload.sources.tables import SchemaMismatch
+from caseload.streaming import jobs as streams
 from tests.compare import assert_same
 
 
@@ -85,3 +89,37 @@ def test_intervals_are_stored_and_published_as_a_view(spark, small_dir):
                           "WHERE next_date = DATE '2022-01-02'").first()[0]
     assert open_ends > 0
     assert spark.sql("SELECT count(*) FROM intervals_under_test").first()[0] == stored.count()
+
+
+def test_a_bucket_without_rows_left_is_empty(spark, tmp_path):
+    table = store.BucketedStore(str(tmp_path / "table"), "k")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    table.replace_keys(spark, rows, rows, rows.schema, version=1)
+    table.replace_keys(spark, rows.where("k = 3"), rows.where("k = 1"), rows.schema, version=2)
+    assert [tuple(r) for r in table.read(spark, rows.schema).collect()] == [(2, "b")]
+    assert table.read(spark, rows.schema, before=2).count() == 2
+
+
+def test_a_cycle_of_units_fails(spark, small_dir, tmp_path):
+    root = _copy(small_dir, tmp_path)
+    path = os.path.join(root, "units.parquet")
+    units = pq.read_table(path)
+    loop = [units.slice(0, 1).to_pylist()[0] | {"unit_id": a, "parent_id": b} for a, b in ((901, 902), (902, 901))]
+    pq.write_table(pa.concat_tables([units, pa.Table.from_pylist(loop, units.schema)]), path)
+    with pytest.raises(ValueError, match="cycle"):
+        history.unit_ancestry(spark, root)
+
+
+def test_edit_stream_follows_new_lines(spark, small_dir, tmp_path):
+    root = _copy(small_dir, tmp_path)
+    for table in ("payslip_lines", "line_edits"):
+        path = os.path.join(root, f"{table}.parquet")
+        rows = pq.read_table(path)
+        few = pq.read_table(os.path.join(small_dir, "line_edits.parquet"))["sheet_id"].unique()[:3]
+        pq.write_table(rows.filter(pc.is_in(rows["sheet_id"], few)), path)
+    before = streams.sheet_edits_stream(spark, root).count()
+    _add_row(root, "payslip_lines", "line_id")
+    after = streams.sheet_edits_stream(spark, root).collect()
+    lines, edits = (spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("payslip_lines", "line_edits"))
+    assert len(after) == before + 12
+    assert_same(after, refresh_changed_sheets(lines, edits).select("sheet_id", "line_id", "period", "value").collect())
