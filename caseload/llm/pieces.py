@@ -41,7 +41,7 @@ class Pieces:
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         if proto.trainer_spec.model_type != 2 or not proto.trainer_spec.byte_fallback or proto.normalizer_spec.name != "identity":
             raise ValueError("the model has to be BPE with byte fallback and identity normalisation")
-        self.ids = {p.piece: (k,) for k, p in enumerate(proto.pieces) if p.type == 1}
+        self.ids = {p.piece: k for k, p in enumerate(proto.pieces) if p.type == 1}
         self.turn = {p.piece: -p.score for p in proto.pieces if p.type == 1}  # when a piece is merged
         self.byte_ids = {int(p.piece[3:5], 16): k for k, p in enumerate(proto.pieces) if p.type == 6}
         sizes = {}
@@ -84,17 +84,17 @@ class Pieces:
             else:  # of equal pairs the left one goes first, so one at the seam comes before this merge
                 until, right = b + 0.5, self.halves(right)[0]
 
-    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+    def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; ``words`` are distinct and sorted."""
         sizes, known, whole, apart, short = self.sizes.get, self.ids, self.whole, self.apart, (2, 1)
-        out, before, last, paths = [], "", [""], [()]  # last piece and ids of the first i letters
+        out, before, last = [], "", [""]  # last[i]: last piece of the first i letters
         for word in words:
             same = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 same += 1
-            del last[same + 1:], paths[same + 1:]
+            del last[same + 1:]
             for end in range(same + 1, len(word) + 1):
                 for size in sizes(word[end - 3:end] if end > 3 else word[:end], short):
                     start = end - size
@@ -103,10 +103,17 @@ class Pieces:
                     piece = word[start:end]
                     if (size == 1 or piece in whole) and (not start or apart(last[start], piece)):
                         last.append(piece)
-                        paths.append(paths[start] + (known[piece] if piece in known else self.spelled(piece)))
                         break
-            before = word
-            out.append(paths[-1])
+            before, end, ids = word, len(word), []
+            while end:
+                piece = last[end]
+                if piece in known:
+                    ids.append(known[piece])
+                else:
+                    ids += self.spelled(piece)[::-1]
+                end -= len(piece)
+            ids.reverse()
+            out.append(ids)
         return out
 
     def spelled(self, letter: str) -> tuple[int, ...]:

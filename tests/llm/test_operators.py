@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -123,6 +124,19 @@ def test_pieces_equal_the_library_and_decode(documents):
     assert Counter((r.doc_id, r.text) for r in back) == Counter((r.doc_id, r.text) for r in got)
 
 
+def test_memory_for_pieces_follows_the_length_of_a_word():
+    pytest.importorskip("sentencepiece")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        vocabulary = pieces.Pieces(file.read())
+    word = "".join(RANDOM.choices("abcXYZ019+/", k=20_000))
+    tracemalloc.start()
+    ids = vocabulary.encode_words([word])[0]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert b"".join(vocabulary.values[k].as_py() for k in ids).decode() == word
+    assert most < 100 << 20
+
+
 def test_languages_of_held_out_texts(spark, small_dir, documents):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     field = language_id.fit(docs.where(~language_id.held_out()))
