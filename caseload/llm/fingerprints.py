@@ -2,11 +2,11 @@
 
 The lexicon holds the terms that occur in a chosen share of all documents:
 neither the commonest words, which every text has, nor the rarest, which
-one edit changes.  For each of several seeds the lexicon is thinned out at
-random into nested subsets.  A text uses the sparsest subset that still
-holds one of its terms, so after sorting its distinct terms one remains:
-the one with the lowest seeded hash.  Each seed gives one part of the
-fingerprint, and the share of equal parts says how alike two texts are.
+one edit changes.  Each of several seeds has a fixed random subset of the
+lexicon, from all of it down to one term in 128.  All distinct terms that a
+text has in a subset are hashed into one part of the fingerprint.  A dense
+subset tells apart texts that differ in any term; a sparse one outlasts
+edits of long texts.  The share of equal parts says how alike two texts are.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from caseload.llm.common import broadcast_if_small, read_table, stored
 
-SUBSETS = 32
+SUBSETS, _OF_ONE_SIZE = 32, 4
 #: Shares of documents between which a term counts.  At most (terms of an average text) / LEAST terms qualify.
 LEAST, MOST = 1 / 2000, 1 / 2
 _DIGITS = 4
@@ -34,21 +34,28 @@ def lexicon(docs: DataFrame, least: float = LEAST, most: float = MOST) -> DataFr
 
 
 def fingerprints(texts: DataFrame, text: str, terms: DataFrame) -> DataFrame:
-    """The columns of ``texts`` but for ``text``, and ``fingerprint``; equal rows become one.
+    """The columns of ``texts`` but for ``text``, which tell its rows apart, and ``fingerprint``.
 
     ``terms`` comes from ``lexicon``: it is broadcast, as its size is bounded
-    by the terms of an average text over the least share.  A text without
-    such terms (empty and NULL ones too) is fingerprinted by its own hash.
+    by the terms of an average text over the least share.  A part without
+    terms takes those of the whole lexicon, and a text without any (empty and
+    NULL ones too) its own hash.
+    The hashes of the terms are joined by exclusive or, so a set of terms has
+    one hash in whatever order they come, and nothing has to be sorted.
     """
     keys = [c for c in texts.columns if c != text]
     whole = F.xxhash64(F.coalesce(text, F.lit("")))
-    words = (texts.select(*keys, whole.alias("_whole"), F.explode_outer(_terms(text)).alias("_word"))
+    words = (texts.select(*keys, whole.alias("_whole"), F.explode_outer(F.array_distinct(_terms(text))).alias("_word"))
              .withColumn("term", F.xxhash64("_word")).join(F.broadcast(terms), "term", "left"))
-    lowest = [F.min(F.when(F.col("kept"), F.xxhash64("term", F.lit(seed)))).alias(f"_{seed}")
-              for seed in range(SUBSETS)]
-    parts = [F.substring(F.lpad(F.hex(F.coalesce(f"_{seed}", F.xxhash64("_whole", F.lit(seed)))), 16, "0"), 17 - _DIGITS, _DIGITS)
+
+    def joined(seed: int) -> Column:
+        value = F.xxhash64("term", F.lit(seed))
+        return F.bit_xor(F.when(F.col("kept") & (value.bitwiseAND((1 << seed // _OF_ONE_SIZE) - 1) == 0), value))
+
+    parts = [F.substring(F.lpad(F.hex(F.xxhash64(F.coalesce(f"_{seed}", "_0", "_whole"), F.lit(seed))), 16, "0"), 17 - _DIGITS, _DIGITS)
              for seed in range(SUBSETS)]
-    return words.groupBy(*keys, "_whole").agg(*lowest).select(*keys, F.concat(*parts).alias("fingerprint"))
+    return (words.groupBy(*keys, "_whole").agg(*[joined(seed).alias(f"_{seed}") for seed in range(SUBSETS)])
+            .select(*keys, F.concat(*parts).alias("fingerprint")))
 
 
 def likeness(a: str, b: str) -> Column:

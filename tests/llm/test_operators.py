@@ -100,6 +100,17 @@ def test_fingerprints(documents):
     assert len({r.fingerprint for r in got if r.doc_id == 6}) == 1
 
 
+def test_each_term_counts_in_fingerprints(documents):
+    names = [f"w{k}" for k in range(300)]
+    rows = [(0, " ".join(names)), (1, " ".join(reversed(names * 2)))] + [(2 + k, " ".join(names[:k] + names[k + 1:])) for k in range(300)]
+    terms = fingerprints.lexicon(documents(rows), most=1)
+    got = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(documents(rows), "text", terms).collect()}
+    assert got[0] == got[1]
+    assert len(set(got.values())) == 301
+    alike = [sum(a == b for a, b in zip(*(re.findall("....", x) for x in (got[0], got[k])))) for k in range(2, 302)]
+    assert min(alike) > 0 and sum(alike) > 20 * 300
+
+
 def test_top_matches_equal_brute_force(spark):
     rows = [(i, [float(RANDOM.randint(-9, 9)) for _ in range(4)]) for i in range(300)] + [(i, [1.0, 2.0, 3.0, 4.0]) for i in range(300, 330)]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
