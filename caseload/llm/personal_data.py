@@ -5,7 +5,7 @@ the base spans, which always count.  Wide patterns propose more: unusual
 separators, missing country codes, addresses written to escape filters.
 Gradient-boosted trees, trained on how strict candidates fared in their
 checks, rate every wide candidate by format and context.  Those above the
-threshold of their kind, calibrated on candidates the trees have not seen,
+threshold of their kind, calibrated on all candidates kept from the trees,
 are added where they overlap no base span.
 """
 
@@ -34,7 +34,7 @@ WIDE = {
     "card": r"(?<![0-9])[0-9]{4}(?:[ ._/-]{1,3}+[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9.(+])(?:\(0[0-9]{1,4}\)|00?[1-9][0-9]{1,4})[ ./-]{1,2}+[0-9](?:[ -]?[0-9]){4,9}+(?![0-9.])",
 }
-#: Candidates for training and calibration at most, and the precision that a threshold must reach.
+#: Candidates for training, about as many at most, and the precision that a threshold must reach.
 SAMPLE, PRECISION = 20_000, 0.98
 _FEATURES = ["kind_no", "n_chars", "n_digits", "n_letters", "n_groups", "n_signs", "longest_part", "luhn", "octets",
              "digit_near", "letter_near", "contact_word", "card_word"]
@@ -98,26 +98,31 @@ def _with_features(found: DataFrame) -> DataFrame:
 
 
 def _rated(found: DataFrame) -> DataFrame:
-    """Wide candidates that the trees accept, judged by thresholds of their kinds."""
-    known = found.where("strict").orderBy(F.xxhash64("match", "left"), "row", "start").limit(SAMPLE)
+    """Wide candidates that the trees accept, judged by thresholds of their kinds.
+
+    The trees learn from a sample in which each kind has valid and invalid
+    candidates, if there are any; the thresholds count every held-out one.
+    """
     held = F.pmod(F.xxhash64("match"), F.lit(3)) == 0  # equal matches stay on one side
-    known = stored(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-        known.withColumn("label", F.col("valid").cast("double"))).select("kind_no", "label", "features",
-                                                                         held.alias("held")), "labelled-spans")
-    train = known.where("not held")
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    known = found.where("strict").withColumns({"held": held, "label": F.col("valid").cast("double")})
+    rest = known.where("not held")
+    sizes = rest.groupBy("kind_no", "label").agg(F.count(F.lit(1)).alias("n"))
+    drawn = F.pmod(F.xxhash64("row", "start", "match"), F.col("n")) < SAMPLE // (2 * len(KINDS))
+    train = stored(assembler.transform(rest.join(F.broadcast(sizes), ["kind_no", "label"]).where(drawn)).select("label", "features"),
+                   "labelled-spans")
     if train.select("label").distinct().count() < 2:
         return found.where("false")
     trees = GBTClassifier(maxIter=8, maxDepth=4, maxBins=16, seed=7).fit(train)
 
     def rate(rows: DataFrame) -> DataFrame:
-        return trees.transform(rows).withColumn("rate", F.floor(vector_to_array("probability")[1] * 50))
+        return trees.transform(assembler.transform(rows)).withColumn("rate", F.floor(vector_to_array("probability")[1] * 50))
 
     bins = rate(known.where("held")).groupBy("kind_no", "rate").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("good"))
     above = Window.partitionBy("kind_no").orderBy(F.desc("rate"))
     limits = (bins.withColumn("precision", F.sum("good").over(above) / F.sum("n").over(above))
               .where(F.col("precision") >= PRECISION).groupBy("kind_no").agg(F.min("rate").alias("limit")))
-    wide = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(found.where("not strict"))
-    return rate(wide).join(F.broadcast(limits), "kind_no").where("rate >= limit").select(*found.columns)
+    return rate(found.where("not strict")).join(F.broadcast(limits), "kind_no").where("rate >= limit").select(*found.columns)
 
 
 def personal_spans(docs: DataFrame, key: Column) -> DataFrame:

@@ -54,6 +54,14 @@ def test_redaction_keeps_the_rest(documents):
     assert got == {1: ("ask <EMAIL>, now", 5), 2: (None, 6), 3: ("nothing here", 7)}
 
 
+def test_rare_kinds_get_thresholds_from_all_candidates(documents, monkeypatch):
+    monkeypatch.setattr(pii, "SAMPLE", 160)
+    phones = [(k, f"call +44 20 7946 {1000 + k} or +1 {k % 90 + 10}") for k in range(3000)]
+    addresses = [(5000 + k, f"at 10.20.{k}.{k + 1} not 10.20.{k + 300}.{k + 1}") for k in range(100)]
+    spans = pii.personal_spans(documents(phones + addresses + [(9000, "at 10[.]20[.]33[.]44 now")]), F.col("doc_id"))
+    assert [(r.kind_no, r.start, r.end) for r in spans.where("not base and row = 9000").collect()] == [(1, 3, 20)]
+
+
 def test_no_documents(documents):
     assert pii.redacted(documents([])).count() == 0
 
