@@ -94,8 +94,13 @@ def _bitmap(members: np.ndarray) -> tuple[int, bytes]:
     return width, np.packbits(bits).tobytes()
 
 
+def row_key() -> Column:
+    """Names a row also where ids repeat or are missing; rows with one key are copies of each other."""
+    return F.xxhash64("doc_id", "text")
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (hash of the set), its bitmap (``width``, ``bits``) and ``first``,
+    """``doc_id``, ``row`` (its key), ``n_shingles``, ``node`` (hash of the set), its bitmap (``width``, ``bits``) and ``first``,
     the shingles of which a match has to share one."""
     ranks = shingle_order(docs)
     least, of = LINK
@@ -114,11 +119,11 @@ def signatures(docs: DataFrame) -> DataFrame:
                                              pa.array(value[first].view(np.int64)))
             width, bits = zip(*map(_bitmap, np.split(value, begins[1:])))
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(n), pa.array(node, mask=n == 0), pa.array(width, pa.int32()), pa.array(bits), lists],
-                names=["doc_id", "n_shingles", "node", "width", "bits", "first"])
+                [part["doc_id"], part["row"], pa.array(n), pa.array(node, mask=n == 0), pa.array(width, pa.int32()), pa.array(bits), lists],
+                names=["doc_id", "row", "n_shingles", "node", "width", "bits", "first"])
 
-    return stored(docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, node long, width int, bits binary, first array<long>"), "signatures")
+    return stored(docs.select("doc_id", row_key().alias("row"), "text").mapInArrow(
+        sign, "doc_id long, row long, n_shingles long, node long, width int, bits binary, first array<long>"), "signatures")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -147,18 +152,17 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _members(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and its sorted shingles (``members``), from the document that stands for it."""
+    """``node`` and its sorted shingles (``members``), from the row that stands for it."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             doc, value = shingles(part["text"])
             n = np.bincount(doc, minlength=part.num_rows)
             members = [m.tobytes() for m in np.split(value, np.cumsum(n)[:-1])]
-            same = _nodes(value, n) == part["node"].to_numpy()  # another row may have the same id
-            yield pa.RecordBatch.from_arrays([part["node"], pa.array(members, pa.binary())],
-                                             names=["node", "members"]).filter(pa.array(same))
+            yield pa.RecordBatch.from_arrays([part["node"], pa.array(members, pa.binary())], names=["node", "members"])
 
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(stored(nodes, "compared")), "doc_id")
-    return stored(texts.select("node", "text").mapInArrow(build, "node long, members binary"), "members")
+    texts = docs.select(row_key().alias("row"), "text").join(broadcast_if_small(stored(nodes, "compared")), "row")
+    members = stored(texts.select("node", "text").mapInArrow(build, "node long, members binary"), "members")
+    return members.dropDuplicates(["node"])  # the row may be there several times
 
 
 def _may_link(overlap: Column | np.ndarray, a, b):
@@ -199,7 +203,7 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     near = stored(pairs.join(side(sets, "a", *light), "a").join(side(sets, "b", *light), "b").mapInArrow(
         bound, "a long, b long"), "near-pairs")
     both = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-    full = _members(docs, sets.select("node", "doc_id").join(both, "node"))
+    full = _members(docs, sets.select("node", "row").join(both, "node"))
     return near.join(side(full, "a", "members"), "a").join(side(full, "b", "members"), "b").mapInArrow(
         decide, "a long, b long").distinct()
 
@@ -214,7 +218,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     met = signed.where("node is not null").select("node", F.col("n_shingles").alias("n"), F.explode("first").alias("shingle"))
     shared = met.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("shingle")
     met = stored(met.join(shared, "shingle").distinct(), "shared-shingles")
-    one = F.min(F.struct("doc_id", F.col("n_shingles").alias("n"), "width", "bits")).alias("one")
+    one = F.min(F.struct("row", F.col("n_shingles").alias("n"), "width", "bits")).alias("one")
     sets = stored(signed.where("node is not null").groupBy("node").agg(one).select("node", "one.*"), "sets")
     links, groups = None, None
 

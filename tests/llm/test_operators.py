@@ -65,6 +65,13 @@ def test_similar_groups_equal_brute_force(documents):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == Counter((i, len(sets[i]), least[i]) for i, _ in ROWS)
 
 
+def test_copies_without_id_keep_links(documents):
+    near = BASE.rsplit(" ", 3)[0]
+    rows = [(1, BASE), (None, BASE), (None, BASE), (2, near), (None, near), (3, text(90))]
+    got = similarity_join.similar_groups(documents(rows)).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == Counter({(1, 1): 1, (2, 1): 1, (None, 1): 3, (3, 3): 1})
+
+
 def test_repeats_equal_brute_force(documents):
     data = [(i, (t or "").encode()) for i, t in ROWS]
     seen = Counter(d[k:k + 200] for _, d in data for k in range(len(d) - 199))
