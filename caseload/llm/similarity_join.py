@@ -208,8 +208,9 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
         decide, "a long, b long").distinct()
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links; one row for each row.
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``row``, ``n_shingles``, and of the row's group the smallest id (``least``) and the key of
+    the row that has it (``first``); one row for each row.
 
     NULL and empty texts have no shingles and are linked with nothing.
     Equal sets are linked without being compared.
@@ -246,18 +247,29 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         links = new if links is None else links.unionByName(new)
         groups = components(links)
 
-    named = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    first = named.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
-    return named.join(first, "label", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    named = signed.select("doc_id", "row", "n_shingles", "node").join(groups, "node", "left").withColumn(
+        "label", F.coalesce("component", "node"))
+    first = named.where("label is not null").groupBy("label").agg(
+        F.min("doc_id").alias("least"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
+    return named.join(first, "label", "left").select("doc_id", "row", "n_shingles", "least", "first")
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links; one row for each row."""
+    return _grouped(docs).select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id.
+    """``docs`` with one row of each group: the one with the smallest id, or any if none has an id.
 
-    Rows that share an id count as one document; rows without an id all stay.
+    Of rows with the same id and text one stays.  Texts without words are in no group and all stay.
     """
-    gone = similar_groups(docs).groupBy("doc_id").agg(F.min("component_id").alias("least")).where("least < doc_id")
-    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _grouped(docs).where("first is not null").groupBy("row").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("n"))
+    copies = stored(rows.where("row <> first or n > 1").select(F.col("row").alias("_row"), (F.col("row") == F.col("first")).alias("stays")),
+                    "copies")
+    keyed = docs.withColumn("_row", row_key())
+    once = keyed.join(copies.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(copies, "_row", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

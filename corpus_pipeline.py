@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop near copies: of each group of similar texts the one with the smallest id stays."""
+    """Drop near copies: of each group of similar texts the row with the smallest id stays."""
     return similarity_join.without_copies(docs)
 
 

@@ -72,6 +72,13 @@ def test_copies_without_id_keep_links(documents):
     assert Counter((r.doc_id, r.component_id) for r in got) == Counter({(1, 1): 1, (2, 1): 1, (None, 1): 3, (3, 3): 1})
 
 
+def test_one_row_of_each_group_stays(documents):
+    clean, near = text(90), BASE.rsplit(" ", 3)[0]
+    rows = [(1, BASE), (1, BASE), (None, BASE), (2, near), (2, clean), (4, ""), (None, PASSAGE), (None, PASSAGE)]
+    got = similarity_join.without_copies(documents(rows)).collect()
+    assert Counter(map(tuple, got)) == Counter([(1, BASE), (2, clean), (4, ""), (None, PASSAGE)])
+
+
 def test_repeats_equal_brute_force(documents):
     data = [(i, (t or "").encode()) for i, t in ROWS]
     seen = Counter(d[k:k + 200] for _, d in data for k in range(len(d) - 199))
