@@ -59,6 +59,15 @@ class _Text:
             return np.zeros((0, weights.shape[1]), weights.dtype)
         return weights[self.word] + np.add.reduceat(sum(weights[s] for s in self.slots), self.starts, axis=0)
 
+    def known(self, weights: np.ndarray) -> np.ndarray:
+        """Share of each distinct word's n-grams that have weights."""
+        if not len(self.starts):
+            return np.zeros(0)
+        seen = weights.any(axis=1)
+        found, every = (np.add.reduceat(sum(x.astype(np.int64) for x in each), self.starts)
+                        for each in ([seen[s] for s in self.slots], [s > 0 for s in self.slots]))
+        return found / every
+
     def gradient(self, by_word: np.ndarray) -> np.ndarray:
         spread = np.repeat(by_word, self.sizes, axis=0)
         columns = [np.bincount(self.word, by_word[:, k], SLOTS) + sum(np.bincount(s, spread[:, k], SLOTS) for s in self.slots)
@@ -109,15 +118,17 @@ class LanguageField:
     def __init__(self, labels: list[str], weights: np.ndarray, moves: np.ndarray):
         self.labels, self.weights, self.moves = labels, weights, moves
 
-    def shares(self, texts: pa.Array) -> np.ndarray:
-        """Expected share of each language among the words of each text; 0 for texts without words."""
+    def shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Expected share of each language among the words of each text, and how much of the words is known
+        from any language, 0 to 1; all are 0 for texts without words."""
         text = _Text(texts)
         lengths = np.bincount(text.doc, minlength=len(texts))
         if not len(text.doc):
-            return np.zeros((len(texts), len(self.labels)))
+            return np.zeros((len(texts), len(self.labels))), np.zeros(len(texts))
         each, _ = forward_backward(text.scores(self.weights)[text.code], lengths, self.moves)
         sums = np.stack([np.bincount(text.doc, each[:, k], len(texts)) for k in range(len(self.labels))], axis=1)
-        return sums / np.maximum(lengths, 1)[:, None]
+        known = np.bincount(text.doc, text.known(self.weights)[text.code], len(texts))
+        return sums / np.maximum(lengths, 1)[:, None], known / np.maximum(lengths, 1)
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageField:
@@ -159,28 +170,31 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageField:
 
 
 def with_language(docs: DataFrame, field: LanguageField, texts_at_once: int = 1500) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the expected share of its words in that language.
+    """``docs`` with ``lang_pred``, ``score``, the expected share of its words in that language, and ``known``,
+    how much of its words was seen in any language.
 
     Texts that are NULL or have no letter are ``und`` with score 0, and so
-    is every text if nothing was learned.
+    is every text if nothing was learned.  ``known`` is NULL without letters,
+    and 1 for lettered texts if nothing was learned.
     """
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    columns = [c for c in docs.columns if c not in ("lang_pred", "score", "known")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, texts_at_once) for k in range(0, batch.num_rows, texts_at_once)):
                 texts = part["_read"]
                 lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-                shares = field.shares(texts) if field.labels else np.zeros((len(texts), 1))
+                shares, known = field.shares(texts) if field.labels else (np.zeros((len(texts), 1)), np.ones(len(texts)))
+                known = pa.array(known, pa.float64(), mask=~lettered)
                 lettered &= shares.any(axis=1)
                 names = np.array(field.labels or ["und"], object)[shares.argmax(axis=1)]
                 kept = [part[c] for c in columns]
                 yield pa.RecordBatch.from_arrays(
                     kept + [pa.array(np.where(lettered, names, "und"), pa.string()),
-                            pa.array(np.where(lettered, np.minimum(shares.max(axis=1), 1), 0.0), pa.float64())],
-                    names=columns + ["lang_pred", "score"])
+                            pa.array(np.where(lettered, np.minimum(shares.max(axis=1), 1), 0.0), pa.float64()), known],
+                    names=columns + ["lang_pred", "score", "known"])
 
-    plain = docs.select(*columns).schema.add("lang_pred", "string").add("score", "double")
+    plain = docs.select(*columns).schema.add("lang_pred", "string").add("score", "double").add("known", "double")
     return docs.select(*columns, F.col("text").alias("_read")).mapInArrow(predict, plain)
 
 

@@ -16,9 +16,12 @@ from caseload.llm.common import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in which no learned language prevails: no letters, or less than half of the words in any."""
+    """Drop texts without letters, and those mostly made of letter groups that no learned language has.
+
+    Texts in several languages stay, and so do all lettered texts if no language is given to learn from.
+    """
     read = language_id.with_language(docs, language_id.fit(docs))
-    return read.where("lang_pred <> 'und' and score >= 0.5").select(*docs.columns)
+    return read.where("known >= 0.5").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

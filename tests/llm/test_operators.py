@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from caseload.llm import (fingerprints, language_id, lm_scoring, mixing, pieces, quality, repeats, similarity_join, vector_search)
 from tests.conftest import data_dir
 
@@ -172,6 +173,18 @@ def test_languages_of_held_out_texts(spark, small_dir, documents):
     assert language_id.fit(docs.limit(0)).labels == []
 
 
+def test_mixed_languages_stay_in_the_corpus(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
+    parts = [r.part for r in docs.where("lang is not null and length(text) > 400").groupBy("lang").agg(
+        F.min(F.substring("text", 1, 400)).alias("part")).collect()]
+    assert len(parts) > 2
+    odd = spark.createDataFrame([(-1, " ".join(parts), None), (-2, "12 34!", None), (-3, "съешь ещё этих мягких булок", None)], docs.schema)
+    for given, expected in ((docs, {-1}), (docs.withColumn("lang", F.lit(None).cast("string")), {-1, -3})):
+        kept = corpus_pipeline.keep_known_languages(spark, given.unionByName(odd), small_dir)
+        assert {r.doc_id for r in kept.where("doc_id < 0").collect()} == expected
+        assert kept.count() >= 0.9 * docs.count()
+
+
 def test_mix_meets_its_budget(spark):
     rows = [(i, text(20), "big" if i % 10 else "small") for i in range(500)] + [(900, text(20), None), (901, None, "small")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
