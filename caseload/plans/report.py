@@ -11,7 +11,9 @@ list, else everything including seekers without an office.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+import inspect
+import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ from caseload.operators.daily import NEW_STATES, STOCK_STATES, day_events
 from caseload.operators.org import office_join, scope_filter
 from caseload.plans.common import (DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START,
                                    intervals_from, units_from)
-from caseload.session import work_dir
-from caseload.sources.sinks import report_export
+from caseload.sources import store
+from caseload.sources.sinks import read_report, report_export
 
 # Report columns and the measure key each one reads.
 REPORT_MEASURES = [
@@ -206,13 +208,23 @@ def report_restatement(spark: SparkSession, root: str, start=DEFAULT_START, end=
 
 
 def daily_report_export(spark: SparkSession, root: str, **parameters) -> DataFrame:
-    """Write the report under its display headers and return the rows read back from the file.
+    """Write the report as CSV under its display headers and return the rows read back from the file.
 
-    Takes the parameters of ``daily_status_report``; rows are in the order
-    of the day label as text.  Each run writes a fresh folder in shared
-    storage, so a reader of an earlier export is never disturbed.
+    Takes the parameters of ``daily_status_report``; lines are in the order
+    of the day label as text.  Each source and set of parameters has one
+    place for its export, and a rerun replaces what is there.
     """
     rows = report_label_order(spark, root, **parameters)
-    path = f"{work_dir(spark)}/exports/daily-report-{uuid.uuid4().hex}"
-    report_export(rows, path, fmt="parquet", single_file=True)
-    return spark.read.parquet(path).toDF(*rows.columns).orderBy("day_label", "directorate", "office")
+    path = export_path(spark, root, **parameters)
+    order = ["day_label", "directorate", "office"]
+    report_export(rows, path, order_by=order)
+    return read_report(spark, path, rows.schema).orderBy(*order)
+
+
+def export_path(spark: SparkSession, root: str, **parameters) -> str:
+    """Where the export of the report with these parameters lies; defaults may be left out."""
+    given = inspect.signature(daily_status_report).bind(spark, root, **parameters)
+    given.apply_defaults()
+    values = [[str(x) for x in v] if isinstance(v, (list, tuple)) else str(v) for v in list(given.arguments.values())[2:]]
+    name = hashlib.sha256(json.dumps(values).encode()).hexdigest()[:16]
+    return f"{store.store_path(spark, 'daily_report_export', root)}/{name}"

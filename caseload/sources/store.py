@@ -92,7 +92,8 @@ def versions(spark: SparkSession, path: str, prefix: str = "v") -> dict[int, str
 
 
 def write_version(df: DataFrame, path: str, number: int, prefix: str = "v",
-                  partition_by: list[str] | None = None, tag: str = "") -> str:
+                  partition_by: list[str] | None = None, tag: str = "",
+                  fmt: str = "parquet", options: dict | None = None) -> str:
     """Write ``df`` as version ``number`` unless that version is committed.
 
     The rows go to a fresh attempt folder (never an existing one), whose
@@ -103,10 +104,10 @@ def write_version(df: DataFrame, path: str, number: int, prefix: str = "v",
     if done:
         return done
     folder = f"{path.rstrip('/')}/{prefix}{number:020d}-{uuid.uuid4().hex[:12]}{tag}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    writer.save(folder)
     return folder
 
 

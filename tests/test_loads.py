@@ -34,9 +34,12 @@ def test_load_keeps_every_row(spark, small_dir):
 
 
 def _copy(small_dir, tmp_path) -> str:
-    root = str(tmp_path / "tables")
-    shutil.copytree(small_dir, root)
-    return root
+    """Copy the files, not their modes: the given tables may be read-only."""
+    root = tmp_path / "tables"
+    root.mkdir(parents=True)
+    for name in os.listdir(small_dir):
+        shutil.copyfile(os.path.join(small_dir, name), root / name)
+    return str(root)
 
 
 @pytest.mark.parametrize("job", [loads.status_history_merge, loads.intervals_incremental_refresh,
