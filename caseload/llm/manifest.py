@@ -35,7 +35,7 @@ TOP = ""
 ADDED = {"tree", "range", "within", "start", "place", "size", "top_place", "top_size", "block", "claimed", "subroot", "root", "proof",
          "proof_sha256", "folded_root"}
 
-NODES = "tree string, level int, place long, digest string"
+NODES = "tree string, size long, level int, place long, digest string"
 
 
 def leaf_digest(*columns) -> F.Column:
@@ -84,23 +84,22 @@ def _grown(levels: int):
             rows["level"] += [up] * len(digests)
             rows["place"] += range(place, place + len(digests))
             rows["digest"] += digests
-        return pa.table([pa.array([tree] * len(rows["level"]), pa.string()), pa.array(rows["level"], pa.int32()),
+        n = len(rows["level"])
+        return pa.table([pa.array([tree] * n, pa.string()), pa.array([size] * n, pa.int64()), pa.array(rows["level"], pa.int32()),
                          pa.array(rows["place"], pa.int64()), pa.array(rows["digest"], pa.string())],
-                        ["tree", "level", "place", "digest"])
+                        ["tree", "size", "level", "place", "digest"])
     return grow
 
 
 def tree_nodes(leaves: DataFrame) -> DataFrame:
-    """Every node of every tree (tree, level, place, digest), level 0 being the leaves.
+    """Every node of every tree (tree, size, level, place, digest), level 0 being the leaves.
 
     ``leaves`` has tree, place, size and digest, as ``_placed`` gives them.
     """
     largest = leaves.agg(F.max("size")).first()[0] or 1
-    sizes = leaves.select("tree", "size").distinct()
-    nodes = level = leaves.select("tree", F.lit(0).alias("level"), "place", "digest")
+    nodes = level = leaves.select("tree", "size", F.lit(0).alias("level"), "place", "digest")
     for start in range(0, _height(largest), BLOCK_LEVELS):
-        more = level.join(sizes.where(F.col("size") > 2 ** start), "tree")
-        grown = stored(more.groupBy("tree", F.shiftright("place", BLOCK_LEVELS).alias("block"))
+        grown = stored(level.where(F.col("size") > 2 ** start).groupBy("tree", F.shiftright("place", BLOCK_LEVELS).alias("block"))
                        .applyInArrow(_grown(BLOCK_LEVELS), NODES), "manifest-nodes")
         nodes = nodes.unionByName(grown)
         level = grown.where(F.col("level") == start + BLOCK_LEVELS)
@@ -216,10 +215,11 @@ def prove(leaves: DataFrame, nodes: DataFrame, with_proofs: bool = True) -> Data
     what the claimed digest and the siblings give: the root if nothing changed.
     """
     kept = [c for c in leaves.columns if c not in ("tree", "place", "size", "top_place", "top_size", "subroot")]
-    blocks = leaves.withColumn("block", F.shiftright("place", BLOCK_LEVELS))
+    # Dealt by block, whatever the leaves were dealt by before: one tree may hold most of them.
+    blocks = leaves.withColumn("block", F.shiftright("place", BLOCK_LEVELS)).repartition("tree", "block")
     asked = (blocks.select("tree", "block", "place", "size", "top_place", "top_size").groupBy("tree", "block")
              .applyInArrow(_asked, "of_tree string, block long, tree string, level int, place long"))
-    fetched = asked.join(nodes, ["tree", "level", "place"])
+    fetched = asked.join(nodes.drop("size"), ["tree", "level", "place"])
     schema = ", ".join(f"`{c}` {blocks.schema[c].dataType.simpleString()}" for c in kept)
     return (blocks.groupBy("tree", "block").cogroup(fetched.groupBy("of_tree", "block"))
             .applyInArrow(_proved(with_proofs, kept), f"{schema}, {PROVED}"))
