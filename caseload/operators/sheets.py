@@ -6,12 +6,15 @@ from other lines of the same sheet and month: lines are taken in
 formula, where ``CODE.balance`` is the sum over the sheet's lines with that
 code of their current amounts (new values for formula lines already done,
 stored values otherwise; NULL counts 0; an absent code gives 0).
-
-Month is a row key, so one plan computes every month of every sheet.  Per
-(sheet, month) the ordered lines are folded with Spark's ``aggregate``
-higher-order function over the array of their current amounts.  Formulas are
-data: each distinct text is parsed once into steps, which are joined to its
-lines and folded in turn.  The plan is the same for any number of formulas.
+``recalculated`` takes lines in the order of their dependencies instead, as a
+spreadsheet does.
+
+A line stays one row with an array of amounts until it is computed, so its
+code and formula are shuffled once, not once a month.  The lines of a sheet
+are folded with Spark's ``aggregate`` higher-order function for each place of
+their arrays.  Formulas are data: each distinct text is parsed once into
+steps, which are joined to its lines and folded in turn.  The plan is the same
+for any number of formulas and sheets.
 """
 
 from __future__ import annotations
@@ -106,23 +109,22 @@ def latest_edits(edits: DataFrame, lines: DataFrame) -> DataFrame:
                       F.col("month").cast("int").alias("period"), F.col("w.value").alias("value"))
 
 
-def apply_edits(long: DataFrame, applied: DataFrame) -> DataFrame:
-    """Long lines with edited cells replaced; adds ``edited`` (bool)."""
-    e = applied.select("line_id", "period", F.col("value").alias("_new"),
-                       F.lit(True).alias("edited"))
-    return (long.join(e, ["line_id", "period"], "left")
-            .withColumn("value", F.when(F.col("edited"), F.col("_new")).otherwise(F.col("value")))
-            .withColumn("edited", F.coalesce(F.col("edited"), F.lit(False)))
-            .drop("_new"))
+def with_amounts(lines: DataFrame) -> DataFrame:
+    """Stored lines with their twelve months as one array, ``amounts``."""
+    return lines.select(*LINE_KEYS, F.array(*MONTHS).alias("amounts"))
+
+
+def apply_edits(lines: DataFrame, applied: DataFrame) -> DataFrame:
+    """Lines (``with_amounts``) with ``edited``: their amounts with edited cells replaced."""
+    cells = applied.groupBy("line_id").agg(F.map_from_entries(F.collect_list(F.struct("period", "value"))).alias("_cells"))
+    new = F.expr("transform(amounts, (a, i) -> IF(map_contains_key(_cells, i + 1), _cells[i + 1], a))")
+    return (lines.join(cells, "line_id", "left")
+            .select(*lines.columns, F.when(F.col("_cells").isNull(), F.col("amounts")).otherwise(new).alias("edited")))
 
 
-def wide_from_values(lines: DataFrame, values: DataFrame) -> DataFrame:
-    """Stored-shape lines with month fields taken from (line_id, period, value)."""
-    per_line = (values.groupBy("line_id")
-                .agg(*[F.max(F.when(F.col("period") == i + 1, F.struct(F.col("value").alias("v"))))
-                       .alias(m) for i, m in enumerate(MONTHS)]))
-    return (lines.select(*LINE_KEYS).join(per_line, "line_id", "left")
-            .select(*LINE_KEYS, *[F.col(f"{m}.v").cast("double").alias(m) for m in MONTHS]))
+def as_months(lines: DataFrame, amounts: str) -> DataFrame:
+    """Lines in their stored shape, the month fields taken from an array of twelve."""
+    return lines.select(*LINE_KEYS, *[F.col(amounts)[i].cast("double").alias(m) for i, m in enumerate(MONTHS)])
 
 
 def refresh_changed_sheets(lines: DataFrame, edits: DataFrame) -> DataFrame:
@@ -130,28 +132,24 @@ def refresh_changed_sheets(lines: DataFrame, edits: DataFrame) -> DataFrame:
 
     Output: sheet_id, line_id, period, value, recomputed.
     """
-    long = lines_long(lines)
     applied = latest_edits(edits, lines)
     touched = applied.select("sheet_id").distinct()
-    edited = apply_edits(long.join(touched, "sheet_id", "left_semi"), applied)
-    recomputed = (derive_lines(edited.drop("edited")).select("sheet_id", "line_id", "period", "value")
-                  .withColumn("recomputed", F.lit(True)))
-    untouched = (long.join(touched, "sheet_id", "left_anti")
-                 .select("sheet_id", "line_id", "period", "value",
-                         F.lit(False).alias("recomputed")))
+    edited = apply_edits(with_amounts(lines.join(touched, "sheet_id", "left_semi")), applied)
+    recomputed = (derive_lines(edited.withColumn("amounts", F.col("edited")))
+                  .select("sheet_id", "line_id", "period", "value", F.lit(True).alias("recomputed")))
+    untouched = (lines_long(lines.join(touched, "sheet_id", "left_anti"))
+                 .select("sheet_id", "line_id", "period", "value", F.lit(False).alias("recomputed")))
     return recomputed.unionByName(untouched)
 
 
 def merge_edits(lines: DataFrame, edits: DataFrame) -> DataFrame:
     """Stored wide lines with each applied edit written into its month field."""
-    applied = latest_edits(edits, lines)
-    long = apply_edits(lines_long(lines), applied)
-    return wide_from_values(lines, long)
+    return as_months(apply_edits(with_amounts(lines), latest_edits(edits, lines)), "edited")
 
 
-def formula_steps(long: DataFrame) -> DataFrame:
+def formula_steps(lines: DataFrame) -> DataFrame:
     """``formula`` and its ``steps``, one row per distinct text; raises FormulaError if one is malformed."""
-    texts = (long.where("is_formula").select("formula").distinct()
+    texts = (formula_line_filter(lines).select("formula").distinct()
              .select("formula", formulas.parsed("formula").alias("p")).select("formula", "p.*").checkpoint())
     error, steps = texts.agg(F.min("error"), F.sum(F.size("steps"))).first()
     if error:
@@ -160,37 +158,99 @@ def formula_steps(long: DataFrame) -> DataFrame:
     return F.broadcast(texts) if (steps or 0) <= BROADCAST_STEPS else texts
 
 
-def derive_lines(long: DataFrame) -> DataFrame:
-    """Compute every formula line for every month of every sheet.
+def sheets_with_steps(lines: DataFrame) -> DataFrame:
+    """sheet_id and ``lines``, an array of the sheet's lines in (sequence, line_id) order with their formula's steps.
+
+    ``lines`` has the columns of a stored line and ``amounts``, an array of the
+    same length for all.  Formulas outside the grammar are rejected before
+    anything is computed.
+    """
+    line = F.struct("sequence", "line_id", "code", "formula", "steps", "amounts")
+    return (lines.join(formula_steps(lines), "formula", "left").groupBy("sheet_id")
+            .agg(F.array_sort(F.collect_list(line)).alias("lines")))
+
 
-    Input: long lines (sheet_id, line_id, sequence, code, formula,
-    is_formula, period, value).  Output: sheet_id, line_id, code,
-    is_formula, period, stored (the value that came in) and value, one row
-    per input row; input lines keep their stored value.  Division
-    by zero fails the job (with or without ANSI mode); formulas outside the
-    grammar are rejected before anything runs.
+def computed(sheets: DataFrame) -> DataFrame:
+    """Fold each sheet's ``lines`` once for each place of their amounts.
 
-    Per (sheet, month), the lines in (sequence, line_id) order are folded
-    once: step k replaces the amount of line k, when it is a formula line,
-    by its formula's value over the current amounts.  Sheets are small
-    (tens of lines), so each group is a handful of values.
+    Step k replaces the amount of line k, when it has steps, by its formula's
+    value over the current amounts.  Sheets are small (tens of lines), so each
+    is a handful of values.  Output: one row per line with its fields, sheet_id
+    and ``values``; lines without steps keep their amounts.  Division by zero
+    fails the job, with or without ANSI mode.
     """
-    line = F.struct("sequence", "line_id", "code", "steps", F.col("value").alias("stored"),
-                    F.coalesce(F.col("value"), F.lit(0.0)).cast("double").alias("amount"))
-    per_cell = (long.join(formula_steps(long), "formula", "left").groupBy("sheet_id", "period")
-                .agg(F.array_sort(F.collect_list(line)).alias("lines")))
     balance = ("aggregate(filter(sequence(0, size(lines) - 1), j -> lines[j].code = s.code), "
                "CAST(0 AS DOUBLE), (t, j) -> t + acc[j])")
     value = f"""coalesce(element_at(aggregate(lines[k].steps, CAST(array() AS ARRAY<DOUBLE>),
         (r, s) -> concat(r, array({formulas.step_value('s', 'r', balance)}))), -1),
         raise_error('division by zero in a payslip formula'))"""
-    fold = F.expr(f"""aggregate(sequence(0, size(lines) - 1), transform(lines, l -> l.amount),
+    fold = F.expr(f"""transform(sequence(0, size(lines[0].amounts) - 1), m -> aggregate(
+        sequence(0, size(lines) - 1), transform(lines, l -> CAST(coalesce(l.amounts[m], 0) AS DOUBLE)),
         (acc, k) -> IF(lines[k].steps IS NULL, acc,
-                       concat(slice(acc, 1, k), array({value}), slice(acc, k + 2, size(lines)))))""")
-    cells = F.transform("lines", lambda x, i: F.struct(
-        x["line_id"].alias("line_id"), x["code"].alias("code"), x["steps"].isNotNull().alias("is_formula"),
-        x["stored"].alias("stored"),
-        F.when(x["steps"].isNull(), x["stored"]).otherwise(F.col("amounts")[i]).alias("value")))
-    return (per_cell.select("sheet_id", "period", "lines", fold.alias("amounts"))
-            .select("sheet_id", "period", F.explode(cells).alias("z"))
-            .select("sheet_id", "z.line_id", "z.code", "z.is_formula", "period", "z.stored", "z.value"))
+                       concat(slice(acc, 1, k), array({value}), slice(acc, k + 2, size(lines))))))""")
+    done = F.expr("""transform(lines, (l, k) -> struct(l AS line,
+        IF(l.steps IS NULL, l.amounts, transform(columns, c -> c[k])) AS values))""")
+    return (sheets.withColumn("columns", fold).select("sheet_id", F.explode(done).alias("z"))
+            .select("sheet_id", "z.line.*", "z.values"))
+
+
+def cells(lines: DataFrame, *more: str) -> DataFrame:
+    """One row per line and month of ``computed`` lines: code, is_formula, period, stored, value and ``more`` columns."""
+    months = F.posexplode(F.arrays_zip("amounts", "values")).alias("month", "m")
+    return (lines.select("sheet_id", "line_id", "code", is_formula().alias("is_formula"), *more, months)
+            .select("sheet_id", "line_id", "code", "is_formula", (F.col("month") + 1).alias("period"),
+                    F.col("m.amounts").alias("stored"), F.col("m.values").alias("value"), *more))
+
+
+def derive_lines(lines: DataFrame) -> DataFrame:
+    """Compute every formula line for every month of every sheet, in the order of the lines.
+
+    Input: lines as ``with_amounts`` gives them.  Output: sheet_id, line_id,
+    code, is_formula, period, stored (the amount that came in) and value, one
+    row per line and month; input lines keep their stored value.
+    """
+    return cells(computed(sheets_with_steps(lines)))
+
+
+def recalculated(lines: DataFrame) -> DataFrame:
+    """Compute formula lines as a spreadsheet does: wherever they stand, they read finished values.
+
+    Formula lines are put in layers: a line is in the first round by which all
+    formula lines whose code it reads are done, itself included.  Those that no
+    round reaches lie on a cycle or read a line that does.  Output: formula lines
+    only, as from ``derive_lines``, with ``circular``; their value is NULL then.
+    """
+    # For each line, the places of the formula lines that it reads; others and input lines need none.
+    needs = f"""transform(lines, l -> IF(l.steps IS NULL, CAST(array() AS ARRAY<INT>), filter(sequence(0, size(lines) - 1),
+        j -> lines[j].steps IS NOT NULL AND exists(l.steps, s -> s.op = 'balance' AND s.code = lines[j].code))))"""
+    # A round that reached no line ends the search; the rest keeps layer 0.
+    layers = f"""transform(array({needs}), needs -> aggregate(sequence(1, size(lines)), array_repeat(0, size(lines)),
+        (layer, r) -> IF(array_max(layer) < r - 1, layer, transform(layer,
+            (done, i) -> IF(done > 0 OR exists(needs[i], j -> layer[j] = 0), done, r)))))[0]"""
+    # An array of one names a result that the function then uses many times.
+    ordered = f"""transform(array({layers}), layers -> array_sort(transform(lines, (l, i) -> struct(
+        layers[i] AS sequence, l.line_id AS line_id, l.code AS code, l.formula AS formula,
+        IF(layers[i] = 0, NULL, l.steps) AS steps, l.amounts AS amounts))))[0]"""
+    found = formula_line_filter(computed(sheets_with_steps(lines).select("sheet_id", F.expr(ordered).alias("lines"))))
+    circular = F.col("sequence") == 0
+    values = F.when(circular, F.expr("transform(values, v -> CAST(NULL AS DOUBLE))")).otherwise(F.col("values"))
+    return cells(found.withColumn("values", values).withColumn("circular", circular), "circular")
+
+
+def net_pay_corrections(lines: DataFrame, edits: DataFrame, code: str = "NET_PAY") -> DataFrame:
+    """What cell edits change in the sum of the lines with ``code``, per sheet and month.
+
+    Both versions of a sheet are computed side by side, as 24 amounts a line:
+    twelve as stored and twelve edited.  Only sheets with an applied edit are
+    computed.  Output: sheet_id, period, edited_cells, before and after.
+    """
+    applied = latest_edits(edits, lines)
+    touched = applied.select("sheet_id").distinct()
+    both = apply_edits(with_amounts(lines.join(touched, "sheet_id", "left_semi")), applied)
+    done = computed(sheets_with_steps(both.withColumn("amounts", F.concat("amounts", "edited")))).where(F.col("code") == code)
+    versions = F.posexplode(F.arrays_zip(F.slice("values", 1, 12).alias("before"), F.slice("values", 13, 12).alias("after")))
+    pay = (done.select("sheet_id", versions.alias("month", "v")).groupBy("sheet_id", (F.col("month") + 1).alias("period"))
+           .agg(*[F.sum(F.coalesce(f"v.{c}", F.lit(0.0))).alias(c) for c in ("before", "after")]))
+    edited = applied.groupBy("sheet_id", "period").agg(F.count(F.lit(1)).alias("edited_cells"))
+    return (pay.join(edited, ["sheet_id", "period"], "left")
+            .select("sheet_id", "period", F.coalesce("edited_cells", F.lit(0)).cast("long").alias("edited_cells"), "before", "after"))

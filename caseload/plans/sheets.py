@@ -70,7 +70,11 @@ def formula_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _derived(spark: SparkSession, root: str) -> DataFrame:
-    return ops.derive_lines(_long(spark, root))
+    return ops.derive_lines(ops.with_amounts(_lines(spark, root)))
+
+
+def _completed_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "payslip_sheets").where(F.col("state") == "done")
 
 
 def derive_sheet_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -86,6 +90,27 @@ def stale_formula_cells(spark: SparkSession, root: str) -> DataFrame:
             .select("sheet_id", "line_id", "code", "period", "stored", F.col("value").alias("derived")))
 
 
+def spreadsheet_recalculation(spark: SparkSession, root: str) -> DataFrame:
+    """Every formula line and month as a spreadsheet computes it, whatever the order of the lines.
+
+    ``circular`` marks lines on a cycle of references and lines that read one; they have no value.
+    """
+    done = ops.recalculated(ops.with_amounts(_lines(spark, root)))
+    return done.select("sheet_id", "line_id", "period", "value", "circular")
+
+
+def payslip_correction_differences(spark: SparkSession, root: str) -> DataFrame:
+    """For completed payslips corrected by cell edits, each month whose net pay changes by more than 0.005.
+
+    A positive difference is to be paid out, a negative one claimed back.
+    """
+    sheets = _completed_sheets(spark, root).select("sheet_id", "employee_id", "year")
+    lines = _lines(spark, root).join(sheets, "sheet_id", "left_semi")
+    pay = ops.net_pay_corrections(lines, tables.read_table(spark, root, "line_edits"))
+    return (pay.withColumn("difference", F.col("after") - F.col("before")).where(F.abs("difference") > 0.005).join(sheets, "sheet_id")
+            .select("sheet_id", "employee_id", "year", "period", "edited_cells", "before", "after", "difference"))
+
+
 def sheet_line_totals(spark: SparkSession, root: str) -> DataFrame:
     """Yearly total of each line's stored month amounts (NULL as 0), before formulas run.
 
@@ -103,10 +128,10 @@ def sheet_line_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_payroll_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly gross and net pay per company and year from recomputed done sheets."""
-    sheets = (tables.read_table(spark, root, "payslip_sheets")
-              .where(F.col("state") == "done").select("sheet_id", "company_id", "year"))
-    amounts = (_derived(spark, root)
+    """Monthly gross and net pay per company and year from recomputed done sheets; others are not computed."""
+    sheets = _completed_sheets(spark, root).select("sheet_id", "company_id", "year")
+    lines = _lines(spark, root).join(sheets, "sheet_id", "left_semi")
+    amounts = (ops.derive_lines(ops.with_amounts(lines))
                .where(F.col("code").isin("GROSS", "NET_PAY"))
                .groupBy("sheet_id", "period")
                .agg(F.sum(F.when(F.col("code") == "GROSS", F.coalesce("value", F.lit(0.0))))
@@ -137,7 +162,7 @@ def payslip_code_year_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def sheet_lines_wide_export(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed lines written back in their stored shape (overwritten on rerun)."""
-    wide = ops.wide_from_values(_lines(spark, root), _derived(spark, root))
+    wide = ops.as_months(ops.computed(ops.sheets_with_steps(ops.with_amounts(_lines(spark, root)))), "values")
     path = store.store_path(spark, "lines_wide_export", root)
     return store.replace_table(wide, path)
 

@@ -142,7 +142,7 @@ def _values(df, period):
 
 
 def test_formula_lines(sheet):
-    out = ops.derive_lines(ops.lines_long(sheet))
+    out = ops.derive_lines(ops.with_amounts(sheet))
     assert out.count() == 9 * 12
     assert _values(out, 1) == {1: 1000.0, 2: 100.0, 3: 50.0, 4: 8.0, 5: 1150.0, 6: 287.5,
                                7: 862.5, 8: 5.0, 9: 6.0}
@@ -175,7 +175,7 @@ def test_formulas_outside_grammar_are_rejected(spark, formula):
     lines = spark.createDataFrame([_line(1, 1, "PAY", None, 1.0, 1.0),
                                    _line(2, 2, "X", formula, 0.0, 0.0)], PAYSLIP_LINES)
     with pytest.raises(FormulaError):
-        ops.derive_lines(ops.lines_long(lines))
+        ops.derive_lines(ops.with_amounts(lines))
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -187,7 +187,7 @@ def test_division_by_zero_fails(spark, ansi):
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
         with pytest.raises(Exception, match="(?i)divi"):
-            ops.derive_lines(ops.lines_long(lines)).collect()
+            ops.derive_lines(ops.with_amounts(lines)).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
 
@@ -197,7 +197,7 @@ def test_codes_are_case_exact(spark):
                                    _line(2, 2, "pay", None, 10.0, 10.0),
                                    _line(3, 3, "X", "PAY.balance + 2 * pay.balance", 0.0, 0.0)],
                                   PAYSLIP_LINES)
-    assert _values(ops.derive_lines(ops.lines_long(lines)), 1)[3] == 21.0
+    assert _values(ops.derive_lines(ops.with_amounts(lines)), 1)[3] == 21.0
 
 
 # ------------------------------------------------------------------ holidays

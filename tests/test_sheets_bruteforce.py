@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caseload.functions.formulas import ALLOWED_CALLS, REFERENCE_PATTERN, FormulaError, disallowed_tokens
 from caseload.operators import sheets as ops
 from caseload.plans import sheets
-from caseload.sources.schemas import MONTHS
+from caseload.sources.schemas import MONTHS, PAYSLIP_LINES
 from tests.compare import assert_same
 
 
@@ -149,10 +149,9 @@ def _values(spark, texts):
     """Value of each text, as the formula of the second line of a sheet whose line PAY holds 100000."""
     rows = spark.createDataFrame(list(enumerate(texts)), "sheet_id long, formula string")
     lines = "stack(2, 1, 'PAY', CAST(NULL AS STRING), 2, 'X', formula) AS (sequence, code, formula)"
-    long = (rows.selectExpr("sheet_id", "1 AS period", lines)
+    long = (rows.selectExpr("sheet_id", lines)
             .withColumn("line_id", F.col("sheet_id") * 2 + F.col("sequence"))
-            .withColumn("is_formula", F.col("formula").isNotNull())
-            .withColumn("value", F.when(F.col("code") == "PAY", 100000.0)))
+            .withColumn("amounts", F.array(F.when(F.col("code") == "PAY", 100000.0))))
     return [r.value for r in ops.derive_lines(long).where("line_id % 2 = 0").orderBy("sheet_id").collect()]
 
 
@@ -183,3 +182,91 @@ def test_division_by_zero_is_never_hidden(spark, text):
 def test_any_number_of_distinct_formulas(spark, monkeypatch, broadcast):
     monkeypatch.setattr(ops, "BROADCAST_STEPS", 10**6 if broadcast else 0)
     assert _values(spark, [f"PAY.balance + {i}" for i in range(20000)]) == [100000.0 + i for i in range(20000)]
+
+
+# ------------------------------------------------ order of a spreadsheet
+
+def walked(lines: pd.DataFrame) -> list[tuple]:
+    """Each formula line by direct recursion over its references; a line met again on the way is on a cycle."""
+    out = []
+    for sheet_id, sheet in lines.groupby("sheet_id"):
+        rows = {r.line_id: r for r in sheet.itertuples()}
+        computed = {i for i, r in rows.items() if isinstance(r.formula, str) and r.formula}
+        codes = {}
+        for i, r in rows.items():
+            codes.setdefault(r.code, []).append(i)
+        reads = {i: [j for c in set(re.findall(REFERENCE_PATTERN, rows[i].formula)) for j in codes.get(c, []) if j in computed] for i in computed}
+        known = {}
+
+        def is_circular(i, path):
+            if i in path:
+                return True
+            if i not in known:
+                known[i] = any(is_circular(j, path | {i}) for j in reads[i])
+            return known[i]
+
+        circular = {i for i in computed if is_circular(i, frozenset())}
+        for period, month in enumerate(MONTHS, start=1):
+            values = {}
+
+            def amount(i):
+                if i not in computed:
+                    v = getattr(rows[i], month)
+                    return 0.0 if v is None or pd.isna(v) else v
+                if i not in values:
+                    values[i] = _evaluate(rows[i].formula, lambda c: float(sum(amount(j) for j in codes.get(c, []))))
+                return values[i]
+
+            out += [(sheet_id, i, period, None if i in circular else amount(i), i in circular) for i in computed]
+    return out
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_recalculation_matches_a_graph_walk(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    lines = pd.read_parquet(os.path.join(root, "payslip_lines.parquet"))
+    assert_same(sheets.spreadsheet_recalculation(spark, root).collect(), walked(lines))
+
+
+def test_chains_and_cycles_in_any_order(spark):
+    """Formulas made up for the test: a self-reference, a cycle and its reader, a chain against the order of lines, shared codes."""
+    formulas = {"IN": None, "SELF": "SELF.balance + 1", "A": "B.balance", "B": "C.balance + IN.balance", "C": "A.balance / 0", "READS": "1 + if(1 > 0, 2, A.balance)",
+                "CASE": "self.balance + IN.balance", "FREE": "IN.balance * 2", **{f"N{i}": f"N{i + 1}.balance + 1" for i in range(150)}, "N150": "FREE.balance + TWO.balance"}
+    rows = [(i, 1, i, code, f) for i, (code, f) in enumerate(formulas.items())]
+    rows += [(500, 1, 900, "TWO", "FREE.balance"), (501, 1, 901, "TWO", None), (600, 2, 1, "IN", None), (601, 2, 1, "B", "A.balance")]
+    lines = pd.DataFrame([(*r, *[float(r[0] + m) for m in range(12)]) for r in rows], columns=["line_id", "sheet_id", "sequence", "code", "formula", *MONTHS])
+    expected = walked(lines)
+    assert sum(r[4] for r in expected) == 12 * 5
+    for order in (1, -1):
+        given = spark.createDataFrame([tuple(None if v is None else v for v in r) for r in lines.astype(object).itertuples(index=False)], PAYSLIP_LINES)
+        given = given.withColumn("sequence", F.col("sequence") * order)
+        if order < 0:  # stored amounts of formula lines never matter
+            given = given.withColumn("jan", F.when(F.col("formula").isNull(), F.col("jan")))
+        got = ops.recalculated(ops.with_amounts(given)).select("sheet_id", "line_id", "period", "value", "circular").collect()
+        assert_same(got, expected)
+
+
+def test_corrections_follow_both_versions(spark, small_dir, odd_dir):
+    for root in (small_dir, odd_dir):
+        heads = pd.read_parquet(os.path.join(root, "payslip_sheets.parquet")).set_index("sheet_id")
+        lines = pd.read_parquet(os.path.join(root, "payslip_lines.parquet"))
+        edits = pd.read_parquet(os.path.join(root, "line_edits.parquet")).drop_duplicates("edit_id")
+        edits = edits[edits.month.between(1, 12)].merge(lines[["line_id", "sheet_id"]], on=["line_id", "sheet_id"])
+        last = edits.sort_values(["edited_at", "edit_id"]).drop_duplicates(["line_id", "month"], keep="last")
+        last = last[last.sheet_id.map(heads.state) == "done"]
+        lines = lines[lines.sheet_id.isin(last.sheet_id)].set_index("line_id", drop=False)
+        edited = lines.copy()
+        for e in last.itertuples():
+            edited.loc[e.line_id, MONTHS[e.month - 1]] = e.value
+        code = lines.code.to_dict()
+        pay = [{}, {}]
+        for sums, version in zip(pay, (lines, edited)):
+            for s, i, p, v in brute_force_derive(version.reset_index(drop=True)):
+                if code[i] == "NET_PAY":
+                    sums[s, p] = sums.get((s, p), 0.0) + (v or 0.0)
+        cells = last.groupby(["sheet_id", "month"]).size().to_dict()
+        whole = heads[["employee_id", "year"]].astype("Int64").astype(object).where(heads[["employee_id", "year"]].notna(), None)
+        expected = [(s, whole.employee_id[s], whole.year[s], p, cells.get((s, p), 0), v, pay[1][s, p], pay[1][s, p] - v)
+                    for (s, p), v in pay[0].items() if abs(pay[1][s, p] - v) > 0.005]
+        assert_same(sheets.payslip_correction_differences(spark, root).collect(), expected)
+        assert expected or root == odd_dir
