@@ -28,8 +28,11 @@ STRICT = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WIDE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?"
-             r"[A-Za-z0-9-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{2,63}+){1,6}+",
+    # "@" and "(at)" also stand between plain words, and a point with a blank ends a sentence: an address has
+    # its points spelled out too, or all its parts joined.
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+(?: ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}+"
+             r"(?:\.[A-Za-z0-9-]{2,63}+)*+(?: ?(?:\(dot\)|\[dot\]) ?[A-Za-z0-9-]{2,63}+){1,6}+"
+             r"|(?:\(at\)|\[at\])[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{2,63}+){1,6}+)",
     "ip": r"(?<![0-9.])[0-9]{1,3}+(?:(?:\[\.\]|\(dot\)| \. |\.)[0-9]{1,3}+){3}+(?![0-9.])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ ._/-]{1,3}+[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9.(+])(?:\(0[0-9]{1,4}\)|00?[1-9][0-9]{1,4})[ ./-]{1,2}+[0-9](?:[ -]?[0-9]){4,9}+(?![0-9.])",
@@ -130,16 +133,30 @@ def personal_spans(docs: DataFrame, key: Column) -> DataFrame:
 
     ``key`` names a row; rows with one key must have one text, and are read
     once.  NULL and empty texts have no spans.  Added spans overlap no base
-    span and, among themselves, the one that begins first stays.
+    span and, among themselves, each that begins after the last one kept.
     """
     found = stored(_with_features(candidates(docs, key)), "span-candidates")
     base = found.where("strict and valid").select("row", "kind_no", "start", "end", F.lit(True).alias("base"))
     more = _rated(found).select("row", "kind_no", "start", "end", F.lit(False).alias("base"))
     order = Window.partitionBy("row").orderBy("start", F.desc("base"), F.desc("end"), "kind_no")
     earlier, later = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
-    free = ((F.coalesce(F.max("end").over(earlier), F.lit(0)) <= F.col("start"))
-            & (F.coalesce(F.min(F.when(F.col("base"), F.col("start"))).over(later), F.col("end")) >= F.col("end")))
-    return base.unionByName(more).withColumn("free", free).where("base or free").drop("free")
+
+    def base_only(column: str) -> Column:
+        return F.when(F.col("base"), F.col(column))
+
+    free = ((F.coalesce(F.max(base_only("end")).over(earlier), F.lit(0)) <= F.col("start"))
+            & (F.coalesce(F.min(base_only("start")).over(later), F.col("end")) >= F.col("end")))
+    rivals = base.unionByName(more).withColumn("free", free).where("free and not base")
+    # In the order of their starts, each span stays that begins after the last one that stayed.
+    span = F.struct("start", (-F.col("end")).alias("until"), "kind_no")
+    chosen = F.aggregate(F.array_sort(F.collect_list(span)), F.expr("CAST(array() AS ARRAY<STRUCT<start: INT, until: INT, kind_no: INT>>)"),
+                         lambda kept, s: F.when((F.size(kept) > 0) & (-F.element_at(kept, -1)["until"] > s["start"]), kept)
+                         .otherwise(F.concat(kept, F.array(s))))
+    added = (rivals.withColumns({c: F.col(c).cast("int") for c in ("start", "end", "kind_no")}).groupBy("row").agg(chosen.alias("spans"))
+             .select("row", F.inline("spans"))
+             .select("row", "kind_no", F.col("start").cast(base.schema["start"].dataType).alias("start"),
+                     (-F.col("until")).cast(base.schema["end"].dataType).alias("end"), F.lit(False).alias("base")))
+    return base.unionByName(added)
 
 
 def row_key() -> Column:

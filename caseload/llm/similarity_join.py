@@ -27,7 +27,10 @@ from caseload.llm.common import broadcast_if_small, mix, read_table, split_words
 WORDS = 5
 #: Sets are linked if LINK[1] * intersection >= LINK[0] * union.
 LINK = (3, 4)
-SLOTS, ROUNDS = 1 << 18, 2
+#: Slots of the sketch that tells rare shingles from frequent ones.
+SLOTS = 1 << 22
+#: Fewest and most rounds in which each set meets one other of every group.
+ROUNDS = 2, 8
 _AT_ONCE = 2000
 
 
@@ -58,25 +61,27 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shingle_order(docs: DataFrame) -> np.ndarray:
-    """Rank of each slot of hashes by how many shingles fall into it, the emptiest first."""
+    """For each slot of hashes, how many shingles fall into it (65,535 at most): the order of shingles, rarest first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
+        counts = np.zeros(SLOTS, np.int32)
         for part in _parts(batches):
-            counts += np.bincount((shingles(part["text"])[1] % SLOTS).astype(np.int64), minlength=SLOTS)
-        parts = counts.reshape(64, -1)
+            slots, times = np.unique(shingles(part["text"])[1] % np.uint64(SLOTS), return_counts=True)
+            counts[slots.astype(np.int64)] += times.astype(np.int32)
+        parts = np.minimum(counts, 255).astype(np.uint8).reshape(64, -1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(64, dtype=np.int32)), pa.array([p.tobytes() for p in parts])],
                                          names=["part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": [total.tobytes()]})
+        total = np.zeros(SLOTS // 64, np.int64)
+        for x in table["counts"]:
+            total += np.frombuffer(x.as_buffer(), np.uint8)
+        return pa.table({"part": table["part"][:1], "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
 
     rows = (docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part")
             .applyInArrow(add, "part int, counts binary").collect())  # 64 rows of SLOTS / 64 counts
     if not rows:
-        return np.zeros(SLOTS, np.int32)
-    counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows, key=lambda r: r.part)])
-    return np.argsort(np.argsort(counts, kind="stable")).astype(np.int32)
+        return np.zeros(SLOTS, np.uint16)
+    return np.concatenate([np.frombuffer(r.counts, np.uint16) for r in sorted(rows, key=lambda r: r.part)])
 
 
 def _nodes(value: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -102,13 +107,13 @@ def row_key() -> Column:
 def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``row`` (its key), ``n_shingles``, ``node`` (hash of the set), its bitmap (``width``, ``bits``) and ``first``,
     the shingles of which a match has to share one."""
-    ranks = shingle_order(docs)
+    frequency = shingle_order(docs)
     least, of = LINK
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             doc, value = shingles(part["text"])
-            order = np.lexsort((value, ranks[value % SLOTS], doc))
+            order = np.lexsort((value, frequency[value % np.uint64(SLOTS)], doc))
             value = value[order]
             n = np.bincount(doc, minlength=part.num_rows)
             begins = np.cumsum(n) - n
@@ -216,7 +221,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     Equal sets are linked without being compared.
     """
     signed = signatures(docs)
-    met = signed.where("node is not null").select("node", F.col("n_shingles").alias("n"), F.explode("first").alias("shingle"))
+    met = signed.where("node is not null").select("node", F.col("n_shingles").alias("n"), F.posexplode("first").alias("place", "shingle"))
     shared = met.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("shingle")
     met = stored(met.join(shared, "shingle").distinct(), "shared-shingles")
     one = F.min(F.struct("row", F.col("n_shingles").alias("n"), "width", "bits")).alias("one")
@@ -226,26 +231,37 @@ def _grouped(docs: DataFrame) -> DataFrame:
     def labelled() -> DataFrame:
         """Shared shingles whose sets are not yet in one component."""
         rows = met.withColumn("label", F.col("node")) if groups is None else met.join(groups, "node", "left").select(
-            "shingle", "node", "n", F.coalesce("component", "node").alias("label"))
+            *met.columns, F.coalesce("component", "node").alias("label"))
         split = rows.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("shingle")
         return stored(rows.join(split, "shingle"), "open-shingles")
 
     band = F.floor(F.log("n") / F.log(F.lit(LINK[1] / LINK[0])))
-    for seed in range(ROUNDS + 1):
+
+    def many_pairs(rows: DataFrame) -> bool:
+        n, pairs = rows.groupBy("shingle", band).count().agg(F.sum("count"), F.sum(F.col("count") * F.col("count"))).first()
+        return (pairs or 0) > 4 * (n or 0)
+
+    fewest, most = ROUNDS
+    seed, last = 0, False
+    while not last:
         rows = labelled()
-        if seed < ROUNDS:
+        # After the fewest rounds, another pays only while it joins groups and many pairs are left.
+        last = seed >= most or seed >= fewest and (new.isEmpty() or not many_pairs(rows))
+        if not last:
             pivot = rows.groupBy("shingle", band.alias("band")).agg(
                 F.min_by(F.struct(F.col("node").alias("b"), F.col("label").alias("other")), F.xxhash64("label", "node", F.lit(seed))).alias("pivot"))
             tried = (rows.withColumn("band", band).join(pivot, ["shingle", "band"]).select("node", "label", "pivot.*").where("label <> other")
                      .groupBy("node", "b").count().groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b")))
         else:
-            a, b = (rows.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "label")]) for s in "ab")
-            tried = (a.join(b, "shingle").where("label_a < label_b").where(
-                F.least("n_a", "n_b") * LINK[1] >= F.greatest("n_a", "n_b") * LINK[0])
-                .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+            a, b = (rows.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "place", "label")]) for s in "ab")
+            # Of a pair that links, the first shingle that both have leaves enough behind it on either side.
+            behind = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+            tried = (a.join(b, "shingle").where("label_a < label_b").where(_may_link(behind, F.col("n_a"), F.col("n_b")))
+                     .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
         new = stored(linked(tried, sets, docs), "links")
         links = new if links is None else links.unionByName(new)
         groups = components(links)
+        seed += 1
 
     named = signed.select("doc_id", "row", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "label", F.coalesce("component", "node"))

@@ -66,7 +66,35 @@ def test_no_documents(documents):
     assert pii.redacted(documents([])).count() == 0
 
 
-def test_added_spans_are_few_and_free_of_base_spans(spark, small_dir):
+def test_plain_signs_are_no_addresses(spark, small_dir):
+    """Sentences with "@" and "(at)" stay as they are; addresses written to escape filters go."""
+    plain = ["We meet @ home. Then we eat.", "Lunch (at) noon. Bring bread.", "Two @ 5 each. Done.", "me @ www. then"]
+    hidden = ["write ann (at) example (dot) org now", "or bob[at]example.org now", "or cy@example[dot]org now"]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    more = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(plain + hidden)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pii.redacted(docs.unionByName(more)).where("doc_id < 0").collect()}
+    assert [got[-1 - i] for i in range(len(plain))] == plain
+    assert [got[-1 - len(plain) - i] for i in range(len(hidden))] == ["write <EMAIL> now", "or <EMAIL> now", "or <EMAIL> now"]
+
+
+def test_a_dropped_span_blocks_no_other(spark, documents, monkeypatch):
+    """Of three added spans in a chain the first and third stay; one that overlaps a base span goes."""
+    spans = [(False, 0, 10), (False, 5, 15), (False, 12, 20), (True, 30, 40), (False, 35, 45), (False, 38, 50), (False, 44, 60)]
+    found = spark.createDataFrame([(1, 0, *s) for s in spans], "row long, kind_no int, strict boolean, start long, end long").withColumn("valid", F.lit(True))
+    monkeypatch.setattr(pii, "candidates", lambda docs, key: found)
+    monkeypatch.setattr(pii, "_with_features", lambda found: found)
+    monkeypatch.setattr(pii, "_rated", lambda found: found.where("not strict"))
+    got = pii.personal_spans(documents([]), F.col("doc_id")).collect()
+    assert sorted((r.start, r.end, r.base) for r in got) == [(0, 10, False), (12, 20, False), (30, 40, True), (44, 60, False)]
+
+
+def test_added_spans_overlap_nothing(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    spans = pii.personal_spans(docs, pii.row_key())
-    assert spans.where(F.col("end") <= F.col("start")).count() == 0
+    spans = pii.personal_spans(docs, pii.row_key()).collect()
+    by_row = {}
+    for r in spans:
+        assert r.end > r.start
+        by_row.setdefault(r["row"], []).append(r)
+    for rows in by_row.values():
+        for a in rows:
+            assert a.base or not any(b is not a and b.start < a.end and a.start < b.end for b in rows)
