@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType
 
 from caseload.llm.common import read_table
@@ -170,15 +170,15 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
         with open(SparkFiles.get(name), "rb") as file:
             pieces = Pieces(file.read())
         for batch in batches:
-            for part in slices(batch, "_read"):
-                ids = pieces.encode(part["_read"])
-                exact = pc.fill_null(pc.equal(pieces.decode(ids), part["_read"]), True)
+            for part in slices(batch, "text"):
+                ids = pieces.encode(part["text"])
+                exact = pc.fill_null(pc.equal(pieces.decode(ids), part["text"]), True)
                 counts = pc.fill_null(pc.list_value_length(ids), 0)
                 yield pa.RecordBatch.from_arrays([part[c] for c in columns] + [ids, counts, exact],
                                                  names=columns + ["piece_ids", "n_pieces", "exact"])
 
     schema = docs.select(*columns).schema.add("piece_ids", ArrayType(IntegerType())).add("n_pieces", "integer").add("exact", "boolean")
-    return docs.select(*columns, F.col("text").alias("_read")).mapInArrow(encode, schema)
+    return docs.select(*columns).mapInArrow(encode, schema)
 
 
 def decode_texts(rows: DataFrame, model: str) -> DataFrame:

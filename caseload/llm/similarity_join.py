@@ -237,16 +237,16 @@ def _grouped(docs: DataFrame) -> DataFrame:
 
     band = F.floor(F.log("n") / F.log(F.lit(LINK[1] / LINK[0])))
 
-    def many_pairs(rows: DataFrame) -> bool:
+    def pays(rows: DataFrame) -> bool:
+        """Whether the last round joined a good part of what is open, and many pairs are left."""
         n, pairs = rows.groupBy("shingle", band).count().agg(F.sum("count"), F.sum(F.col("count") * F.col("count"))).first()
-        return (pairs or 0) > 4 * (n or 0)
+        return (pairs or 0) > 4 * (n or 0) and 1000 * new.count() > n
 
     fewest, most = ROUNDS
     seed, last = 0, False
     while not last:
         rows = labelled()
-        # After the fewest rounds, another pays only while it joins groups and many pairs are left.
-        last = seed >= most or seed >= fewest and (new.isEmpty() or not many_pairs(rows))
+        last = seed >= most or seed >= fewest and not pays(rows)
         if not last:
             pivot = rows.groupBy("shingle", band.alias("band")).agg(
                 F.min_by(F.struct(F.col("node").alias("b"), F.col("label").alias("other")), F.xxhash64("label", "node", F.lit(seed))).alias("pivot"))
