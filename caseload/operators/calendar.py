@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ from pyspark.sql import functions as F
 # by shuffle.
 BROADCAST_DAYS = 400_000
 
+# Calendars up to this many days (about a century) are also used as one constant.
+CONSTANT_DAYS = 40_000
+
 
 def holiday_records(holidays: DataFrame) -> DataFrame:
     """(day, records): holiday records per non-NULL date, repeats counted."""
@@ -195,6 +199,37 @@ def shift_trace(pairs: DataFrame, holidays: DataFrame) -> DataFrame:
     return out
 
 
+def _settled(pairs: DataFrame, index: HolidayIndex) -> DataFrame:
+    """``due`` for distinct (start, n) pairs, n > 0, without keeping the steps between.
+
+    The running holiday counts of a short calendar are one array constant, so
+    a pair takes many steps in one pass over the pairs.  Each pass takes
+    twice as many as the last: their number grows with the logarithm of the
+    longest chain, and nearly always one is enough.
+    """
+    if index.empty:
+        return pairs.select("start", "n", F.date_add("start", F.col("n")).alias("due"))
+    counts = F.lit(np.array([row["r"] for row in index.calendar.orderBy("day").collect()]))
+    span = (index.last - index.anchor).days
+
+    def records_until(day):  # days count from the anchor, the day before the first holiday
+        return F.get(counts, F.greatest(F.lit(0), F.least(day, F.lit(span))).cast("int"))
+
+    def step(s, _):
+        reached = s["day"] + s["left"]
+        moved = F.struct(reached.alias("day"), (records_until(reached) - records_until(s["day"] - 1)).alias("left"))
+        return F.when(s["left"] == 0, s).otherwise(moved)
+
+    day = F.datediff("start", F.lit(index.anchor)).cast("long")
+    state = pairs.select("start", "n", F.struct(day.alias("day"), F.col("n").cast("long").alias("left")).alias("s"))
+    steps = 8
+    while True:
+        state = state.select("start", "n", F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.col("s"), step).alias("s")).checkpoint()
+        if state.where("s.left > 0").isEmpty():
+            return state.select("start", "n", F.date_add(F.lit(index.anchor), F.col("s.day").cast("int")).alias("due"))
+        steps *= 2
+
+
 def shift_past_holidays(df: DataFrame, holidays: DataFrame, start: str, n: str,
                         out: str = "due_date") -> DataFrame:
     """Add ``out``: the start moved by N days and extended past holidays crossed.
@@ -202,11 +237,15 @@ def shift_past_holidays(df: DataFrame, holidays: DataFrame, start: str, n: str,
     The recursion runs once per distinct (start, N) pair, whose number is
     bounded by dates x day counts, and the result is joined back.
     """
-    pairs = df.select(F.col(start).alias("start"), F.col(n).cast("int").alias("n")).distinct()
-    trace = shift_trace(pairs, holidays)
-    final = (trace.groupBy("start", "n")
-             .agg(F.max(F.struct("step", "to_date"))["to_date"].alias("_due")))
-    joined = df.join(final, (df[start] == final["start"]) & (df[n] == final["n"]), "left")
+    pairs = (df.select(F.col(start).alias("start"), F.col(n).cast("int").alias("n"))
+             .where(F.col("start").isNotNull() & (F.col("n") > 0)).distinct())
+    index = HolidayIndex(df.sparkSession, holidays)
+    if index.empty or (index.last - index.anchor).days <= CONSTANT_DAYS:
+        final = _settled(pairs, index)
+    else:
+        final = shift_trace(pairs, holidays).groupBy("start", "n").agg(F.max_by("to_date", "step").alias("due"))
+    final = final.toDF("_start", "_n", "_due")
+    joined = df.join(final, (df[start] == final["_start"]) & (df[n] == final["_n"]), "left")
     due = (F.when(F.col(start).isNull() | F.col(n).isNull(), F.lit(None))
            .when(F.col(n) <= 0, F.col(start))
            .otherwise(F.col("_due")))

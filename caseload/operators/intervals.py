@@ -65,6 +65,22 @@ def interval_view(intervals: DataFrame, name: str = "state_intervals") -> str:
     return name
 
 
+def interval_function(open_ended: DataFrame, name: str = "state_intervals_as_of") -> str:
+    """Publish ``open_ended_intervals`` as a SQL function of the date at which open stays are closed.
+
+    ``SELECT * FROM state_intervals_as_of(DATE '2021-12-31')`` gives intervals
+    as of that day, so one statement can compare several dates.
+    """
+    source = f"{name}_source"
+    open_ended.createOrReplaceTempView(source)
+    open_ended.sparkSession.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(as_of DATE)
+        RETURNS TABLE (change_id BIGINT, seeker_id BIGINT, start_date DATE, next_date DATE, first_date DATE, state STRING, unit_id BIGINT)
+        RETURN SELECT change_id, seeker_id, start_date, coalesce(next_date, date_add(as_of, 1)), coalesce(first_date, date_add(as_of, 1)),
+                      state, unit_id FROM {source}""")
+    return name
+
+
 def state_filter(intervals: DataFrame, states) -> DataFrame:
     """Keep intervals whose state is in ``states`` (exact match)."""
     return intervals.where(F.col("state").isin(list(states)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseload.operators.daily import USUAL_STATES
-from caseload.operators.intervals import (INTERVAL_COLUMNS, interval_view,
+from caseload.operators.intervals import (INTERVAL_COLUMNS, interval_function, interval_view,
                                           open_ended_intervals, resolve_open_ends)
 from caseload.plans.common import DEFAULT_AS_OF
 from caseload.sources import schemas, store, tables
@@ -31,12 +31,17 @@ OPEN_INTERVALS = T.StructType([
 
 def state_intervals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                     view: str = "state_intervals") -> DataFrame:
-    """Intervals stored as a table and published as a replaceable SQL view."""
-    from caseload.plans.common import intervals_from
-    path = store.store_path(spark, "state_intervals", root)
-    stored = store.replace_table(intervals_from(spark, root, as_of).select(*INTERVAL_COLUMNS), path)
-    interval_view(stored, view)
-    return stored
+    """Intervals stored as a table and published as a replaceable SQL view, and as a function of the date.
+
+    Open stays end on ``as_of`` in the view; the function ``<view>_as_of``
+    takes the date as its argument.
+    """
+    built = open_ended_intervals(tables.history(spark, root), tables.seekers(spark, root))
+    stored = store.replace_table(built, store.store_path(spark, "state_intervals", root))
+    interval_function(stored, f"{view}_as_of")
+    closed = resolve_open_ends(stored, as_of).select(*INTERVAL_COLUMNS)
+    interval_view(closed, view)
+    return closed
 
 
 def status_history_load(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

@@ -6,8 +6,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseload.operators import calendar as cal
+from tests.compare import assert_same
 
 DAY = dt.timedelta(days=1)
 
@@ -103,3 +105,15 @@ def test_working_days_between(spark, cases):
         if hi is None and lo is not None:
             continue
         assert got[rid] == expected, rid
+
+
+@pytest.mark.parametrize("per_day", [1, 3])
+def test_long_chains_equal_the_last_step_of_the_trace(spark, per_day):
+    """A year in which nearly every day is a holiday, some recorded several times."""
+    first = dt.date(2021, 1, 1)
+    days = [first + dt.timedelta(i) for i in range(365) if i % 50 != 49]
+    holidays = spark.createDataFrame([(i, d, "h", "public") for i, d in enumerate(days * per_day)],
+                                     "holiday_id bigint, date date, name string, kind string")
+    pairs = spark.createDataFrame([(first + dt.timedelta(i), n) for i in range(-20, 380, 9) for n in (1, 2, 30)], "start date, n int")
+    trace = cal.shift_trace(pairs, holidays).groupBy("start", "n").agg(F.max_by("to_date", "step")).collect()
+    assert_same(cal.shift_past_holidays(pairs, holidays, "start", "n").collect(), trace)

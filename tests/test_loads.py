@@ -13,6 +13,7 @@ import pytest
 
 from caseload.operators.sheets import refresh_changed_sheets
 from caseload.plans import history, loads, sheets
+from caseload.plans.common import intervals_from
 from caseload.sources import store
 from caseload.sources.tables import SchemaMismatch
 from caseload.streaming import jobs as streams
@@ -94,6 +95,16 @@ def test_intervals_are_stored_and_published_as_a_view(spark, small_dir):
     assert spark.sql("SELECT count(*) FROM intervals_under_test").first()[0] == stored.count()
 
 
+def test_one_statement_sees_intervals_of_two_dates(spark, small_dir):
+    loads.state_intervals(spark, small_dir, view="dated")
+    early, late = "2021-06-30", "2023-03-31"
+    got = spark.sql(f"""SELECT a.change_id, a.next_date AS early, b.next_date AS late
+                        FROM dated_as_of(DATE '{early}') a JOIN dated_as_of(DATE '{late}') b USING (change_id)""").collect()
+    expected = {as_of: {r.change_id: r.next_date for r in intervals_from(spark, small_dir, as_of).collect()} for as_of in (early, late)}
+    assert {r.change_id: r.early for r in got} == expected[early]
+    assert {r.change_id: r.late for r in got} == expected[late]
+
+
 def test_a_bucket_without_rows_left_is_empty(spark, tmp_path):
     table = store.BucketedStore(str(tmp_path / "table"), "k")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
