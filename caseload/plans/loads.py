@@ -9,10 +9,12 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caseload.functions.columns import to_day
+from caseload.operators.changes import dedupe_transitions, next_change_date
 from caseload.operators.daily import USUAL_STATES
 from caseload.operators.intervals import (INTERVAL_COLUMNS, interval_function, interval_view,
                                           open_ended_intervals, resolve_open_ends)
@@ -124,48 +126,85 @@ def status_history_merge(spark: SparkSession, root: str, cutoff="2021-01-01") ->
     return hist.read(spark, schemas.STATUS_HISTORY)
 
 
-def refresh_intervals(spark: SparkSession, interval_store: store.BucketedStore,
-                      history: DataFrame, seekers: DataFrame, touched: DataFrame,
-                      version: int | None = None) -> int:
-    """Rebuild stored (open-ended) intervals of the ``touched`` seekers only.
+# A piece is one month of one seeker's changes; undated ones are the last piece.
+STORED_INTERVALS = T.StructType([
+    T.StructField("piece", T.StringType()), T.StructField("change_id", T.LongType()), T.StructField("seeker_id", T.LongType()),
+    T.StructField("start_date", T.DateType()), T.StructField("next_date", T.DateType()), T.StructField("state", T.StringType()),
+])
+FIRST_DATES = T.StructType([
+    T.StructField("seeker_id", T.LongType()), T.StructField("state", T.StringType()), T.StructField("first_date", T.DateType()),
+])
+
+
+def piece_of(ts: str):
+    """Key of the piece that a change belongs to; a seeker's pieces sort by time."""
+    return F.concat_ws(":", "seeker_id", F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("undated")))
 
-    ``history`` is the whole log; only rows of touched seekers are read
-    into the rebuild.
+
+def repaired_pieces(history: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Open-ended intervals of the pieces that changes touch, and the keys of these pieces.
+
+    ``changed`` has the pieces whose log rows were added, changed or removed.
+    The last interval of the piece before ends where the next change begins,
+    so that piece is rebuilt as well; all others stay as they are, however long
+    the seeker's history is.
     """
-    keys = touched.select("seeker_id").where(F.col("seeker_id").isNotNull()).distinct()
-    mine = history.join(keys, "seeker_id", "left_semi")
-    rebuilt = open_ended_intervals(mine, seekers)
-    return interval_store.replace_keys(spark, rebuilt, keys, OPEN_INTERVALS, version=version)
+    log = history.where(F.col("seeker_id").isNotNull()).withColumn("piece", piece_of("ts"))
+    there = log.groupBy("seeker_id", "piece").agg(F.min(to_day("ts")).alias("first_day"))
+    gone = changed.join(there, "piece", "left_anti").select(F.split_part("piece", F.lit(":"), F.lit(1)).cast("long").alias("seeker_id"), "piece")
+    mine = there.unionByName(gone.withColumn("first_day", F.lit(None).cast("date")).withColumn("gone", F.lit(True)), allowMissingColumns=True)
+    order = Window.partitionBy("seeker_id").orderBy("piece")
+    present = F.when(F.col("gone").isNull(), F.struct("piece", "first_day"))
+    around = (mine.withColumn("before", F.last(present, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("after", F.first(present, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))))
+    touched = changed.join(around, "piece").select(F.explode(F.array("piece", "before.piece")).alias("piece")).dropna().distinct().checkpoint()
+
+    facts = next_change_date(dedupe_transitions(log.join(touched, "piece", "left_semi"))).withColumn("piece", piece_of("ts"))
+    within = F.coalesce(F.date_format("next_date", "yyyy-MM") == F.date_format("start_date", "yyyy-MM"), F.lit(False))
+    fresh = (facts.join(around.where("gone is null").select("piece", F.col("after.first_day").alias("following")), "piece")
+             .select("piece", "change_id", "seeker_id", "start_date", F.when(within, F.col("next_date")).otherwise(F.col("following")).alias("next_date"),
+                     F.col("new_state").alias("state")))
+    return fresh, touched
 
 
 def intervals_incremental_refresh(spark: SparkSession, root: str, cutoff="2021-01-01",
                                   as_of=DEFAULT_AS_OF) -> DataFrame:
     """Bring stored intervals up to date with the log.
 
-    The store holds intervals with open ends unresolved, bucketed by
-    seeker; the first run fills it from rows entered before ``cutoff``.
-    A refresh rebuilds only seekers whose log rows or office changed since
-    the last one, late rows included; moving to a new as_of rewrites
-    nothing, because open ends are closed when the table is read.
+    The first run fills the store from rows entered before ``cutoff``.  A
+    refresh rebuilds the months of a seeker in which log rows changed since the
+    last one, late rows included, and the month before each (see
+    ``repaired_pieces``).  What one late row can change for many
+    intervals is kept apart and joined when the table is read: the first day in
+    a state, the seeker's office, and ``as_of``, where open stays end.
     """
     raw = tables.read_table(spark, root, "status_history")
-    seekers = tables.seekers(spark, root)
-    ivs = store.BucketedStore(store.store_path(spark, "intervals_open", root), "seeker_id")
-    seen = store.store_path(spark, "intervals_open_seen", root)
-
-    def marks(log: DataFrame) -> DataFrame:
-        sources = [t.select("seeker_id", F.xxhash64(*t.columns).alias("row")) for t in (log, seekers)]
-        return store.key_marks(sources[0].unionByName(sources[1]), "seeker_id")
+    ivs = store.BucketedStore(store.store_path(spark, "interval_pieces", root), "piece")
+    firsts = store.BucketedStore(store.store_path(spark, "interval_first_dates", root), "seeker_id")
+    seen = store.store_path(spark, "interval_pieces_seen", root)
+
+    def follow(log: DataFrame) -> None:
+        rows = log.where(F.col("seeker_id").isNotNull()).select(piece_of("date").alias("piece"), F.xxhash64(*log.columns).alias("row"))
+        marks = store.key_marks(rows, "piece")
+        changed = store.changed_keys(marks, "piece", seen).checkpoint()
+        if changed.isEmpty():
+            return
+        history = tables.project_history(log)
+        fresh, touched = repaired_pieces(history, changed)
+        ivs.replace_keys(spark, fresh, touched, STORED_INTERVALS)
+        seekers = changed.select(F.split_part("piece", F.lit(":"), F.lit(1)).cast("long").alias("seeker_id")).distinct()
+        entered = (history.join(seekers, "seeker_id", "left_semi").groupBy("seeker_id", F.col("new_state").alias("state"))
+                   .agg(F.min(to_day("ts")).alias("first_date")))
+        firsts.replace_keys(spark, entered, seekers, FIRST_DATES)
+        store.write_snapshot(marks, seen)
 
     if not ivs.versions(spark):
-        early = raw.where(F.col("create_date") < F.to_timestamp_ntz(F.lit(cutoff)))
-        ivs.write(ivs.bucketed(open_ended_intervals(tables.project_history(early), seekers).drop("is_last")), version=0)
-        store.write_snapshot(marks(early), seen)
-    changed = store.changed_keys(marks(raw), "seeker_id", seen)
-    if not changed.isEmpty():
-        refresh_intervals(spark, ivs, tables.project_history(raw), seekers, changed)
-        store.write_snapshot(marks(raw), seen)
-    return resolve_open_ends(ivs.read(spark, OPEN_INTERVALS), as_of).select(*INTERVAL_COLUMNS)
+        follow(raw.where(F.col("create_date") < F.to_timestamp_ntz(F.lit(cutoff))))
+    follow(raw)
+    offices = tables.seekers(spark, root).select("seeker_id", F.col("company_id").alias("unit_id"))
+    i, f = ivs.read(spark, STORED_INTERVALS).alias("i"), firsts.read(spark, FIRST_DATES).alias("f")
+    dated = i.join(f, (F.col("i.seeker_id") == F.col("f.seeker_id")) & F.col("i.state").eqNullSafe(F.col("f.state")), "left")
+    return resolve_open_ends(dated.select("i.*", "f.first_date").join(offices, "seeker_id"), as_of).select(*INTERVAL_COLUMNS)
 
 
 # ------------------------------------------------- DuckDB reference SQL

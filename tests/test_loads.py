@@ -10,7 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from caseload.operators.changes import dedupe_transitions, next_change_date
 from caseload.operators.sheets import refresh_changed_sheets
 from caseload.plans import history, loads, sheets
 from caseload.plans.common import intervals_from
@@ -95,6 +97,23 @@ def test_intervals_are_stored_and_published_as_a_view(spark, small_dir):
     assert spark.sql("SELECT count(*) FROM intervals_under_test").first()[0] == stored.count()
 
 
+def test_a_late_change_repairs_its_surroundings_only(spark):
+    """One seeker with changes in every hour of three years, made up for the test; one row is late, one month vanishes."""
+    hours = spark.range(3 * 365 * 24).select(
+        "id", F.lit(1).cast("long").alias("seeker_id"), F.expr("TIMESTAMP_NTZ '2019-01-01' + make_dt_interval(0, CAST(id AS INT))").alias("ts"),
+        F.lit(None).cast("string").alias("old_state"), F.concat(F.lit("s"), F.col("id") % 5).alias("new_state"))
+    late = hours.where("id = 12000").selectExpr("id + 1000000 AS id", "seeker_id", "ts + INTERVAL '1' MINUTE AS ts", "old_state", "'pause' AS new_state")
+    month = late.select(loads.piece_of("ts").alias("piece"))
+    log = hours.unionByName(late)
+    for history in (log, log.join(month, loads.piece_of("ts") == F.col("piece"), "left_anti").drop("piece")):
+        fresh, touched = loads.repaired_pieces(history, month)
+        assert [r.piece for r in touched.orderBy("piece").collect()] == ["1:2020-04", "1:2020-05"]
+        whole = next_change_date(dedupe_transitions(history)).select("change_id", "start_date", "next_date")
+        got = fresh.select("change_id", "start_date", "next_date")
+        assert 0 < got.count() < 1500 and got.exceptAll(whole).isEmpty()
+        assert whole.where("start_date BETWEEN DATE '2020-04-01' AND DATE '2020-05-31'").exceptAll(got).isEmpty()
+
+
 def test_one_statement_sees_intervals_of_two_dates(spark, small_dir):
     loads.state_intervals(spark, small_dir, view="dated")
     early, late = "2021-06-30", "2023-03-31"
