@@ -19,7 +19,7 @@ for any number of formulas and sheets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions import formulas
@@ -31,6 +31,9 @@ LINE_KEYS = ["line_id", "sheet_id", "sequence", "code", "formula"]
 # Most formula steps, over all distinct texts, that are broadcast to the lines; more are joined by shuffle.
 BROADCAST_STEPS = 200_000
 
+# Edits of one month of a sheet that are followed in one go.
+EDITS_AT_ONCE = 100
+
 
 def is_formula(formula: str = "formula"):
     """True for a non-NULL, non-empty formula (spaces count as a formula)."""
@@ -93,16 +96,20 @@ def sheet_templates(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sheets"), F.min("sheet_id").alias("first_sheet_id")))
 
 
+def valid_edits(edits: DataFrame, lines: DataFrame) -> DataFrame:
+    """Edits of months 1-12 and of lines that the named sheet has."""
+    return (edits.where(F.col("month").between(1, 12))
+            .join(lines.select("line_id", "sheet_id"), ["line_id", "sheet_id"], "left_semi"))
+
+
 def latest_edits(edits: DataFrame, lines: DataFrame) -> DataFrame:
     """The edit that applies to each cell, or none.
 
-    Repeated rows are one edit; months outside 1-12, unknown lines and
-    edits naming another sheet than the line's are ignored; per (line_id,
+    Repeated rows are one edit and invalid ones are ignored; per (line_id,
     month) the latest edited_at wins, ties to the larger edit_id.  Output:
     sheet_id, line_id, period, value (NULL empties the cell).
     """
-    valid = (edits.where(F.col("month").between(1, 12))
-             .join(lines.select("line_id", "sheet_id"), ["line_id", "sheet_id"], "left_semi"))
+    valid = valid_edits(edits, lines)
     win = (valid.groupBy("line_id", "month")
            .agg(F.max(F.struct("edited_at", "edit_id", "value", "sheet_id")).alias("w")))
     return win.select(F.col("w.sheet_id").alias("sheet_id"), "line_id",
@@ -254,3 +261,36 @@ def net_pay_corrections(lines: DataFrame, edits: DataFrame, code: str = "NET_PAY
     edited = applied.groupBy("sheet_id", "period").agg(F.count(F.lit(1)).alias("edited_cells"))
     return (pay.join(edited, ["sheet_id", "period"], "left")
             .select("sheet_id", "period", F.coalesce("edited_cells", F.lit(0)).cast("long").alias("edited_cells"), "before", "after"))
+
+
+def net_pay_trail(lines: DataFrame, edits: DataFrame, code: str = "NET_PAY") -> DataFrame:
+    """The sum of the lines with ``code`` before and after each edit, in the month it edits.
+
+    Edits of a month take effect by (edited_at, edit_id).  They are cut by
+    day, and into parts of ``EDITS_AT_ONCE``; a part starts from what the parts
+    before left in each cell, so parts are computed apart, however many edits a
+    sheet has.  A part's versions of the month are the places of its lines'
+    amounts, and one fold computes them all.  Output: edit_id, before, after.
+    """
+    month = ["sheet_id", "month"]
+    by_day = Window.partitionBy(*month, "day").orderBy("edited_at", "edit_id")
+    placed = (valid_edits(edits, lines).dropDuplicates(["edit_id"]).withColumn("day", F.to_date("edited_at"))
+              .withColumn("number", F.row_number().over(by_day) - 1)
+              .withColumn("part", F.struct("day", F.floor(F.col("number") / EDITS_AT_ONCE).alias("number")))
+              .withColumn("place", (F.col("number") % EDITS_AT_ONCE + 1).cast("int")).checkpoint())
+    parts = placed.groupBy(*month, "part").agg(F.max("place").alias("edits"))
+    changes = (placed.groupBy("line_id", "month", "part")
+               .agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("changes")))
+    before = Window.partitionBy("line_id", "month").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    last_value = F.when(F.col("changes").isNotNull(), F.struct(F.element_at("changes", -1)["value"].alias("value")))
+    grid = (with_amounts(lines).join(parts, "sheet_id").join(changes, ["line_id", "month", "part"], "left")
+            .withColumn("left", F.last(last_value, ignorenulls=True).over(before)))
+    start = F.when(F.col("left").isNotNull(), F.col("left.value")).otherwise(F.element_at("amounts", F.col("month")))
+    versions = F.transform(F.sequence(F.lit(0), F.col("edits")), lambda v: F.element_at(F.concat(
+        F.array(start), F.transform(F.filter(F.coalesce("changes", F.array()), lambda c: c["place"] <= v), lambda c: c["value"])), -1))
+    part = F.struct(*month, "part").alias("sheet_id")
+    done = computed(sheets_with_steps(grid.select(part, "line_id", "sequence", "code", "formula", versions.alias("amounts")))).where(F.col("code") == code)
+    pay = (done.select("sheet_id", F.posexplode("values").alias("place", "value")).groupBy("sheet_id", "place")
+           .agg(F.sum(F.coalesce("value", F.lit(0.0))).alias("after"))
+           .withColumn("before", F.lag("after").over(Window.partitionBy("sheet_id").orderBy("place"))))
+    return placed.select("edit_id", part, "place").join(pay, ["sheet_id", "place"]).select("edit_id", "before", "after")

@@ -6,6 +6,9 @@ pasiv, pause).  Moves among these do not end a spell.
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,6 +123,58 @@ def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
                     F.col("due_state").alias("state_at_due"), (F.col("due_changes") - F.col("start_changes")).alias("changes")))
 
 
+def state_flows(changes: DataFrame, persons: DataFrame, ends: list[dt.date]) -> DataFrame:
+    """How persons moved between the days ``ends``, counted together over all steps.
+
+    ``persons`` has seeker_id and group.  Output per group: kind, origin, state
+    and n; kind is "move" (from origin to state), "entry" (no change before the
+    step) or "last" (persons in the state on the last day).
+    """
+    asked = persons.select("seeker_id", F.explode(F.array(*map(F.lit, ends))).alias("day"))
+    states = state_on_day(changes, asked).where("changes > 0").select("seeker_id", "day", "state")
+    before = F.lag(F.struct("state")).over(Window.partitionBy("seeker_id").orderBy("day"))
+    moved = states.withColumn("before", before).join(persons, "seeker_id")
+    last = F.col("day") == F.lit(ends[-1])
+    kinds = F.array(F.when(F.col("day") > F.lit(ends[0]), F.when(F.col("before").isNull(), "entry").otherwise("move")), F.when(last, "last"))
+    return (moved.select("group", F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("kind"), F.col("before.state").alias("origin"), "state")
+            .groupBy("group", "kind", F.when(F.col("kind") == "move", F.col("origin")).alias("origin"), "state").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _projected(months: list[str], steps: int):
+    """Expected persons per state in each of ``months``, from the flows of one group over ``steps`` months."""
+    def project(flows: pa.Table) -> pa.Table:
+        moves, entries, persons, starts = {}, {}, {}, {}
+        for row in flows.to_pylist():
+            if row["kind"] == "move":
+                moves.setdefault(row["origin"], []).append((row["state"], row["n"]))
+                starts[row["origin"]] = starts.get(row["origin"], 0) + row["n"]
+            else:
+                (entries if row["kind"] == "entry" else persons)[row["state"]] = row["n"]
+        found = []
+        for month in months:
+            then = {state: n / steps for state, n in entries.items()}
+            for origin, n in persons.items():
+                for state, moved in moves.get(origin, [(origin, 1)]):  # a state that nobody started in keeps its persons
+                    then[state] = then.get(state, 0) + n * moved / starts.get(origin, 1)
+            persons = then
+            found += [{"month": month, "directorate": flows["directorate"][0].as_py(), "state": s, "expected": float(n)} for s, n in then.items() if n > 0]
+        return pa.Table.from_pylist(found, pa.schema([("month", pa.string()), ("directorate", pa.string()), ("state", pa.string()), ("expected", pa.float64())]))
+    return project
+
+
+def register_stock_projection(spark: SparkSession, root: str, month: str = LAST_MONTH, steps: int = 12) -> DataFrame:
+    """Expected persons in each state over the next twelve months, per directorate, if they keep moving as in the past year."""
+    first = dt.date.fromisoformat(f"{month}-01")
+    starts = [dt.date(first.year + (first.month + k - 1) // 12, (first.month + k - 1) % 12 + 1, 1) for k in range(1 - steps, steps + 2)]
+    ends = [day - dt.timedelta(days=1) for day in starts[:steps + 1]]
+    persons = tables.seekers(spark, root).select("seeker_id", F.col("company_id").alias("group"))
+    flows = state_flows(dedupe_transitions(tables.history(spark, root)), persons, ends)
+    named = (office_join(flows, tables.units(spark, root), "group").withColumn("directorate", blank_null("directorate"))
+             .groupBy("directorate", "kind", "origin", "state").agg(F.sum("n").alias("n")))
+    months = [day.strftime("%Y-%m") for day in starts[steps:2 * steps]]
+    return named.groupBy("directorate").applyInArrow(_projected(months, steps), "month string, directorate string, state string, expected double")
+
+
 # ------------------------------------------------- DuckDB reference SQL
 
 _SPELLS_CTE = f"""WITH changes AS (

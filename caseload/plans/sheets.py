@@ -111,6 +111,16 @@ def payslip_correction_differences(spark: SparkSession, root: str) -> DataFrame:
             .select("sheet_id", "employee_id", "year", "period", "edited_cells", "before", "after", "difference"))
 
 
+def net_pay_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """For completed payslips, every edit that changed its month's net pay by more than 0.005: when, by whom, from what to what."""
+    sheets = _completed_sheets(spark, root).select("sheet_id", "employee_id")
+    lines = _lines(spark, root).join(sheets, "sheet_id", "left_semi")
+    edits = tables.read_table(spark, root, "line_edits")
+    trail = ops.net_pay_trail(lines, edits).where(F.abs(F.col("after") - F.col("before")) > 0.005)
+    return (trail.join(edits.dropDuplicates(["edit_id"]), "edit_id").join(sheets, "sheet_id")
+            .select("edit_id", "sheet_id", "employee_id", F.col("month").alias("period"), "edited_at", "edited_by", "before", "after"))
+
+
 def sheet_line_totals(spark: SparkSession, root: str) -> DataFrame:
     """Yearly total of each line's stored month amounts (NULL as 0), before formulas run.
 

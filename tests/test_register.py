@@ -131,3 +131,39 @@ def test_outcomes_follow_due_dates(spark, request, folder):
                     (SELECT count(*) FROM changes c WHERE c.seeker_id = r.seeker_id AND day > start_date AND day <= due_date) END
         FROM r""").fetchall()
     assert_same(register.request_outcomes(spark, root).collect(), expected)
+
+
+@pytest.mark.parametrize("folder, month", [("small_dir", "2023-03"), ("odd_dir", "2021-12")])
+def test_projection_equals_a_plain_loop(spark, request, folder, month):
+    root = request.getfixturevalue(folder)
+    con = duck(root)
+    ends = [d for (d,) in con.execute(f"""SELECT last_day(CAST(range AS DATE)) FROM range(DATE '{month}-01' - INTERVAL 12 MONTH, DATE '{month}-02', INTERVAL 1 MONTH)""").fetchall()]
+    later = [m for (m,) in con.execute(f"""SELECT strftime(range, '%Y-%m') FROM range(DATE '{month}-01' + INTERVAL 1 MONTH, DATE '{month}-02' + INTERVAL 12 MONTH, INTERVAL 1 MONTH)""").fetchall()]
+    assert len(ends) == 13 and len(later) == 12
+    office = {s: d or "" for s, d in con.execute("""SELECT seeker_id, p.name FROM seekers LEFT JOIN units u ON u.unit_id = company_id
+                                                   LEFT JOIN units p ON p.unit_id = u.parent_id""").fetchall()}
+    log = con.execute("SELECT id, seeker_id, date, old_state, new_state FROM status_history").fetchall()
+    states = {}
+    for seeker, changes in ordered(log).items():
+        if seeker in office:
+            states[seeker] = [([c[2:] for c in changes if c[0].date() <= d] or [None])[-1] for d in ends]  # (state,), or None without a change
+    expected = []
+    for name in set(office.values()):
+        mine = [s for seeker, s in states.items() if office[seeker] == name]
+        persons = {}
+        for s in mine:
+            if s[-1]:
+                persons[s[-1]] = persons.get(s[-1], 0) + 1
+        for m in later:
+            then = {}
+            for s in mine:
+                for a, b in zip(s, s[1:]):
+                    if a is None and b:
+                        then[b] = then.get(b, 0) + 1 / 12
+            for r, n in persons.items():
+                ends_of_r = [b for s in mine for a, b in zip(s, s[1:]) if a == r] or [r]
+                for b in ends_of_r:
+                    then[b] = then.get(b, 0) + n / len(ends_of_r)
+            persons = then
+            expected += [(m, name, s[0], n) for s, n in then.items() if n > 0]
+    assert_same(register.register_stock_projection(spark, root, month).collect(), expected)

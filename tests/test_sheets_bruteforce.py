@@ -270,3 +270,37 @@ def test_corrections_follow_both_versions(spark, small_dir, odd_dir):
                     for (s, p), v in pay[0].items() if abs(pay[1][s, p] - v) > 0.005]
         assert_same(sheets.payslip_correction_differences(spark, root).collect(), expected)
         assert expected or root == odd_dir
+
+
+@pytest.mark.parametrize("at_once", [2, 100])
+def test_audit_trail_replays_each_edit(spark, small_dir, monkeypatch, at_once):
+    monkeypatch.setattr(ops, "EDITS_AT_ONCE", at_once)
+    heads = pd.read_parquet(os.path.join(small_dir, "payslip_sheets.parquet")).set_index("sheet_id")
+    lines = pd.read_parquet(os.path.join(small_dir, "payslip_lines.parquet"))
+    edits = pd.read_parquet(os.path.join(small_dir, "line_edits.parquet")).drop_duplicates("edit_id")
+    edits = edits[edits.month.between(1, 12)].merge(lines[["line_id", "sheet_id"]], on=["line_id", "sheet_id"])
+    edits = edits[edits.sheet_id.map(heads.state) == "done"].sort_values(["edited_at", "edit_id"])
+    expected = []
+    for sheet_id, mine in edits.groupby("sheet_id"):
+        rows = lines[lines.sheet_id == sheet_id].sort_values(["sequence", "line_id"])
+        cells = {r.line_id: [getattr(r, m) for m in MONTHS] for r in rows.itertuples()}
+
+        def pay(month):
+            amount = {i: 0.0 if pd.isna(c[month - 1]) else c[month - 1] for i, c in cells.items()}
+
+            def balance(code):
+                return float(sum(amount[x.line_id] for x in rows.itertuples() if x.code == code))
+            for r in rows.itertuples():
+                if isinstance(r.formula, str) and r.formula:
+                    amount[r.line_id] = _evaluate(r.formula, balance)
+            return balance("NET_PAY")
+
+        known = {}
+        for e in mine.itertuples():
+            before = known.get(e.month, None) if e.month in known else pay(e.month)
+            cells[e.line_id][e.month - 1] = e.value
+            known[e.month] = pay(e.month)
+            if abs(known[e.month] - before) > 0.005:
+                expected.append((e.edit_id, sheet_id, int(heads.employee_id[sheet_id]), e.month, e.edited_at.to_pydatetime(), e.edited_by, before, known[e.month]))
+    assert expected
+    assert_same(sheets.net_pay_audit_trail(spark, small_dir).collect(), expected)
