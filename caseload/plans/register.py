@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from caseload.functions.columns import as_date, blank_null, month_label
 from caseload.operators import calendar as cal
 from caseload.operators.changes import dedupe_transitions
+from caseload.operators.disclosure import protect
 from caseload.operators.org import office_join
+from caseload.operators.pathways import with_typical
 from caseload.operators.spells import register_spells as spells_of
 from caseload.operators.spells import state_on_day
 from caseload.plans.common import DEFAULT_AS_OF
@@ -26,6 +28,9 @@ FIRST_MONTH, LAST_MONTH = "2018-04", "2023-03"
 # Days on the register from which on it counts as long-term.
 LONG_TERM_DAYS = 365
 
+# Counts of persons below this are not published.
+LEAST_PUBLISHED = 5
+
 # Stands for an unknown date of birth.
 NO_BIRTH_DATE = "1900-01-01"
 
@@ -175,6 +180,75 @@ def register_stock_projection(spark: SparkSession, root: str, month: str = LAST_
     return named.groupBy("directorate").applyInArrow(_projected(months, steps), "month string, directorate string, state string, expected double")
 
 
+def register_publication_table(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, first_month: str = FIRST_MONTH,
+                               last_month: str = LAST_MONTH) -> DataFrame:
+    """Persons on the register at each month's end by office and age group, with totals, fit to publish.
+
+    Small counts are NULL, and so are as many others as it takes to keep
+    anyone from working them out.  NULL as office or age group stands for all.
+    """
+    there = on_register_at_month_end(_spells(spark, root, as_of), first_month, last_month)
+    persons = there.join(tables.seekers(spark, root).select("seeker_id", "company_id", "birth_date"), "seeker_id")
+    by_unit = persons.groupBy(month_label("day").alias("month"), "company_id", age_group("birth_date", "day").alias("age_group")).count()
+    cells = (office_join(by_unit, tables.units(spark, root), "company_id").withColumn("office", blank_null("office"))
+             .groupingSets([["month", "office", "age_group"], ["month", "office"], ["month", "age_group"], ["month"]], "month", "office", "age_group")
+             .agg(F.sum("count").alias("persons")))
+    return protect(cells.select("month", "office", "age_group", "persons"), "month", "office", "age_group", "persons", LEAST_PUBLISHED)
+
+
+def typical_pathways(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, step: int = 30, steps: int = 12) -> DataFrame:
+    """Each seeker's state every 30 days of their first year, and the typical pathway of seekers like them."""
+    changes = dedupe_transitions(tables.history(spark, root))
+    begun = changes.where("ts is not null").groupBy("seeker_id").agg(F.min(F.to_date("ts")).alias("first"))
+    whole = begun.where(F.date_add("first", step * steps) <= as_date(as_of)).join(tables.seekers(spark, root).select("seeker_id"), "seeker_id")
+    days = whole.select("seeker_id", F.explode(F.array(*[F.date_add("first", step * k) for k in range(1, steps + 1)])).alias("day"))
+    in_order = F.array_sort(F.collect_list(F.struct("day", "state")))
+    paths = state_on_day(changes, days).groupBy("seeker_id").agg(in_order["state"].alias("pathway"))
+    return with_typical(paths, "pathway", "typical_pathway")
+
+
+def long_term_risks(changes: DataFrame, spells: DataFrame, cutoff, every: int = 30, most_changes: int = 12, weight: int = 50) -> DataFrame:
+    """For spells that are open on ``cutoff`` and younger than a year: ``risk``, the chance that they last for a year.
+
+    Learned from spells that began a year or more before ``cutoff``: each is
+    looked at every 30 days while it was open.  The share that went on to last
+    for a year is taken by days still missing and by the seeker's number of
+    changes so far.  Where few spells are alike, it leans on the share of
+    all with as many days missing (``weight`` is the number of spells that this
+    counts for).  The table of shares has at most 13 x 13 rows.
+    """
+    end = as_date(cutoff)
+    age = F.datediff(end, "start_date")
+    learned = age >= LONG_TERM_DAYS
+    first = F.greatest(F.ceil((age - LONG_TERM_DAYS + 1) / every), F.floor(F.datediff(end, "end_date") / every) + 1, F.lit(0)).cast("int")
+    last = F.floor(age / every).cast("int")
+    looks = F.when(learned & (first <= last), F.sequence(first, last)).when(~learned & (age >= 0) & F.col("is_open"), F.array(F.lit(0)))
+    seen = (spells.select("change_id", "seeker_id", "start_date", learned.alias("learned"), (F.col("is_open") | (F.col("days") >= LONG_TERM_DAYS)).alias("lasted"),
+                          F.explode(looks).alias("look"))
+            .withColumn("day", F.date_sub(end, F.col("look") * every)).withColumn("days_so_far", F.datediff("day", "start_date")))
+    until = state_on_day(changes, seen).select("seeker_id", "day", F.least("changes", F.lit(most_changes)).alias("many"))
+    missing = F.ceil((LONG_TERM_DAYS - 1 - F.col("days_so_far")) / every)
+    seen = seen.join(until, ["seeker_id", "day"]).withColumn("missing", missing)
+
+    cells = seen.groupBy("missing", "many").agg(F.count_if("learned").alias("n"), F.count_if(F.col("learned") & F.col("lasted")).alias("lasted"))
+    alike, all_cells = Window.partitionBy("missing"), Window.partitionBy(F.lit(0))
+    overall = (F.sum("lasted").over(all_cells) + 1) / (F.sum("n").over(all_cells) + 2)
+    shares = (cells.withColumn("overall", overall)
+              .withColumn("share", (F.sum("lasted").over(alike) + weight * F.col("overall")) / (F.sum("n").over(alike) + weight))
+              .select("missing", "many", ((F.col("lasted") + weight * F.col("share")) / (F.col("n") + weight)).alias("risk")))
+    return (seen.where("not learned").join(F.broadcast(shares), ["missing", "many"])
+            .select("change_id", "seeker_id", "days_so_far", F.when(F.col("missing") == 0, 1.0).otherwise(F.col("risk")).alias("risk")))
+
+
+def long_term_risk_profile(spark: SparkSession, root: str, cutoff: str = "2022-03-31") -> DataFrame:
+    """For everyone newly on the register, the chance that they will still be there after a year, by what was known on ``cutoff``."""
+    end = F.date_add(as_date(cutoff), 1)
+    log = tables.read_table(spark, root, "status_history").where((F.col("date") < end) & (F.col("create_date") < end))
+    seekers = tables.seekers(spark, root).select("seeker_id")
+    changes = dedupe_transitions(tables.project_history(log)).join(seekers, "seeker_id", "left_semi")
+    return long_term_risks(changes, spells_of(changes, cutoff), cutoff)
+
+
 # ------------------------------------------------- DuckDB reference SQL
 
 _SPELLS_CTE = f"""WITH changes AS (
