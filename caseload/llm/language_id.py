@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from caseload.llm.common import one_array, read_table
+from caseload.llm.common import free_name, one_array, read_table
 
 #: Labelled texts of each language to learn from at most.
 SAMPLE = 60
@@ -178,11 +178,12 @@ def with_language(docs: DataFrame, field: LanguageField, texts_at_once: int = 15
     and 1 for lettered texts if nothing was learned.
     """
     columns = [c for c in docs.columns if c not in ("lang_pred", "score", "known")]
+    read = free_name(docs, "read")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, texts_at_once) for k in range(0, batch.num_rows, texts_at_once)):
-                texts = part["_read"]
+                texts = part[read]
                 lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
                 shares, known = field.shares(texts) if field.labels else (np.zeros((len(texts), 1)), np.ones(len(texts)))
                 known = pa.array(known, pa.float64(), mask=~lettered)
@@ -195,7 +196,7 @@ def with_language(docs: DataFrame, field: LanguageField, texts_at_once: int = 15
                     names=columns + ["lang_pred", "score", "known"])
 
     plain = docs.select(*columns).schema.add("lang_pred", "string").add("score", "double").add("known", "double")
-    return docs.select(*columns, F.col("text").alias("_read")).mapInArrow(predict, plain)
+    return docs.select(*columns, F.col("text").alias(read)).mapInArrow(predict, plain)
 
 
 def held_out() -> Column:

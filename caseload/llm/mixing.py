@@ -19,7 +19,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from caseload.llm.common import read_table, stored
+from caseload.llm.common import free_name, read_table, stored
 
 #: Target entropy as a share of the highest possible, and how often a source may be used at most.
 ENTROPY, REPEATS = 0.97, 4.0
@@ -101,17 +101,17 @@ def mix_sources(docs: DataFrame, budget: float = 1.0, entropy: float = ENTROPY,
         ends.alias("e"), F.col("d.source").eqNullSafe(F.col("e.source")) & (F.col("d.block") == F.col("e.block")))
     spent = F.col("before") + F.sum("tokens").over(Window.partitionBy("source").orderBy("place"))
     over = inside.select("d.source", "tokens", "left", "place", "before").withColumn("spent", spent).where("spent > left")
-    cuts = over.groupBy(F.col("source").alias("_cut_source")).agg(F.min("place").alias("_cut"))
+    cuts = over.groupBy(F.col("source").alias("cut_source")).agg(F.min("place").alias("cut"))
 
-    limits = plan.select(F.col("source").alias("_source"), F.col("weight").alias("_weight"), F.col("epochs").alias("_epochs"))
-    limits = limits.join(cuts, F.col("_source").eqNullSafe(F.col("_cut_source")), "left")
-    epochs = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_epochs")))
+    name = free_name(docs, "plan")
+    limits = plan.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(F.struct("source", "weight", "epochs", "cut").alias(name))
+    limit = F.col(name)
+    epochs = F.explode(F.sequence(F.lit(0).cast("long"), limit["epochs"]))
     return (docs.drop("epoch", "place", "n_tokens", "weight")
-            .join(stored(limits, "source-cuts"), F.col("source").eqNullSafe(F.col("_source")))
+            .join(stored(limits, "source-cuts"), F.col("source").eqNullSafe(limit["source"]))
             .withColumn("epoch", epochs).withColumn("place", _place("epoch"))
-            .where((F.col("epoch") < F.col("_epochs")) | F.col("_cut").isNull() | (F.col("place") < F.col("_cut")))
-            .withColumn("n_tokens", count_words("text")).withColumn("weight", F.col("_weight"))
-            .drop("_source", "_cut_source", "_cut", "_weight", "_epochs"))
+            .where((F.col("epoch") < limit["epochs"]) | limit["cut"].isNull() | (F.col("place") < limit["cut"]))
+            .withColumn("n_tokens", count_words("text")).withColumn("weight", limit["weight"]).drop(name))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from caseload.llm.common import read_table, stored
+from caseload.llm.common import free_name, read_table, stored
 
 KINDS = ["email", "ip", "card", "phone"]
+#: Up to so many spans (some 50 MB) go to all executors for redaction; more are joined by a shuffle.
+_SPANS_TO_SEND = 1_000_000
 #: Runs are matched possessively and only from their beginning, or from the end of the last match,
 #: which finds the same spans as the plain pattern in linear time.
 STRICT = {
@@ -197,16 +199,19 @@ def redacted(docs: DataFrame) -> DataFrame:
         "run", F.sum((F.coalesce("reach", F.lit(0)) <= F.col("start")).cast("int")).over(order))
     merged = runs.groupBy("row", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
                                             F.min_by("kind_no", "start").alias("kind_no"))
-    lists = merged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind_no"))).alias("_spans"))
+    row, listed = free_name(docs, "row"), free_name(docs, "spans")
+    lists = stored(merged.groupBy(F.col("row").alias(row)).agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind_no"))).alias(listed)),
+                   "personal-spans")
+    if (lists.agg(F.sum(F.size(listed))).first()[0] or 0) <= _SPANS_TO_SEND:
+        lists = F.broadcast(lists)  # texts stay where they are
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
-    kept = F.transform("_spans", lambda s, i: F.concat(
-        F.substring("text", F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"]).cast("int") + 1,
-                    (s["start"] - F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"])).cast("int")),
+    kept = F.transform(listed, lambda s, i: F.concat(
+        F.substring("text", F.when(i == 0, 0).otherwise(F.get(listed, i - 1)["end"]).cast("int") + 1,
+                    (s["start"] - F.when(i == 0, 0).otherwise(F.get(listed, i - 1)["end"])).cast("int")),
         F.get(names, s["kind_no"])))
-    rest = F.substring("text", F.element_at("_spans", -1)["end"].cast("int") + 1, F.length("text"))
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(kept, ""), rest))
-    lists = lists.withColumnRenamed("row", "_row")
-    out = docs.withColumn("_row", row_key()).join(lists, "_row", "left").withColumn("text", text)
+    rest = F.substring("text", F.element_at(listed, -1)["end"].cast("int") + 1, F.length("text"))
+    text = F.when(F.col(listed).isNull(), F.col("text")).otherwise(F.concat(F.array_join(kept, ""), rest))
+    out = docs.withColumn(row, row_key()).join(lists, row, "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caseload.llm.common import in_blocks, one_array, read_table, stored
 
-ORDER, BITS = 4, 12
+ORDER, BITS = 4, 15
 #: Quantile of the trusted texts' perplexity up to which a text counts as good, and how far beyond it may lie.
 QUANTILE, MARGIN = 0.99, 1.5
 _START, _END = 2, 3
@@ -33,7 +33,8 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     letters = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     letters[(letters >= 48) & (letters < 58)] = 48
-    letters = np.where(letters < 4096, letters, 4 + letters % 4091)
+    # alphabets keep their codes; ideographs and what comes after them share the rest, each block apart within itself
+    letters = np.where(letters < 8192, letters, 8192 + letters % 24575)
     owner = np.repeat(np.arange(len(sizes)), sizes + ORDER)  # each text after its starts and before its end
     line = np.full(len(owner), _START, np.int64)
     begins = np.cumsum(sizes + ORDER) - sizes - ORDER

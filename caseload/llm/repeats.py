@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from caseload.llm.common import broadcast_if_small, one_array, read_table, stored
+from caseload.llm.common import broadcast_if_small, free_name, one_array, read_table, stored
 
 LENGTH, ANCHOR = 200, 64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -174,17 +174,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     columns = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
     key = F.xxhash64("doc_id", "text")
     spans = repeated_spans(docs.where("text is not null").select(key.alias("row"), "text"))
-    joined = docs.select(*columns, F.col("text").alias("_read"), key.alias("_row")).join(
-        broadcast_if_small(spans.withColumnRenamed("row", "_row")), "_row", "left")
+    read, row, cuts = (free_name(docs, name) for name in ("read", "row", "cuts"))
+    joined = docs.select(*columns, F.col("text").alias(read), key.alias(row)).join(
+        broadcast_if_small(spans.select(F.col("row").alias(row), F.struct("begins", "ends").alias(cuts))), row, "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, numbers = [], []
-            for text, begins, ends in zip(batch["_read"], batch["begins"].to_pylist(), batch["ends"].to_pylist()):
+            for text, span in zip(batch[read], batch[cuts].to_pylist()):
+                begins, ends = (span["begins"], span["ends"]) if span else ([], [])
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                edges = [0, *(x for pair in zip(begins or [], ends or []) for x in pair), len(data)]
+                edges = [0, *(x for pair in zip(begins, ends) for x in pair), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                numbers.append((len(data), len(data) - len(kept[-1]), len(begins or [])))
+                numbers.append((len(data), len(data) - len(kept[-1]), len(begins)))
             yield pa.RecordBatch.from_arrays(
                 [batch[c] for c in columns] + [pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in zip(*numbers))],
                 names=columns + ["kept", "n_bytes", "n_removed", "n_spans"])

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from caseload.llm.common import broadcast_if_small, mix, read_table, split_words, stored
+from caseload.llm.common import broadcast_if_small, free_name, mix, read_table, split_words, stored
 
 WORDS = 5
 #: Sets are linked if LINK[1] * intersection >= LINK[0] * union.
@@ -281,11 +281,12 @@ def without_copies(docs: DataFrame) -> DataFrame:
     Of rows with the same id and text one stays.  Texts without words are in no group and all stay.
     """
     rows = _grouped(docs).where("first is not null").groupBy("row").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("n"))
-    copies = stored(rows.where("row <> first or n > 1").select(F.col("row").alias("_row"), (F.col("row") == F.col("first")).alias("stays")),
+    key = free_name(docs, "row")
+    copies = stored(rows.where("row <> first or n > 1").select(F.col("row").alias(key), (F.col("row") == F.col("first")).alias("stays")),
                     "copies")
-    keyed = docs.withColumn("_row", row_key())
-    once = keyed.join(copies.where("stays"), "_row", "left_semi").dropDuplicates(["_row"])
-    return keyed.join(copies, "_row", "left_anti").unionByName(once).select(*docs.columns)
+    keyed = docs.withColumn(key, row_key())
+    once = keyed.join(copies.where("stays").select(key), key, "left_semi").dropDuplicates([key])
+    return keyed.join(copies.select(key), key, "left_anti").unionByName(once).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
