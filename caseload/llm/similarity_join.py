@@ -16,7 +16,7 @@ after that only pairs whose sets are still in different components remain.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -213,6 +213,23 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
         decide, "a long, b long").distinct()
 
 
+def merged(labels: DataFrame, links: DataFrame, rank: Callable[[str], Column]) -> DataFrame:
+    """``labels`` (``node``, ``label``) after the label of each link's ``a`` has moved to that of its ``b``.
+
+    ``b``'s label has the lower ``rank``, so moves never run in a circle.  Long
+    chains of moves are followed for a few steps only: labels tell which sets
+    surely belong together, not all that do.
+    """
+    ends = (links.join(labels.select(F.col("node").alias("a"), "label"), "a")
+            .join(labels.select(F.col("node").alias("b"), F.col("label").alias("to")), "b"))
+    moves = ends.groupBy("label").agg(F.min_by("to", rank("to")).alias("to"))
+    for _ in range(2):
+        moves = stored(moves, "moves")
+        onward = moves.select(F.col("label").alias("to"), F.col("to").alias("on"))
+        moves = moves.join(onward, "to", "left").select("label", F.coalesce("on", "to").alias("to"))
+    return stored(labels.join(moves, "label", "left").select("node", F.coalesce("to", "label").alias("label")), "labels")
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``row``, ``n_shingles``, and of the row's group the smallest id (``least``) and the key of
     the row that has it (``first``); one row for each row.
@@ -226,12 +243,11 @@ def _grouped(docs: DataFrame) -> DataFrame:
     met = stored(met.join(shared, "shingle").distinct(), "shared-shingles")
     one = F.min(F.struct("row", F.col("n_shingles").alias("n"), "width", "bits")).alias("one")
     sets = stored(signed.where("node is not null").groupBy("node").agg(one).select("node", "one.*"), "sets")
-    links, groups = None, None
+    links, labels = None, sets.select("node", F.col("node").alias("label"))
 
     def labelled() -> DataFrame:
-        """Shared shingles whose sets are not yet in one component."""
-        rows = met.withColumn("label", F.col("node")) if groups is None else met.join(groups, "node", "left").select(
-            *met.columns, F.coalesce("component", "node").alias("label"))
+        """Shared shingles whose sets are not yet known to be in one component."""
+        rows = met.join(labels, "node")
         split = rows.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("shingle")
         return stored(rows.join(split, "shingle"), "open-shingles")
 
@@ -243,13 +259,16 @@ def _grouped(docs: DataFrame) -> DataFrame:
         return (pairs or 0) > 4 * (n or 0) and 1000 * new.count() > n
 
     fewest, most = ROUNDS
+    def rank(label: str) -> Column:
+        return F.xxhash64(label, F.lit(seed))
+
     seed, last = 0, False
     while not last:
         rows = labelled()
         last = seed >= most or seed >= fewest and not pays(rows)
         if not last:
             pivot = rows.groupBy("shingle", band.alias("band")).agg(
-                F.min_by(F.struct(F.col("node").alias("b"), F.col("label").alias("other")), F.xxhash64("label", "node", F.lit(seed))).alias("pivot"))
+                F.min_by(F.struct(F.col("node").alias("b"), F.col("label").alias("other")), F.struct(rank("label"), rank("node"))).alias("pivot"))
             tried = (rows.withColumn("band", band).join(pivot, ["shingle", "band"]).select("node", "label", "pivot.*").where("label <> other")
                      .groupBy("node", "b").count().groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b")))
         else:
@@ -260,9 +279,10 @@ def _grouped(docs: DataFrame) -> DataFrame:
                      .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
         new = stored(linked(tried, sets, docs), "links")
         links = new if links is None else links.unionByName(new)
-        groups = components(links)
+        labels = labels if last else merged(labels, new, rank)
         seed += 1
 
+    groups = components(links)
     named = signed.select("doc_id", "row", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "label", F.coalesce("component", "node"))
     first = named.where("label is not null").groupBy("label").agg(
