@@ -21,6 +21,9 @@ from caseload.operators.intervals import (INTERVAL_COLUMNS, interval_function, i
 from caseload.plans.common import DEFAULT_AS_OF
 from caseload.sources import schemas, store, tables
 
+# Parts into which the log rows of each seeker are dealt when they are checked.
+SHARES = 8
+
 QUARANTINE_REASONS = ["null_seeker", "unknown_seeker", "null_date", "null_state", "unknown_state"]
 
 OPEN_INTERVALS = T.StructType([
@@ -66,9 +69,16 @@ def quarantine_reason(known: str = "_known"):
 
 
 def split_quarantine(raw: DataFrame, seekers: DataFrame) -> DataFrame:
-    """Log rows with a ``reason`` column (NULL for clean rows)."""
-    known = seekers.select("seeker_id", F.lit(True).alias("_known"))
-    return raw.join(known, "seeker_id", "left").withColumn("reason", quarantine_reason()).drop("_known")
+    """Log rows with a ``reason`` column (NULL for clean rows).
+
+    One seeker may own a large share of the log, so the rows of each are
+    dealt into ``SHARES`` parts.  Only seeker ids are held in memory; the log
+    rows, which are wide, pass by them unsorted.
+    """
+    known = seekers.select("seeker_id", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"), F.lit(True).alias("_known"))
+    dealt = raw.withColumn("_share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int"))
+    return (dealt.join(known.hint("shuffle_hash"), ["seeker_id", "_share"], "left")
+            .withColumn("reason", quarantine_reason()).drop("_known", "_share"))
 
 
 def history_quarantine(spark: SparkSession, root: str) -> DataFrame:
