@@ -76,32 +76,35 @@ def inconsistent_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly data-quality counts of the log by entry month (create_date)."""
-    raw = tables.read_table(spark, root, "status_history")
+    """Monthly data-quality counts of the log by entry month (create_date).
+
+    Rows are counted per month and seeker before seekers are looked up, so a
+    seeker who owns a large share of the log is one row a month by then.
+    """
+    log = tables.read_table(spark, root, "status_history").withColumn("month", month_label("create_date"))
     known = tables.seekers(spark, root).select("seeker_id", F.lit(True).alias("_known"))
-    rows = raw.join(known, "seeker_id", "left")
-    change = F.struct("seeker_id", "date", "old_state", "new_state")
+    odd = ~F.col("new_state").isin(USUAL_STATES)
     late = F.col("create_date") > F.col("date") + F.expr("INTERVAL 7 DAYS")
-
-    def count_if(cond):
-        return F.count(F.when(cond, 1))
-
-    out = (rows.groupBy(month_label("create_date").alias("month"))
-           .agg(F.count(F.lit(1)).alias("rows"),
-                F.countDistinct("id").alias("_ids"),
-                F.countDistinct(change).alias("_changes"),
-                count_if(F.col("seeker_id").isNull()).alias("null_seeker"),
-                count_if(F.col("seeker_id").isNotNull() & F.col("_known").isNull()).alias("unknown_seeker"),
-                count_if(F.col("date").isNull()).alias("null_date"),
-                count_if(F.col("new_state").isNull()).alias("null_state"),
-                count_if(F.col("new_state").isNotNull()
-                         & ~F.col("new_state").isin(USUAL_STATES)).alias("odd_state"),
-                count_if(late).alias("late")))
-    return out.select("month", "rows",
-                      (F.col("rows") - F.col("_ids")).alias("repeated_rows"),
-                      (F.col("_ids") - F.col("_changes")).alias("duplicate_changes"),
-                      "null_seeker", "unknown_seeker", "null_date", "null_state",
-                      "odd_state", "late")
+    by_seeker = (log.groupBy("month", "seeker_id")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("date").isNull()).alias("null_date"),
+                      F.count_if(F.col("new_state").isNull()).alias("null_state"), F.count_if(odd).alias("odd_state"),
+                      F.count_if(late).alias("late"))
+                 .join(known.hint("shuffle_hash"), "seeker_id", "left")
+                 .withColumn("null_seeker", F.when(F.col("seeker_id").isNull(), F.col("rows")))
+                 .withColumn("unknown_seeker", F.when(F.col("seeker_id").isNotNull() & F.col("_known").isNull(), F.col("rows"))))
+    # ids pack so well that Spark would merge their partitions into few large ones, unless told how many to make
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = log.where("id is not null").select("month", "id").repartition(parts, "id").distinct().select("month", F.lit(1).alias("ids"))
+    changes = log.select("month", "seeker_id", "date", "old_state", "new_state").distinct().select("month", F.lit(1).alias("changes"))
+
+    def total(column: str):
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    return (by_seeker.drop("seeker_id", "_known").unionByName(ids, allowMissingColumns=True).unionByName(changes, allowMissingColumns=True)
+            .groupBy("month")
+            .agg(total("rows").alias("rows"), (total("rows") - total("ids")).alias("repeated_rows"),
+                 (total("ids") - total("changes")).alias("duplicate_changes"),
+                 *[total(c).alias(c) for c in ("null_seeker", "unknown_seeker", "null_date", "null_state", "odd_state", "late")]))
 
 
 def staff_entry_backlog(spark: SparkSession, root: str, late_days: int = 7) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from caseload.plans import loads
+from caseload.plans import history, loads
 from caseload.sources import schemas
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -34,3 +34,8 @@ def test_checked_log_rows_of_one_seeker_are_spread(shuffling):
     assert sum(r["count"] for r in tasks) == 400 and max(r["count"] for r in tasks) < 300
     assert checked.where("reason = 'null_date'").count() == 400
     assert "SortMergeJoin" not in checked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quality_counts_are_taken_before_seekers_are_joined(shuffling, small_dir):
+    plan = optimized(history.history_quality_summary(shuffling, small_dir))
+    assert "Aggregate" in plan[plan.index("Join LeftOuter"):].splitlines()[1]
