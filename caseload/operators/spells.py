@@ -66,18 +66,20 @@ def register_spells(changes: DataFrame, as_of, states=tuple(STOCK_STATES)) -> Da
             .select("change_id", "seeker_id", "start_date", "end_date", "days", "stays", "is_open", "exit_state"))
 
 
-def state_on_day(changes: DataFrame, days: DataFrame) -> DataFrame:
+def state_on_day(changes: DataFrame, days: DataFrame, repeats: bool = True) -> DataFrame:
     """The latest change on or before each (seeker_id, day), and how many there were until then.
 
     Returns the distinct rows of ``days`` without NULLs, with ``state`` (that
     of the latest change by (ts, change_id); NULL if none) and ``changes``.
     Both sides are reduced to days first, so a seeker's window has at most two
-    rows for each calendar day.
+    rows for each calendar day.  ``repeats`` is False if no row of ``days``
+    comes twice; then they are not held in memory to find out.
     """
     dated = changes.where(F.col("seeker_id").isNotNull() & F.col("ts").isNotNull())
     daily = (dated.groupBy("seeker_id", to_day("ts").alias("day"))
              .agg(F.max(F.struct("ts", "change_id", "new_state")).alias("last"), F.count(F.lit(1)).alias("n")))
-    asked = days.select("seeker_id", "day").dropna().distinct().withColumn("asked", F.lit(True))
+    asked = days.select("seeker_id", "day").dropna()
+    asked = (asked.distinct() if repeats else asked).withColumn("asked", F.lit(True))
     until = Window.partitionBy("seeker_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (daily.unionByName(asked, allowMissingColumns=True)
             .withColumn("latest", F.max("last").over(until)).withColumn("changes", F.coalesce(F.sum("n").over(until), F.lit(0)))

@@ -203,7 +203,7 @@ def typical_pathways(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, step:
     whole = begun.where(F.date_add("first", step * steps) <= as_date(as_of)).join(tables.seekers(spark, root).select("seeker_id"), "seeker_id")
     days = whole.select("seeker_id", F.explode(F.array(*[F.date_add("first", step * k) for k in range(1, steps + 1)])).alias("day"))
     in_order = F.array_sort(F.collect_list(F.struct("day", "state")))
-    paths = state_on_day(changes, days).groupBy("seeker_id").agg(in_order["state"].alias("pathway"))
+    paths = state_on_day(changes, days, repeats=False).groupBy("seeker_id").agg(in_order["state"].alias("pathway"))
     return with_typical(paths, "pathway", "typical_pathway")
 
 

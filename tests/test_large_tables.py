@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from caseload.operators.changes import dedupe_transitions
+from caseload.operators.spells import state_on_day
 from caseload.plans import history, loads
 from caseload.sources import schemas
 
@@ -39,3 +43,12 @@ def test_checked_log_rows_of_one_seeker_are_spread(shuffling):
 def test_quality_counts_are_taken_before_seekers_are_joined(shuffling, small_dir):
     plan = optimized(history.history_quality_summary(shuffling, small_dir))
     assert "Aggregate" in plan[plan.index("Join LeftOuter"):].splitlines()[1]
+
+
+def test_days_known_to_be_distinct_are_not_grouped(spark):
+    log = [(k, 1, dt.datetime(2020, 1, k), None, "draft") for k in range(1, 9)]
+    changes = dedupe_transitions(spark.createDataFrame(log, "id long, seeker_id long, ts timestamp_ntz, old_state string, new_state string"))
+    days = spark.createDataFrame([(1, dt.date(2020, 1, 3)), (1, dt.date(2020, 2, 1)), (2, dt.date(2020, 1, 3))], "seeker_id long, day date")
+    held, passed = state_on_day(changes, days), state_on_day(changes, days, repeats=False)
+    assert sorted(map(str, held.collect())) == sorted(map(str, passed.collect()))
+    assert optimized(passed).count("Aggregate") == optimized(held).count("Aggregate") - 1
