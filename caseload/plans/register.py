@@ -75,19 +75,30 @@ def register_survival_curve(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     return survival_curve(named, "directorate")
 
 
-def on_register_at_month_end(spells: DataFrame, first_month: str, last_month: str) -> DataFrame:
+def on_register_at_month_end(spells: DataFrame, first_month: str, last_month: str, persons: DataFrame | None = None) -> DataFrame:
     """seeker_id, day (a month's last) and since: the start of the earliest spell that covers the day.
 
-    A spell is expanded to the month ends it covers, not to its days.
+    A spell is expanded to the month ends it covers, not to its days, and only
+    to those that no earlier spell covers, so expanded rows need no grouping.
+    ``persons`` (seeker_id and more columns) is joined before spells are expanded.
     """
     low, high = F.last_day(as_date(f"{first_month}-01")), F.last_day(as_date(f"{last_month}-01"))
-    first = F.greatest(F.last_day("start_date"), low)
     # the last month end on or before the spell's end: the end itself, or that of the month before
     last = F.least(F.last_day(F.date_sub(F.trunc(F.date_add("end_date", 1), "month"), 1)), high)
-    months = F.transform(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month")), F.last_day)
-    return (spells.where((F.col("start_date") <= F.col("end_date")) & (first <= last))
-            .select("seeker_id", "start_date", F.explode(months).alias("day"))
-            .groupBy("seeker_id", "day").agg(F.min("start_date").alias("since")))
+
+    def first(start: str):
+        return F.greatest(F.last_day(start), low)
+
+    longest = (spells.where((F.col("start_date") <= F.col("end_date")) & (first("start_date") <= last))
+               .groupBy("seeker_id", "start_date").agg(F.max("end_date").alias("end_date")))
+    earlier = Window.partitionBy("seeker_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    alone = F.greatest("start_date", F.date_add(F.max("end_date").over(earlier), 1))
+    found = longest.withColumn("alone", alone).where(first("alone") <= last)
+    if persons is not None:
+        found = found.join(persons, "seeker_id")
+    months = F.transform(F.sequence(F.trunc(first("alone"), "month"), F.trunc(last, "month"), F.expr("interval 1 month")), F.last_day)
+    others = [] if persons is None else [c for c in persons.columns if c != "seeker_id"]
+    return found.select("seeker_id", F.explode(months).alias("day"), F.col("start_date").alias("since"), *others)
 
 
 def age_group(birth_date: str, day: str):
@@ -102,8 +113,8 @@ def age_group(birth_date: str, day: str):
 def long_term_register_share(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, first_month: str = FIRST_MONTH,
                              last_month: str = LAST_MONTH) -> DataFrame:
     """Persons on the register at each month's end, and how many for a year or longer, by gender and age group."""
-    there = on_register_at_month_end(_spells(spark, root, as_of), first_month, last_month)
-    persons = there.join(tables.seekers(spark, root).select("seeker_id", "gender", "birth_date"), "seeker_id")
+    seekers = tables.seekers(spark, root).select("seeker_id", "gender", "birth_date")
+    persons = on_register_at_month_end(_spells(spark, root, as_of), first_month, last_month, seekers)
     long_term = F.count_if(F.datediff("day", "since") >= LONG_TERM_DAYS)
     return (persons.groupBy(month_label("day").alias("month"), "gender", age_group("birth_date", "day").alias("age_group"))
             .agg(F.count(F.lit(1)).alias("registered"), long_term.alias("long_term"))
@@ -187,8 +198,8 @@ def register_publication_table(spark: SparkSession, root: str, as_of=DEFAULT_AS_
     Small counts are NULL, and so are as many others as it takes to keep
     anyone from working them out.  NULL as office or age group stands for all.
     """
-    there = on_register_at_month_end(_spells(spark, root, as_of), first_month, last_month)
-    persons = there.join(tables.seekers(spark, root).select("seeker_id", "company_id", "birth_date"), "seeker_id")
+    seekers = tables.seekers(spark, root).select("seeker_id", "company_id", "birth_date")
+    persons = on_register_at_month_end(_spells(spark, root, as_of), first_month, last_month, seekers)
     by_unit = persons.groupBy(month_label("day").alias("month"), "company_id", age_group("birth_date", "day").alias("age_group")).count()
     cells = (office_join(by_unit, tables.units(spark, root), "company_id").withColumn("office", blank_null("office"))
              .groupingSets([["month", "office", "age_group"], ["month", "office"], ["month", "age_group"], ["month"]], "month", "office", "age_group")

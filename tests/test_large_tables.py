@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseload.operators.changes import dedupe_transitions
 from caseload.operators.spells import state_on_day
-from caseload.plans import history, loads
+from caseload.plans import history, loads, register
 from caseload.sources import schemas
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -45,6 +45,22 @@ def test_quality_counts_are_taken_before_seekers_are_joined(shuffling, small_dir
     assert "Aggregate" in plan[plan.index("Join LeftOuter"):].splitlines()[1]
 
 
+def test_month_ends_are_not_grouped_once_expanded(spark):
+    days = "seeker_id long, start_date date, end_date date"
+    spells = [(1, 1, 40), (1, 1, 70), (1, 35, 100), (1, 100, 130), (2, 5, 90)]
+    df = spark.createDataFrame([(s, dt.date(2020, 1, 1) + dt.timedelta(a), dt.date(2020, 1, 1) + dt.timedelta(b)) for s, a, b in spells], days)
+    found = register.on_register_at_month_end(df, "2020-01", "2020-12")
+    got = sorted((r.seeker_id, r.day.month, (r.since - dt.date(2020, 1, 1)).days) for r in found.collect())
+    assert got == [(1, 1, 1), (1, 2, 1), (1, 3, 35), (1, 4, 100), (2, 1, 5), (2, 2, 5), (2, 3, 5)]
+    plan = optimized(found)
+    assert plan.index("Generate") < plan.index("Aggregate")
+
+
+def test_published_persons_are_joined_before_months_are_expanded(spark, small_dir):
+    plan = optimized(register.long_term_register_share(spark, small_dir))
+    assert plan.index("Generate") < plan.index("Join")
+
+
 def test_days_known_to_be_distinct_are_not_grouped(spark):
     log = [(k, 1, dt.datetime(2020, 1, k), None, "draft") for k in range(1, 9)]
     changes = dedupe_transitions(spark.createDataFrame(log, "id long, seeker_id long, ts timestamp_ntz, old_state string, new_state string"))
