@@ -68,3 +68,8 @@ def test_days_known_to_be_distinct_are_not_grouped(spark):
     held, passed = state_on_day(changes, days), state_on_day(changes, days, repeats=False)
     assert sorted(map(str, held.collect())) == sorted(map(str, passed.collect()))
     assert optimized(passed).count("Aggregate") == optimized(held).count("Aggregate") - 1
+
+
+def test_publication_expands_months_after_persons_are_joined(spark, small_dir):
+    plan = optimized(register.register_publication_table(spark, small_dir))
+    assert "Join Inner" in plan and "Join Inner" not in plan[:plan.index("Generate")]
