@@ -3,10 +3,10 @@
 The model is an interpolated, modified Kneser-Ney model of letter 4-grams:
 letters, unlike words, are few, so every text is measured by what trusted
 text taught rather than by its unknown words.  Counts, continuation counts
-and discounts are aggregates over tables of n-grams.  Blocks of documents
-send their distinct 4-grams to these tables, sharded by n-gram, and get the
-probabilities back.  A text is kept if its perplexity is within a quantile
-of the trusted texts of its language.
+and discounts are aggregates over tables of n-grams.  Texts are rated where
+they are read, by the most frequent 4-grams, which every task holds; only the
+other 4-grams are sent to the tables, so texts are never shuffled.  A text is
+kept if its perplexity is within a quantile of the trusted texts of its language.
 """
 
 from __future__ import annotations
@@ -18,12 +18,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from caseload.llm.common import in_blocks, one_array, read_table, stored
+from caseload.llm.common import broadcast_if_small, one_array, read_table, stored
 
 ORDER, BITS = 4, 15
 #: Quantile of the trusted texts' perplexity up to which a text counts as good, and how far beyond it may lie.
 QUANTILE, MARGIN = 0.99, 1.5
+#: How many of the most frequent 4-grams every task may hold, with their probabilities.
+FREQUENT = 1 << 19
 _START, _END = 2, 3
 
 
@@ -81,9 +84,21 @@ class TrustedModel:
             else:
                 rows = rows.join(shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
             share = (F.col("n") - F.col("cut")) / F.col("total") + F.col("rest") * F.col("below")
-            shorter = self.grams[order] = stored(rows.select("gram", share.alias("p")), f"model-{order}")
+            shorter = self.grams[order] = stored(rows.select("gram", "n", share.alias("p")), f"model-{order}")
             self.contexts[order] = contexts.select("context", "rest")
 
+    def frequent(self, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The most frequent 4-grams, ``most`` at most, and the natural logarithms of their probabilities."""
+        power = F.floor(F.log2("n"))
+        least, held = 64, 0
+        for row in self.grams[ORDER].groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
+            held += row["count"]
+            if held > most:
+                break
+            least = row["power"]
+        found = self.grams[ORDER].where(power >= least).select("gram", F.log("p").alias("logp")).toArrow()
+        return found["gram"].to_numpy(), found["logp"].to_numpy()
+
     def look_up(self, grams: DataFrame) -> DataFrame:
         """``gram`` and ``logp`` (natural) for distinct 4-grams: the longest known end counts, after its failures."""
         found, logp = grams, F.lit(-BITS * float(np.log(2)))
@@ -98,26 +113,32 @@ class TrustedModel:
         return found.select("gram", logp.alias("logp"))
 
 
-def perplexities(docs: DataFrame, model: TrustedModel) -> DataFrame:
-    """``doc_id``, ``lang``, ``trusted`` and ``perplexity`` by letter; NULL for NULL and empty texts."""
-    blocks = in_blocks(docs, "doc_id", "lang", "trusted", "text", megabytes=12)
-
-    def distinct(table: pa.Table) -> pa.Table:
-        grams = np.unique(_grams(table["text"])[1])
-        return pa.table({"block": pa.array(np.full(len(grams), table["block"][0].as_py(), np.int32)), "gram": grams})
-
-    asked = stored(blocks.groupBy("block").applyInArrow(distinct, "block int, gram long"), "asked-grams")
-    answers = asked.join(model.look_up(asked.select("gram").distinct()), "gram").select("block", "gram", "logp")
-
-    def rate(table: pa.Table, known: pa.Table) -> pa.Table:
-        owner, grams = _grams(table["text"])
-        logp = known["logp"].to_numpy()[pd.Index(known["gram"].to_numpy()).get_indexer(grams)]
-        sums, n = np.bincount(owner, logp, table.num_rows), np.bincount(owner, minlength=table.num_rows)
-        return table.select(["doc_id", "lang", "trusted"]).append_column(
-            "perplexity", pa.array(np.exp(-sums / n), mask=n <= 1))
-
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        rate, docs.select("doc_id", "lang", "trusted").schema.add("perplexity", "double"))
+def perplexities(docs: DataFrame, model: TrustedModel, frequent: int = FREQUENT) -> DataFrame:
+    """``doc_id``, ``lang`` and ``perplexity`` by letter; NULL for NULL and empty texts."""
+    held, logp = model.frequent(frequent)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(held)
+        for batch in batches:
+            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
+                owner, grams = _grams(part["text"])
+                at = index.get_indexer(grams)
+                known = at >= 0
+                asked = np.bincount(owner[~known], minlength=part.num_rows)
+                others = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(asked))).astype(np.int32)), pa.array(grams[~known]))
+                yield pa.RecordBatch.from_arrays(
+                    [part["row"], part["doc_id"], part["lang"], pa.array(np.bincount(owner, minlength=part.num_rows)),
+                     pa.array(np.bincount(owner[known], logp[at[known]], part.num_rows).astype(float)), others],
+                    names=["row", "doc_id", "lang", "n", "logp", "others"])
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", "text")
+    kept = numbered.select("row", "doc_id", "lang").schema.add("n", "long").add("logp", "double").add("others", ArrayType(LongType()))
+    rated = stored(numbered.mapInArrow(rate, kept), "rated-texts")
+    asked = rated.select("row", F.explode("others").alias("gram")).groupBy("row", "gram").agg(F.count(F.lit(1)).alias("times"))
+    answers = model.look_up(rated.select(F.explode("others").alias("gram")).distinct())
+    rest = asked.join(answers, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("logp")).alias("rest"))
+    mean = (F.col("logp") + F.coalesce("rest", F.lit(0.0))) / F.col("n")
+    return rated.join(rest, "row", "left").select("doc_id", "lang", F.when(F.col("n") > 1, F.exp(-mean)).alias("perplexity"))
 
 
 def rate_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
@@ -128,9 +149,9 @@ def rate_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUAN
     Texts that are NULL or empty aren't kept; without trusted texts nothing
     can be judged and every other text is.
     """
-    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "lang", "text").join(ids, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    rated = stored(perplexities(marked, TrustedModel(marked.where("trusted"))), "perplexities")
+    ids = stored(trusted_ids.select("doc_id").distinct(), "trusted-ids")
+    model = TrustedModel(docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi"))
+    rated = stored(perplexities(docs, model).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left"), "perplexities")
     limit = F.percentile_approx("perplexity", quantile, 10_000) * margin
     good = rated.where("trusted")
     overall = good.agg(limit).first()[0]

@@ -204,3 +204,12 @@ def test_quality_tells_text_from_junk(spark):
     held = rated.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
     good, bad = ([r.keep for r in held if r.quality == q] for q in (1, 0))
     assert sum(good) >= 0.95 * len(good) and sum(bad) <= 0.3 * len(bad)
+
+
+def test_quality_never_shuffles_texts_and_is_the_same_however_few_letter_groups_a_task_holds(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").where("doc_id is not null")
+    model = quality.TrustedModel(docs.where("doc_id % 2 = 0"))
+    most, few, none = ({r.doc_id: r.perplexity for r in quality.perplexities(docs, model, n).collect()} for n in (quality.FREQUENT, 500, 0))
+    assert len(most) == docs.count() and few == pytest.approx(most, rel=1e-9) and none == pytest.approx(most, rel=1e-9)
+    plan = quality.perplexities(docs, model)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"\btext#", plan)
