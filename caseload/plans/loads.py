@@ -160,18 +160,19 @@ def repaired_pieces(history: DataFrame, changed: DataFrame) -> tuple[DataFrame,
     the seeker's history is.
     """
     log = history.where(F.col("seeker_id").isNotNull()).withColumn("piece", piece_of("ts"))
-    there = log.groupBy("seeker_id", "piece").agg(F.min(to_day("ts")).alias("first_day"))
-    gone = changed.join(there, "piece", "left_anti").select(F.split_part("piece", F.lit(":"), F.lit(1)).cast("long").alias("seeker_id"), "piece")
-    mine = there.unionByName(gone.withColumn("first_day", F.lit(None).cast("date")).withColumn("gone", F.lit(True)), allowMissingColumns=True)
+    there = log.groupBy("piece").agg(F.min(to_day("ts")).alias("first_day")).withColumn("there", F.lit(True))
+    mine = (there.join(changed.select("piece", F.lit(True).alias("changed")), "piece", "full")
+            .withColumn("seeker_id", F.split_part("piece", F.lit(":"), F.lit(1)).cast("long")))
     order = Window.partitionBy("seeker_id").orderBy("piece")
-    present = F.when(F.col("gone").isNull(), F.struct("piece", "first_day"))
-    around = (mine.withColumn("before", F.last(present, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)))
-              .withColumn("after", F.first(present, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))))
-    touched = changed.join(around, "piece").select(F.explode(F.array("piece", "before.piece")).alias("piece")).dropna().distinct().checkpoint()
+    present = F.when(F.col("there"), F.struct("piece", "first_day"))
+    around = (mine.withColumn("before", F.last(present, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))["piece"])
+              .withColumn("following", F.first(present, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))["first_day"])
+              .select("piece", "there", "changed", "before", "following").checkpoint())
+    touched = around.where("changed").select(F.explode(F.array("piece", "before")).alias("piece")).dropna().distinct().checkpoint()
 
     facts = next_change_date(dedupe_transitions(log.join(touched, "piece", "left_semi"))).withColumn("piece", piece_of("ts"))
     within = F.coalesce(F.date_format("next_date", "yyyy-MM") == F.date_format("start_date", "yyyy-MM"), F.lit(False))
-    fresh = (facts.join(around.where("gone is null").select("piece", F.col("after.first_day").alias("following")), "piece")
+    fresh = (facts.join(around.where("there").select("piece", "following"), "piece")
              .select("piece", "change_id", "seeker_id", "start_date", F.when(within, F.col("next_date")).otherwise(F.col("following")).alias("next_date"),
                      F.col("new_state").alias("state")))
     return fresh, touched

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseload.operators.changes import dedupe_transitions
 from caseload.operators.spells import state_on_day
 from caseload.plans import history, loads, register
-from caseload.sources import schemas
+from caseload.sources import schemas, store
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -73,3 +73,14 @@ def test_days_known_to_be_distinct_are_not_grouped(spark):
 def test_publication_expands_months_after_persons_are_joined(spark, small_dir):
     plan = optimized(register.register_publication_table(spark, small_dir))
     assert "Join Inner" in plan and "Join Inner" not in plan[:plan.index("Generate")]
+
+
+def test_changed_keys_are_found_in_one_join_by_key(shuffling, tmp_path):
+    def marks(rows):
+        return store.key_marks(shuffling.createDataFrame(rows, "k string, v long"), "k")
+
+    store.write_snapshot(marks([("same", 1), ("same", 2), ("other", 1), ("gone", 1)]), str(tmp_path))
+    found = store.changed_keys(marks([("same", 2), ("same", 1), ("other", 2), ("new", 1), (None, 1)]), "k", str(tmp_path))
+    assert sorted(r.k for r in found.collect()) == ["gone", "new", "other"]
+    assert optimized(found).count("Join") == 1
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
