@@ -15,7 +15,6 @@ one piece does, so the result is that of merging the whole word.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +28,6 @@ from pyspark.sql.types import ArrayType, IntegerType
 from caseload.llm.common import read_table
 
 MARK = "▁"
-_WORDS = re.compile(f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
 _BATCH = 7 << 20
 
 
@@ -122,10 +120,10 @@ class Pieces:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text; NULL stays NULL and an empty text has none."""
-        marked = pc.replace_substring(pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), ""), " ", MARK)
-        found = [_WORDS.findall(t) if len(t) > 1 or raw else [] for t, raw in zip(marked.to_pylist(), texts.to_pylist())]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        coded = pa.array([w for words in found for w in words], pa.large_string()).dictionary_encode()
+        filled = pc.fill_null(texts, "")
+        blank = pc.if_else(pc.equal(filled, ""), "", " ")
+        words, sizes = split_marked(pc.replace_substring(pc.binary_join_element_wise(blank, filled, ""), " ", MARK))
+        coded = words.dictionary_encode()
         words = coded.dictionary.to_pylist()
         order = sorted(range(len(words)), key=words.__getitem__)
         encoded = [None] * len(words)
@@ -148,6 +146,29 @@ class Pieces:
         return pc.if_else(pc.is_null(ids), None, text).cast(pa.string())
 
 
+def split_marked(texts: pa.StringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Words of all texts, and how many each text has.
+
+    A word starts with its marks; a line end is a word.  The words lie in the
+    memory of ``texts``, one after the other.
+    """
+    texts = texts.cast(pa.large_string())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:ends[-1]]
+    begins = np.zeros(len(data) + 3, bool)
+    first, second, third = MARK.encode()
+    marks = np.flatnonzero(data[:-2] == first)
+    marks = marks[(data[marks + 1] == second) & (data[marks + 2] == third)]
+    begins[marks] = np.diff(marks, prepend=-9) != 3  # of several marks the first
+    lines = np.flatnonzero(data == ord("\n"))
+    begins[lines] = begins[lines + 1] = True
+    begins[ends] = True
+    begins[:ends[0]] = False
+    starts = np.flatnonzero(begins[:len(data)])
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, ends[-1])), texts.buffers()[2] or pa.py_buffer(b""))
+    return words, np.diff(np.searchsorted(starts, ends))
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with a few megabytes of text each, or one row."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))

@@ -8,6 +8,7 @@ import re
 import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,19 @@ def test_pieces_equal_the_library_and_decode(documents):
     assert Counter((r.doc_id, r.text) for r in back) == Counter((r.doc_id, r.text) for r in got)
 
 
+def test_memory_for_pieces_does_not_hold_each_word():
+    pytest.importorskip("sentencepiece")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        vocabulary = pieces.Pieces(file.read())
+    texts = pa.array(["some words again\n" * 200] * 300)
+    vocabulary.encode(texts[:1])
+    tracemalloc.start()
+    vocabulary.encode(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10 * texts.nbytes
+
+
 def test_memory_for_pieces_follows_the_length_of_a_word():
     pytest.importorskip("sentencepiece")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
