@@ -12,6 +12,8 @@ the bound lets through is decided by intersecting the sorted shingles.
 Groups of thousands of near copies would make millions of pairs, so first
 each set meets one other of every group it may belong to, in a few rounds;
 after that only pairs whose sets are still in different components remain.
+The first one to meet is the set with the fewest shingles of its own: the
+least edited copy is linked with nearly all that have any link in the group.
 """
 
 from __future__ import annotations
@@ -243,12 +245,15 @@ def _grouped(docs: DataFrame) -> DataFrame:
     met = stored(met.join(shared, "shingle").distinct(), "shared-shingles")
     one = F.min(F.struct("row", F.col("n_shingles").alias("n"), "width", "bits")).alias("one")
     sets = stored(signed.where("node is not null").groupBy("node").agg(one).select("node", "one.*"), "sets")
-    links, labels = None, sets.select("node", F.col("node").alias("label"))
+    # A label is the set it started from, after the number of that set's first shingles that no other set has.
+    own = F.floor(F.first("n") * (1 - LINK[0] / LINK[1])) + 1 - F.count(F.lit(1))
+    labels = stored(met.groupBy("node").agg(own.alias("own")).select("node", F.struct("own", "node").alias("label")), "labels")
+    links = None
 
     def labelled() -> DataFrame:
         """Shared shingles whose sets are not yet known to be in one component."""
         rows = met.join(labels, "node")
-        split = rows.groupBy("shingle").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("shingle")
+        split = rows.groupBy("shingle").agg(F.min("label.node").alias("x"), F.max("label.node").alias("y")).where("x <> y").select("shingle")
         return stored(rows.join(split, "shingle"), "open-shingles")
 
     band = F.floor(F.log("n") / F.log(F.lit(LINK[1] / LINK[0])))
@@ -259,16 +264,19 @@ def _grouped(docs: DataFrame) -> DataFrame:
         return (pairs or 0) > 4 * (n or 0) and 1000 * new.count() > n
 
     fewest, most = ROUNDS
+
     def rank(label: str) -> Column:
-        return F.xxhash64(label, F.lit(seed))
+        """Sets with the fewest shingles of their own come first; after the first rounds the order is random."""
+        return F.col(label) if seed < fewest else F.xxhash64(label, F.lit(seed))
 
     seed, last = 0, False
     while not last:
         rows = labelled()
         last = seed >= most or seed >= fewest and not pays(rows)
         if not last:
+            one = F.struct(F.col("node").alias("b"), F.col("label").alias("other"))
             pivot = rows.groupBy("shingle", band.alias("band")).agg(
-                F.min_by(F.struct(F.col("node").alias("b"), F.col("label").alias("other")), F.struct(rank("label"), rank("node"))).alias("pivot"))
+                F.min_by(one, F.struct(rank("label"), F.xxhash64("node", F.lit(seed)))).alias("pivot"))
             tried = (rows.withColumn("band", band).join(pivot, ["shingle", "band"]).select("node", "label", "pivot.*").where("label <> other")
                      .groupBy("node", "b").count().groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b")))
         else:

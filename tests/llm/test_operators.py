@@ -74,6 +74,21 @@ def test_copies_without_id_keep_links(documents):
     assert Counter((r.doc_id, r.component_id) for r in got) == Counter({(1, 1): 1, (2, 1): 1, (None, 1): 3, (3, 3): 1})
 
 
+def test_few_pairs_are_compared_in_a_large_group(documents, monkeypatch):
+    draw, base = random.Random(5), BASE.split()[:150]
+    rows = []
+    for k in range(240):  # up to five edits each, so many copies are linked only with those that have few
+        copy = list(base)
+        for place in draw.sample(range(5, 145), k % 6):
+            copy[place] = f"edit{k}x{place}"
+        rows.append((k, " ".join(copy)))
+    compared, linked = [], similarity_join.linked
+    monkeypatch.setattr(similarity_join, "linked", lambda pairs, *more: compared.append(pairs.count()) or linked(pairs, *more))
+    got = similarity_join.similar_groups(documents(rows)).collect()
+    assert Counter(r.component_id for r in got)[0] >= 160
+    assert sum(compared) <= 4 * len(rows)
+
+
 def test_one_row_of_each_group_stays(documents):
     clean, near = text(90), BASE.rsplit(" ", 3)[0]
     rows = [(1, BASE), (1, BASE), (None, BASE), (2, near), (2, clean), (4, ""), (None, PASSAGE), (None, PASSAGE)]
